@@ -70,7 +70,7 @@ def flagged_tickers(report: DataFrame) -> DataFrame:
 
 def flagged_history(panel: DataFrame, report: DataFrame) -> DataFrame:
     """Every panel row of a company with at least one flag, all columns, repeats kept."""
-    return panel.join(flagged_tickers(report), "ticker", "left_semi")
+    return panel.join(flagged_tickers(report), "ticker", "left_semi").select(*panel.columns)
 
 
 def trend_series(panel: DataFrame, report: DataFrame, order_by: Sequence[str] = ("line_no",)) -> DataFrame:
