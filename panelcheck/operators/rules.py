@@ -6,10 +6,12 @@ repair or drop input: a flag is a prompt to investigate.
 
 Every built-in rule is defined once, as helper columns, a predicate and a
 reason expression.  The single-rule functions filter on their own predicate;
-``exception_report`` evaluates all six predicates in one projection over one
-hash exchange on ticker and explodes the matches, so the whole run is one
-scan, one shuffle and no Python evaluation.  User rules join through
-``extra_rules`` and a bag union.
+``exception_report`` evaluates the predicates in three branches and explodes
+the matches: the row-local rules map-side with no shuffle, the series rules
+over one hash exchange on ticker that carries only the columns they read,
+and duplicates among rows without a ticker through an aggregation and a semi
+join, so no window ever holds the NULL-ticker group.  There is no Python
+evaluation.  User rules join through ``extra_rules`` and a bag union.
 """
 
 from __future__ import annotations
@@ -117,15 +119,15 @@ def rule_missing_field(df: DataFrame) -> DataFrame:
 
 def rule_duplicate_row(df: DataFrame) -> DataFrame:
     """Every copy of a (ticker, quarter) key that occurs on more than one row; NULL keys match NULL."""
-    n = F.count(F.lit(1)).over(Window.partitionBy("ticker", "quarter"))
-    out = df.withColumn("_copies", n).filter(F.col("_copies") > 1).drop("_copies")
+    out = _with_duplicate_key(df, _duplicate_keys(df))
     return out.withColumns({"exception_type": F.lit("DUPLICATE_ROW"), "reason": F.lit(DUPLICATE_REASON)})
 
 
 def rule_yoy_outlier(df: DataFrame, std_threshold: float = 3.0, order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
     """Quarters whose four-row revenue growth is more than ``std_threshold`` sample deviations from the company mean."""
     cols = df.columns
-    g = with_growth(df, order_by, filled_col="_filled").withColumns(growth_stat_columns())
+    keyed = df.filter(F.col("ticker").isNotNull())
+    g = with_growth(keyed, order_by, filled_col="_filled").withColumns(growth_stat_columns())
     out = g.filter(yoy_predicate(std_threshold))
     return out.select(
         *cols,
@@ -152,7 +154,8 @@ def _stale_flags(df: DataFrame, min_consecutive: int, order_by: Sequence[str]) -
 def rule_stale_price(df: DataFrame, min_consecutive: int = 3, order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
     """Every row of a run of at least ``min_consecutive`` equal prices, one flag per (ticker, quarter)."""
     cols = df.columns
-    out = _stale_flags(df, min_consecutive, order_by).filter(F.col("_stale_first"))
+    keyed = df.filter(F.col("ticker").isNotNull())
+    out = _stale_flags(keyed, min_consecutive, order_by).filter(F.col("_stale_first"))
     return out.select(
         *cols,
         F.lit("STALE_PRICE_FEED").alias("exception_type"),
@@ -180,7 +183,7 @@ def run_rules(df: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame
     """Bag union of each rule's flags, cut to the four report columns.
 
     Each rule sees the same unmodified input.  This is the path for user
-    rules and the reference definition the one-pass report must equal.
+    rules and the reference definition the combined report must equal.
     """
     out = None
     for rule in rules:
@@ -191,58 +194,128 @@ def run_rules(df: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame
     return out
 
 
-def flag_rows(
+def _flag_entry(pred, label, reason, yoy=None, comp=None, diff=None) -> Column:
+    null_d = F.lit(None).cast("double")
+    return F.when(
+        pred,
+        F.struct(
+            F.lit(label).alias("exception_type"),
+            reason.alias("reason"),
+            (null_d if yoy is None else yoy).alias("revenue_yoy"),
+            (null_d if comp is None else comp).alias("eps_computed"),
+            (null_d if diff is None else diff).alias("eps_diff_pct"),
+        ),
+    )
+
+
+def _explode_flags(x: DataFrame, carry: Sequence[str], entries: list[Column]) -> DataFrame:
+    x = x.select(*carry, F.filter(F.array(*entries), lambda e: e.isNotNull()).alias("_flags"))
+    return x.filter(F.size("_flags") > 0).select(*carry, F.inline("_flags"))
+
+
+def row_local_flags(df: DataFrame, tolerance: float = 0.02, carry: Sequence[str] | None = None) -> DataFrame:
+    """Flags of the three rules that look at one row only: missing fields, negative values, EPS mismatch.
+
+    They need no shuffle and run map-side, on every row whatever its key.
+    """
+    carry = list(carry or df.columns)
+    x = df.withColumns(eps_columns()).withColumn("eps_diff_pct", eps_diff_column())
+    return _explode_flags(
+        x,
+        carry,
+        [
+            _flag_entry(missing_field_predicate(), "MISSING_FIELD", missing_field_reason()),
+            _flag_entry(negative_predicate(), "NEGATIVE_EQUITY_OR_REVENUE", negative_reason()),
+            _flag_entry(
+                eps_predicate(tolerance),
+                "EPS_RECONCILIATION_MISMATCH",
+                eps_reason(),
+                comp=F.col("eps_computed"),
+                diff=F.col("eps_diff_pct"),
+            ),
+        ],
+    )
+
+
+def series_flags(
     df: DataFrame,
     std_threshold: float = 3.0,
     min_consecutive: int = 3,
-    tolerance: float = 0.02,
     order_by: Sequence[str] = DEFAULT_ORDER,
+    carry: Sequence[str] | None = None,
 ) -> DataFrame:
-    """All six rules in one pass: one output row per (input row, matching rule).
+    """Flags of the rules that read a company's series: duplicates, growth outliers, stale prices.
 
-    Output: the input columns, ``revenue_yoy``, ``eps_computed`` and
-    ``eps_diff_pct`` (set on the flags of the rule that defines them, else
-    NULL), ``exception_type`` and ``reason``.  Stale prices keep only the
-    first flagged row per (ticker, quarter) through a running count, since no
-    row may be dropped while the other rules still need it.
+    Only rows with a ticker take part, and only the columns these rules read
+    (plus ``carry``) go through the one hash exchange on ticker.
     """
-    cols = df.columns
-    x = with_growth(df, order_by, filled_col="_filled")
-    x = x.withColumns(growth_stat_columns())
+    carry = list(carry or df.columns)
+    need = list(dict.fromkeys([*carry, "ticker", "quarter", *order_by, "revenue_mm", "quarter_end_price"]))
+    x = df.filter(F.col("ticker").isNotNull()).select(*need)
+    x = with_growth(x, order_by, filled_col="_filled").withColumns(growth_stat_columns())
     x = _stale_flags(x, min_consecutive, order_by)
     x = x.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("ticker", "quarter")))
-    x = x.withColumns(eps_columns()).withColumn("eps_diff_pct", eps_diff_column())
-    null_d = F.lit(None).cast("double")
-
-    def entry(pred, label, reason, yoy=null_d, comp=null_d, diff=null_d):
-        return F.when(
-            pred,
-            F.struct(
-                F.lit(label).alias("exception_type"),
-                reason.alias("reason"),
-                yoy.alias("revenue_yoy"),
-                comp.alias("eps_computed"),
-                diff.alias("eps_diff_pct"),
+    return _explode_flags(
+        x,
+        carry,
+        [
+            _flag_entry(F.col("_copies") > 1, "DUPLICATE_ROW", F.lit(DUPLICATE_REASON)),
+            _flag_entry(
+                yoy_predicate(std_threshold), "YOY_GROWTH_OUTLIER", yoy_reason(std_threshold), yoy=F.col("revenue_yoy")
             ),
-        )
-
-    flags = F.array(
-        entry(missing_field_predicate(), "MISSING_FIELD", missing_field_reason()),
-        entry(F.col("_copies") > 1, "DUPLICATE_ROW", F.lit(DUPLICATE_REASON)),
-        entry(yoy_predicate(std_threshold), "YOY_GROWTH_OUTLIER", yoy_reason(std_threshold), yoy=F.col("revenue_yoy")),
-        entry(negative_predicate(), "NEGATIVE_EQUITY_OR_REVENUE", negative_reason()),
-        entry(F.col("_stale_first"), "STALE_PRICE_FEED", F.lit(stale_reason(min_consecutive))),
-        entry(
-            eps_predicate(tolerance),
-            "EPS_RECONCILIATION_MISMATCH",
-            eps_reason(),
-            comp=F.col("eps_computed"),
-            diff=F.col("eps_diff_pct"),
-        ),
+            _flag_entry(F.col("_stale_first"), "STALE_PRICE_FEED", F.lit(stale_reason(min_consecutive))),
+        ],
+    )
+
+
+def _duplicate_keys(df: DataFrame) -> DataFrame:
+    """(ticker, quarter) keys on more than one row; an aggregation, so copies are counted map-side first."""
+    return df.groupBy("ticker", "quarter").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
+
+
+def _with_duplicate_key(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose (ticker, quarter) is in ``keys``, NULL matching NULL."""
+    k = keys.select(F.col("ticker").alias("_k_ticker"), F.col("quarter").alias("_k_quarter"))
+    cond = df["ticker"].eqNullSafe(k["_k_ticker"]) & df["quarter"].eqNullSafe(k["_k_quarter"])
+    return df.join(k, cond, "left_semi")
+
+
+def null_ticker_duplicate_flags(df: DataFrame, carry: Sequence[str] | None = None) -> DataFrame:
+    """Duplicate flags among rows without a ticker, which form one key group per quarter.
+
+    Rows without a ticker can be many; counting their keys by aggregation and
+    semi-joining back keeps them out of any single window partition.
+    """
+    carry = list(carry or df.columns)
+    nk = df.filter(F.col("ticker").isNull())
+    dup = _with_duplicate_key(nk, _duplicate_keys(nk))
+    return _explode_flags(dup, carry, [_flag_entry(F.lit(True), "DUPLICATE_ROW", F.lit(DUPLICATE_REASON))])
+
+
+def flag_rows(
+    df: DataFrame,
+    std_threshold: float = 3.0,
+    min_consecutive: int = 3,
+    tolerance: float = 0.02,
+    order_by: Sequence[str] = DEFAULT_ORDER,
+    carry: Sequence[str] | None = None,
+) -> DataFrame:
+    """All six rules: one output row per (input row, matching rule).
+
+    Output: the ``carry`` columns (all input columns by default),
+    ``exception_type``, ``reason``, and ``revenue_yoy``, ``eps_computed`` and
+    ``eps_diff_pct`` (set on the flags of the rule that defines them, else
+    NULL).  Row-local rules run map-side; series rules share one narrow hash
+    exchange on ticker; rows without a ticker never enter a window.  Stale
+    prices keep only the first flagged row per (ticker, quarter) through a
+    running count, since no row may be dropped while other rules need it.
+    """
+    carry = list(carry or df.columns)
+    return (
+        row_local_flags(df, tolerance, carry)
+        .unionByName(series_flags(df, std_threshold, min_consecutive, order_by, carry))
+        .unionByName(null_ticker_duplicate_flags(df, carry))
     )
-    x = x.select(*cols, F.filter(flags, lambda e: e.isNotNull()).alias("_flags"))
-    x = x.filter(F.size("_flags") > 0)
-    return x.select(*cols, F.inline("_flags"))
 
 
 def exception_report(
@@ -259,7 +332,8 @@ def exception_report(
     appear once per copy.  ``extra_rules`` are user rules whose outputs carry
     the four report columns; their flags join by bag union.
     """
-    out = flag_rows(df, std_threshold, min_consecutive, tolerance, order_by).select(*REPORT_COLUMNS)
+    out = flag_rows(df, std_threshold, min_consecutive, tolerance, order_by, carry=["ticker", "quarter"])
+    out = out.select(*REPORT_COLUMNS)
     for rule in extra_rules:
         out = out.unionByName(df.transform(rule).select(*REPORT_COLUMNS))
     return out
@@ -275,7 +349,7 @@ def rule_rank(col: str = "exception_type") -> Column:
 
 def flag_details(df: DataFrame, order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
     """The report keyed to panel lines, with each rule's own measures for tracing flags."""
-    return flag_rows(df, order_by=order_by).select(
+    return flag_rows(df, order_by=order_by, carry=["line_no", "ticker", "quarter"]).select(
         "line_no", "ticker", "quarter", "exception_type", "reason", "revenue_yoy", "eps_computed", "eps_diff_pct"
     )
 

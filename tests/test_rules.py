@@ -315,10 +315,27 @@ def test_user_rules_join_the_report(spark):
     assert out[0].reason == "Total assets (100.0mm) below total equity (2000.0mm)"
 
 
-def test_report_plan_has_one_exchange_and_no_python(spark, data_dir):
+def formatted_plan(spark, df) -> str:
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
+def test_report_plan_shuffles_only_series_columns_and_runs_no_python(spark, data_dir):
+    import re
+
     from panelcheck.sources.tables import read_table
 
     p = read_table(spark, str(data_dir / "sf0.01"), "quarter_panel")
-    plan = rules.exception_report(p)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
+    report = rules.exception_report(p)
+    report.collect()
+    plan = formatted_plan(spark, report)
     assert "Python" not in plan and "ArrowEval" not in plan
+    blocks = [b.strip() for b in plan.split("\n\n") if b.strip()]
+    by_ticker = [b for b in blocks if re.match(r"\(\d+\) Exchange", b) and re.search(r"hashpartitioning\(ticker#\d+, \d+\)", b)]
+    assert by_ticker
+    for b in by_ticker:
+        inputs = b.splitlines()[1]
+        assert "net_income_mm" not in inputs and "total_assets_mm" not in inputs and "eps_reported" not in inputs
+    scans = [b for b in blocks if re.match(r"\(\d+\) Scan parquet", b)]
+    assert any("PushedFilters: [IsNotNull(ticker)]" in b for b in scans)
+    assert any("PushedFilters: [IsNull(ticker)]" in b for b in scans)
