@@ -6,9 +6,11 @@ a field and an action: ``set``, ``set_null``, ``scale``, ``freeze`` or
 well-formed label inside the range.  Planting faults on purpose lets a user
 measure how well the rules find them.
 
-The single-action functions are joins and aggregations: edits join rows on
-ticker with the quarter range as a join filter, the winning change per cell
-is aggregated, and the resulting patch joins back on ``line_no``.
+The single-action functions are joins and aggregations: each edit is
+expanded into the quarter labels of its range, so edits meet panel rows in a
+plain equi-join on (ticker, quarter) that yields only real matches (never
+every row of a company against every edit of it); the winning change per
+cell is aggregated, and the resulting patch joins back on ``line_no``.
 ``apply_fault_edits`` applies a whole table in edit order, where each edit
 sees the result of the earlier ones; that order only matters within one
 ticker, so the rows some edit touches are co-grouped with their ticker's
@@ -21,7 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from panelcheck.functions.text import quarter_index
+from panelcheck.functions.text import quarter_index, quarter_of_index
 from panelcheck.schema import MEASURES
 
 _NORMAL, _NULL, _NAN = 0, 1, 2
@@ -35,19 +37,26 @@ def _field_value(field_col: str = "field") -> Column:
     return expr
 
 
+def edit_quarters(edits: DataFrame) -> DataFrame:
+    """One row per (edit, quarter label in its range); malformed or reversed ranges give none."""
+    lo, hi = quarter_index("quarter_from"), quarter_index("quarter_to")
+    ok = edits.filter(lo.isNotNull() & hi.isNotNull() & (lo <= hi))
+    idx = F.explode(F.sequence(quarter_index("quarter_from"), quarter_index("quarter_to")))
+    return ok.select("*", idx.alias("_qi")).withColumn("_edit_quarter", quarter_of_index("_qi")).drop("_qi")
+
+
 def _matches(panel: DataFrame, edits: DataFrame, actions: list[str], panel_cols: list[str]) -> DataFrame:
     """(panel columns, edit columns) for every (row, edit) pair where the edit matches the row."""
-    p = panel.select(*panel_cols, quarter_index("quarter").alias("_qidx"))
-    e = edits.filter(F.col("action").isin(actions)).select(
+    p = panel.select(*panel_cols)
+    e = edit_quarters(edits.filter(F.col("action").isin(actions))).select(
         F.col("edit_id"),
         F.col("ticker").alias("_e_ticker"),
-        quarter_index("quarter_from").alias("_from"),
-        quarter_index("quarter_to").alias("_to"),
+        "_edit_quarter",
         "field",
         "action",
         "amount",
     )
-    cond = (p["ticker"] == e["_e_ticker"]) & p["_qidx"].between(e["_from"], e["_to"])
+    cond = (p["ticker"] == e["_e_ticker"]) & (p["quarter"] == e["_edit_quarter"])
     return p.join(e, cond, "inner")
 
 
@@ -199,9 +208,10 @@ def apply_fault_edits(panel: DataFrame, edits: DataFrame) -> DataFrame:
         "amount",
     )
     p = panel.withColumn("_qidx", quarter_index("quarter").cast("double"))
-    cond = (p["ticker"] == e["ticker"]) & p["_qidx"].between(e["from_idx"], e["to_idx"])
-    touched_keys = p.join(e, cond, "left_semi")
-    untouched = p.join(e, cond, "left_anti").drop("_qidx").withColumn("copy_edit_id", F.lit(0).cast("bigint"))
+    keys = edit_quarters(edits).select(F.col("ticker").alias("_e_ticker"), "_edit_quarter").distinct()
+    cond = (p["ticker"] == keys["_e_ticker"]) & (p["quarter"] == keys["_edit_quarter"])
+    touched_keys = p.join(keys, cond, "left_semi")
+    untouched = p.join(keys, cond, "left_anti").drop("_qidx").withColumn("copy_edit_id", F.lit(0).cast("bigint"))
 
     encoded = touched_keys.select(
         *[c for c in cols if c not in MEASURES],

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from panelcheck.functions.text import quarter_index
+from panelcheck.operators.faults import edit_quarters
 from panelcheck.schema import EXCEPTION_TYPES
 
 
@@ -186,18 +186,17 @@ def new_flags(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def planted_fault_recall(edits: DataFrame, added: DataFrame) -> DataFrame:
-    """Per fault edit: whether a new flag fell on its ticker inside its quarter range, and the new flag types."""
-    e = edits.select(
-        "edit_id",
-        "action",
-        "field",
-        F.col("ticker").alias("_e_ticker"),
-        quarter_index("quarter_from").alias("_from"),
-        quarter_index("quarter_to").alias("_to"),
-    )
-    n = added.select("ticker", quarter_index("quarter").alias("_q"), "exception_type")
-    cond = (e["_e_ticker"] == n["ticker"]) & n["_q"].between(e["_from"], e["_to"])
-    hits = e.join(n, cond, "left").groupBy("edit_id", "action", "field").agg(
-        F.sort_array(F.collect_set("exception_type")).alias("new_types")
-    )
-    return hits.select("edit_id", "action", "field", (F.size("new_types") > 0).alias("caught"), "new_types")
+    """Per fault edit: whether a new flag fell on its ticker inside its quarter range, and the new flag types.
+
+    Edits are expanded into their quarter labels and meet the new flags in an
+    equi-join on (ticker, quarter).
+    """
+    e = edit_quarters(edits).select(
+        "edit_id", F.col("ticker").alias("_e_ticker"), "_edit_quarter"
+    )
+    n = added.select("ticker", "quarter", "exception_type")
+    hits = e.join(n, (e["_e_ticker"] == n["ticker"]) & (e["_edit_quarter"] == n["quarter"]), "inner")
+    types = hits.groupBy("edit_id").agg(F.sort_array(F.collect_set("exception_type")).alias("_types"))
+    out = edits.select("edit_id", "action", "field").join(types, "edit_id", "left")
+    new_types = F.coalesce(F.col("_types"), F.array().cast("array<string>"))
+    return out.select("edit_id", "action", "field", (F.size(new_types) > 0).alias("caught"), new_types.alias("new_types"))

@@ -195,3 +195,27 @@ def test_planted_faults_are_found_and_diffed(spark):
     assert recall[0].caught and recall[0].new_types == ["NEGATIVE_EQUITY_OR_REVENUE"]
     diff = reports.report_diff(before, after).collect()
     assert [(d.change, d.n, d.reason) for d in diff] == [("added", 1, "Negative total equity (-5.0mm)")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_recall_counts_new_flags_inside_each_edit_range(spark, data_dir, scale):
+    from collections import Counter
+
+    p = read_table(spark, str(data_dir / scale), "quarter_panel")
+    e = read_table(spark, str(data_dir / scale), "fault_edits")
+    before = rules.exception_report(p)
+    after = rules.exception_report(faults.apply_fault_edits(p, e), order_by=("line_no", "copy_edit_id"))
+    b = Counter(tuple(r) for r in before.collect())
+    a = Counter(tuple(r) for r in after.collect())
+    new = [k for k in a if a[k] > b.get(k, 0)]
+    want = {}
+    for ed in as_rows(e):
+        types = sorted({k[2] for k in new if k[0] == ed["ticker"] and qidx(k[1]) is not None
+                        and qidx(ed["quarter_from"]) is not None and qidx(ed["quarter_to"]) is not None
+                        and qidx(ed["quarter_from"]) <= qidx(k[1]) <= qidx(ed["quarter_to"])})
+        want[ed["edit_id"]] = (bool(types), types)
+    got = {r.edit_id: (r.caught, r.new_types) for r in reports.planted_fault_recall(e, reports.new_flags(before, after)).collect()}
+    assert got == want
+    diff = {(r.ticker, r.quarter, r.exception_type, r.reason): (r.change, r.n) for r in reports.report_diff(before, after).collect()}
+    want_diff = {k: ("added" if a[k] > b[k] else "removed", abs(a[k] - b[k])) for k in set(a) | set(b) if a[k] != b[k]}
+    assert diff == want_diff
