@@ -65,19 +65,24 @@ def dedupe_price_bars(bars: DataFrame) -> DataFrame:
 def bar_quality_profile(bars: DataFrame) -> DataFrame:
     """Per company: rows, missing closes and zones, zero volumes, re-delivered rows, conflicting bar keys, first and last bar.
 
-    Three aggregations of shrinking size: distinct rows (copies counted),
-    bar keys, then companies.
+    Bars are hash-partitioned once on the bar key (ticker, bar_ts,
+    bar_interval), which spreads even a tick-heavy company across tasks and
+    serves both the distinct-row count and the per-key step without another
+    shuffle; only the per-company totals shuffle again, with map-side combine.
     """
     cols = ["ticker", "bar_ts", "exchange_tz", "bar_interval", "close", "volume"]
-    rows = bars.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = bars.repartition("ticker", "bar_ts", "bar_interval")
+    rows = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
+    c = clean("close")
     keys = rows.groupBy("ticker", "bar_ts", "bar_interval").agg(
         F.sum(n).alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),
         F.sum(F.when(is_missing("close"), n).otherwise(0)).alias("_missing_close"),
         F.sum(F.when(F.col("exchange_tz").isNull(), n).otherwise(0)).alias("_missing_tz"),
         F.sum(F.when(F.col("volume") == 0, n).otherwise(0)).alias("_zero_volume"),
-        F.count_distinct(clean("close")).alias("_closes"),
+        F.min(c).alias("_lo"),
+        F.max(c).alias("_hi"),
     )
     return keys.groupBy("ticker").agg(
         F.sum("_rows").cast("bigint").alias("rows"),
@@ -85,7 +90,7 @@ def bar_quality_profile(bars: DataFrame) -> DataFrame:
         F.sum("_missing_tz").cast("bigint").alias("missing_tz"),
         F.sum("_zero_volume").cast("bigint").alias("zero_volume"),
         (F.sum("_rows") - F.sum("_distinct")).cast("bigint").alias("repeated_rows"),
-        F.count_if(F.col("_closes") > 1).cast("bigint").alias("conflicting_keys"),
+        F.count_if(F.col("_lo") != F.col("_hi")).cast("bigint").alias("conflicting_keys"),
         F.min("bar_ts").alias("first_bar_ts"),
         F.max("bar_ts").alias("last_bar_ts"),
     )
