@@ -57,14 +57,22 @@ def bad_used_records(income: DataFrame, balance: DataFrame) -> DataFrame:
     return lines.filter(F.col("item").isin(USED_ITEMS) & is_bad_number("value"))
 
 
-def ingest_feeds_to_panel(feeds: Feeds, as_of: Column, lookback_months: int = 48) -> IngestResult:
-    """The panel of all basket companies whose feeds validate, one row per (ticker, income period end)."""
+def ingest_feeds_to_panel(
+    feeds: Feeds, as_of: Column, lookback_months: int = 48, quarantine: DataFrame | None = None
+) -> IngestResult:
+    """The panel of all basket companies whose feeds validate, one row per (ticker, income period end).
+
+    ``quarantine`` may pass the already stored bad records of these feeds, so
+    the failing companies are read from that small table instead of
+    re-scanning the statements in every branch that needs them.
+    """
     income = basket_filter(feeds.income, feeds.basket)
     balance = basket_filter(feeds.balance, feeds.basket)
     bars = basket_filter(feeds.bars, feeds.basket)
     info = basket_filter(feeds.info, feeds.basket)
 
-    quarantine = bad_used_records(income, balance)
+    if quarantine is None:
+        quarantine = bad_used_records(income, balance)
     failed = quarantine.select("ticker").distinct()
     income = income.join(failed, "ticker", "left_anti")
     balance = balance.join(failed, "ticker", "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 
 from panelcheck.operators import reports
 from panelcheck.operators.rules import exception_report, rule_rank
-from panelcheck.plans.ingest import Feeds, ingest_feeds_to_panel, ingest_status
+from panelcheck.plans.ingest import Feeds, bad_used_records, basket_filter, ingest_feeds_to_panel, ingest_status
 from panelcheck.schema import INGESTED_PANEL_SCHEMA, REPORT_SCHEMA
 from panelcheck.sources.storage import read_csv, store_table, with_row_sequence, write_csv, write_parquet
 
@@ -33,10 +33,19 @@ def table_name(folder: str, stem: str) -> str:
     return f"{stem}_{folder.rstrip('/').rsplit('-', 1)[-1]}"
 
 
+def stored_quarantine(spark: SparkSession, feeds: Feeds, path: str) -> DataFrame:
+    """Writes the basket's unparseable used-item records to ``path`` and reads them back."""
+    income = basket_filter(feeds.income, feeds.basket)
+    balance = basket_filter(feeds.balance, feeds.basket)
+    bad = bad_used_records(income, balance)
+    write_parquet(bad, path)
+    return spark.read.schema(bad.schema).parquet(path)
+
+
 def store_ingested_panel(spark: SparkSession, feeds: Feeds, as_of: Column, folder: str) -> tuple[DataFrame, str]:
     """Ingests the feeds, writes quarantine and status tables, stores the panel table and reloads it."""
-    result = ingest_feeds_to_panel(feeds, as_of)
-    write_parquet(result.quarantine, f"{folder}/quarantine")
+    quarantine = stored_quarantine(spark, feeds, f"{folder}/quarantine")
+    result = ingest_feeds_to_panel(feeds, as_of, quarantine=quarantine)
     name = table_name(folder, "quarter_financials")
     stored = store_table(result.panel, name, f"{folder}/panel")
     write_parquet(ingest_status(feeds, stored), f"{folder}/ingest_status")
@@ -68,8 +77,8 @@ def exception_run_end_to_end(spark: SparkSession, feeds: Feeds, as_of: Column, f
 
 def export_ingested_panel_csv(spark: SparkSession, feeds: Feeds, as_of: Column, folder: str) -> DataFrame:
     """Ingests the feeds, writes the status table and the panel as the CSV delivery file, and reads it back."""
-    result = ingest_feeds_to_panel(feeds, as_of)
-    write_parquet(result.quarantine, f"{folder}/quarantine")
+    quarantine = stored_quarantine(spark, feeds, f"{folder}/quarantine")
+    result = ingest_feeds_to_panel(feeds, as_of, quarantine=quarantine)
     write_parquet(result.panel, f"{folder}/panel")
     panel = spark.read.schema(INGESTED_PANEL_SCHEMA).parquet(f"{folder}/panel")
     write_parquet(ingest_status(feeds, panel), f"{folder}/ingest_status")
