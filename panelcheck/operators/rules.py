@@ -24,7 +24,6 @@ from panelcheck.functions.numeric import clean, fixed, ieee_div, is_missing, per
 from panelcheck.operators.series import (
     DEFAULT_ORDER,
     growth_stat_columns,
-    running_window,
     scored,
     series_order,
     with_growth,
