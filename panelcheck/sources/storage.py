@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
+from panelcheck.session import shared_dir
+
 # Options shared by CSV writes and reads: header line, RFC 4180 quoting, blanks kept.
 CSV_OPTIONS = {
     "header": "true",
@@ -59,6 +61,7 @@ def with_row_sequence(df: DataFrame, order: list, name: str = "row_no") -> DataF
     its offset.  The sorted frame is checkpointed so both passes see the
     same partitioning.
     """
+    shared_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
     sorted_df = sorted_df.withColumn("_pos", F.monotonically_increasing_id()).checkpoint()
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
