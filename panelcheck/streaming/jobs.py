@@ -10,7 +10,8 @@ stops and restarts:
   store, upserted into a versioned table per batch;
 * stale bar runs, the incremental report and feed ingestion recompute only
   the companies a batch touches, over everything received so far, and
-  replace those companies' rows in versioned tables.
+  replace those companies' rows in versioned tables, rewriting only the
+  hash buckets those companies fall in.
 """
 
 from __future__ import annotations
@@ -101,9 +102,7 @@ def stream_latest_prices(spark: SparkSession, stream: DataFrame, folder: str) ->
     updates = best.select("_b.*")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read_version(table.latest_before(batch_id))
-        touched = batch.select("ticker").distinct()
-        table.write_version(replace_groups(prev, batch, touched, ["ticker"]), batch_id)
+        table.upsert_groups(batch, batch.select("ticker").distinct(), batch_id)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(upsert)
     run_available(writer, f"{folder}/checkpoint")
@@ -144,18 +143,15 @@ def stream_stale_bars(spark: SparkSession, stream: DataFrame, folder: str, min_b
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev_v = state.latest_before(batch_id)
-        prev_state = state.read_version(prev_v)
-        prev_runs = runs.read_version(runs.latest_before(batch_id))
         touched = batch.select("ticker").distinct()
+        buckets = state.touched_buckets(touched)
+        prev_state = state.read(before=batch_id, buckets=buckets)
         mine = prev_state.join(touched, "ticker", "left_semi").unionByName(batch)
         merged = mine.groupBy("ticker", "bar_ts").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-        new_state = replace_groups(prev_state, merged, touched, ["ticker"])
-        state.write_version(new_state, batch_id)
-        series = state.read_version(batch_id).join(touched, "ticker", "left_semi")
+        state.write_version(replace_groups(prev_state, merged, touched, ["ticker"]), batch_id, buckets)
+        series = state.read(before=batch_id + 1, buckets=buckets).join(touched, "ticker", "left_semi")
         series = series.select("ticker", "bar_ts", F.when(F.col("lo") == F.col("hi"), F.col("lo")).alias("close"))
-        fresh = runs_of_equal_closes(series, min_bars)
-        runs.write_version(replace_groups(prev_runs, fresh, touched, ["ticker"]), batch_id)
+        runs.upsert_groups(runs_of_equal_closes(series, min_bars), touched, batch_id)
 
     writer = daily.writeStream.foreachBatch(merge)
     run_available(writer, f"{folder}/checkpoint")
@@ -168,14 +164,11 @@ def incremental_exception_report(spark: SparkSession, stream: DataFrame, folder:
     report = VersionedTable(spark, f"{folder}/report", REPORT_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev_rows = rows.read_version(rows.latest_before(batch_id))
-        prev_report = report.read_version(report.latest_before(batch_id))
-        rows.write_version(prev_rows.unionByName(batch), batch_id)
-        received = rows.read_version(batch_id)
+        rows.append_groups(batch, batch_id)
         touched = batch.select("ticker").distinct()
+        received = rows.read(before=batch_id + 1, buckets=rows.touched_buckets(touched))
         history = received.join(touched, received["ticker"].eqNullSafe(touched["ticker"]), "left_semi")
-        fresh = exception_report(history)
-        report.write_version(replace_groups(prev_report, fresh, touched, ["ticker"]), batch_id)
+        report.upsert_groups(exception_report(history), touched, batch_id)
 
     writer = stream.writeStream.foreachBatch(merge)
     run_available(writer, f"{folder}/checkpoint")
@@ -203,11 +196,9 @@ def stream_feed_ingest(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev_lines = lines.read_version(lines.latest_before(batch_id))
-        prev_panel = panel.read_version(panel.latest_before(batch_id))
-        lines.write_version(prev_lines.unionByName(batch), batch_id)
-        received = lines.read_version(batch_id)
+        lines.append_groups(batch, batch_id)
         touched = batch.select("ticker").distinct()
+        received = lines.read(before=batch_id + 1, buckets=lines.touched_buckets(touched))
         mine = received.join(touched, "ticker", "left_semi")
         feeds = Feeds(
             income=mine.filter(F.col("feed") == "income_items").drop("feed"),
@@ -218,7 +209,7 @@ def stream_feed_ingest(
         )
         result = ingest_feeds_to_panel(feeds, as_of)
         result.quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch_id}")
-        panel.write_version(replace_groups(prev_panel, result.panel, touched, ["ticker"]), batch_id)
+        panel.upsert_groups(result.panel, touched, batch_id)
 
     writer = tagged.writeStream.foreachBatch(merge)
     run_available(writer, f"{folder}/checkpoint")

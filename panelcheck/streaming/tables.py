@@ -1,11 +1,17 @@
 """Stored tables that streaming micro-batches upsert into.
 
-Plain Parquet has no MERGE, so a stored table is kept as numbered versions
-``<path>/v=<n>``.  Micro-batch ``b`` reads version ``b - 1``, merges its
-rows and writes version ``b``.  A batch replayed after a restart rewrites the
-same version from the same predecessor, so replays are idempotent, and the
-stream checkpoint records which batches are done.  Readers take the highest
-complete version (the one with a ``_SUCCESS`` marker).
+Plain Parquet has no MERGE, so a stored table is kept as numbered versions,
+and each version holds only the hash buckets of the key (the ticker) that
+its micro-batch touched: ``<path>/v=<n>/_bucket=<k>/``.  A manifest file in
+each version lists the buckets it rewrote, so a bucket that became empty is
+known to be empty.  The current content of a bucket is its copy in the
+latest version whose manifest names it.
+
+Micro-batch ``b`` reads the touched buckets as they stood before ``b``,
+merges its rows and writes version ``b``.  A batch replayed after a restart
+rewrites the same version from the same predecessors, so replays are
+idempotent, and the stream checkpoint records which batches are done.  Each
+batch rewrites only the buckets it touches, not the whole table.
 """
 
 from __future__ import annotations
@@ -14,6 +20,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
+DEFAULT_BUCKETS = 64
+_MANIFEST = "_buckets.txt"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -21,43 +30,104 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def bucket_of(key: str, buckets: int) -> Column:
+    """The hash bucket of a key column; NULL keys share one bucket."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 class VersionedTable:
-    """A Parquet table stored as numbered versions under one folder."""
+    """A Parquet table stored as numbered versions of hash buckets of ``key``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = "ticker", buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.key = key
+        self.buckets = buckets
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v={version}"
 
-    def versions(self) -> list[int]:
+    def _read_manifest(self, fs, jvm, version_dir) -> list[int] | None:
+        f = jvm.org.apache.hadoop.fs.Path(version_dir, _MANIFEST)
+        if not fs.exists(f):
+            return None
+        stream = fs.open(f)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = reader.readLine() or ""
+        finally:
+            stream.close()
+        return [int(x) for x in text.split(",") if x]
+
+    def _layout(self) -> dict[int, list[int]]:
+        """Committed version -> buckets it rewrote."""
         fs, p, jvm = _fs(self.spark, self.path)
         if not fs.exists(p):
-            return []
-        out = []
+            return {}
+        out = {}
         for st in fs.listStatus(p):
             name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def read_version(self, version: int | None) -> DataFrame:
-        if version is None or version < 0:
+            if name.startswith("v="):
+                listed = self._read_manifest(fs, jvm, st.getPath())
+                if listed is not None:
+                    out[int(name[2:])] = listed
+        return out
+
+    def _paths(self, before: int | None, buckets: Sequence[int] | None) -> list[str]:
+        layout = self._layout()
+        latest: dict[int, int] = {}
+        for v in sorted(layout):
+            if before is not None and v >= before:
+                continue
+            for b in layout[v]:
+                latest[b] = v
+        wanted = latest if buckets is None else {b: latest[b] for b in buckets if b in latest}
+        fs, _, jvm = _fs(self.spark, self.path)
+        out = []
+        for b, v in sorted(wanted.items()):
+            d = f"{self._version_path(v)}/_bucket={b}"
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(d)):
+                out.append(d)
+        return out
+
+    def read(self, before: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The table as it stood before version ``before`` (all versions if None), optionally only some buckets."""
+        paths = self._paths(before, buckets)
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
-
-    def latest_before(self, version: int) -> int | None:
-        older = [v for v in self.versions() if v < version]
-        return older[-1] if older else None
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def current(self) -> DataFrame:
-        vs = self.versions()
-        return self.read_version(vs[-1] if vs else None)
-
-    def write_version(self, df: DataFrame, version: int) -> None:
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._version_path(version))
+        return self.read()
+
+    def touched_buckets(self, keys: DataFrame) -> list[int]:
+        """Bucket ids of the keys a batch touches (at most ``buckets`` values reach the driver)."""
+        return [r[0] for r in keys.select(bucket_of(self.key, self.buckets).alias("b")).distinct().collect()]
+
+    def write_version(self, df: DataFrame, version: int, buckets: Sequence[int]) -> None:
+        """Writes the new content of ``buckets`` as version ``version``, then its manifest."""
+        cols = [f.name for f in self.schema.fields]
+        out = df.select(*cols).withColumn("_bucket", bucket_of(self.key, self.buckets))
+        out.write.mode("overwrite").partitionBy("_bucket").parquet(self._version_path(version))
+        fs, _, jvm = _fs(self.spark, self.path)
+        stream = fs.create(jvm.org.apache.hadoop.fs.Path(self._version_path(version), _MANIFEST), True)
+        try:
+            stream.write(bytearray(",".join(str(b) for b in sorted(buckets)).encode("utf-8")))
+        finally:
+            stream.close()
+
+    def upsert_groups(self, fresh: DataFrame, touched: DataFrame, version: int) -> None:
+        """Replaces the rows of the touched key groups with ``fresh``, rewriting only their buckets."""
+        buckets = self.touched_buckets(touched)
+        prev = self.read(before=version, buckets=buckets)
+        self.write_version(replace_groups(prev, fresh, touched, [self.key]), version, buckets)
+
+    def append_groups(self, rows: DataFrame, version: int) -> None:
+        """Adds ``rows`` to the table, rewriting only the buckets they fall in."""
+        buckets = self.touched_buckets(rows.select(self.key).distinct())
+        prev = self.read(before=version, buckets=buckets)
+        self.write_version(prev.unionByName(rows.select(*prev.columns)), version, buckets)
 
 
 def replace_groups(stored: DataFrame, fresh: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:

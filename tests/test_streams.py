@@ -142,3 +142,24 @@ def test_stream_reader_reads_landed_table(spark, data_dir, name):
     )
     q.awaitTermination()
     assert spark.read.parquet(out + "/data").count() == table(spark, data_dir, name).count()
+
+
+def test_versioned_table_rewrites_only_touched_buckets_and_empties_groups(spark):
+    from pyspark.sql import types as T
+
+    from panelcheck.streaming.tables import VersionedTable
+
+    schema = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("v", T.LongType())])
+    t = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-"), schema, buckets=8)
+    rows = spark.createDataFrame([(f"T{i}", i) for i in range(40)] + [(None, -1)], schema)
+    t.append_groups(rows, 0)
+    assert rows_of(t.current()) == rows_of(rows)
+    touched = spark.createDataFrame([("T3",), (None,)], "ticker string")
+    t.upsert_groups(spark.createDataFrame([("T3", 300)], schema), touched, 1)
+    gone = spark.createDataFrame([("T3",)], "ticker string")
+    t.upsert_groups(spark.createDataFrame([], schema), gone, 2)
+    want = [(f"T{i}", i) for i in range(40) if i != 3]
+    assert rows_of(t.current()) == sorted(want, key=repr)
+    assert rows_of(t.read(before=2)) == sorted(want + [("T3", 300)], key=repr)
+    layout = t._layout()
+    assert set(layout) == {0, 1, 2} and len(layout[2]) == 1 and len(layout[0]) == 8
