@@ -19,8 +19,11 @@ edits and replayed per ticker, while untouched rows pass straight through.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from panelcheck.functions.text import quarter_index, quarter_of_index
@@ -28,6 +31,10 @@ from panelcheck.schema import MEASURES
 
 _NORMAL, _NULL, _NAN = 0, 1, 2
 
+# The per-company replay runs in Python workers; ship this module's code with
+# the task so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _field_value(field_col: str = "field") -> Column:
     """The value of the column named in ``field`` on the current row."""

@@ -200,7 +200,9 @@ def apply_fault_edits(spark, d):
 
 def _before_after(spark, d):
     p = panel(spark, d)
-    edited = faults.apply_fault_edits(p, edits(spark, d))
+    shared_dir(spark)
+    # the rules read the edited panel in several branches: materialize the ordered replay once
+    edited = faults.apply_fault_edits(p, edits(spark, d)).checkpoint()
     before = rules.exception_report(p)
     after = rules.exception_report(edited, order_by=("line_no", "copy_edit_id"))
     return before, after
