@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from conftest import norm
+from compare_rows import norm
 from panelcheck.operators import faults, reports, rules
 from panelcheck.schema import FAULT_EDITS_SCHEMA, MEASURES, PANEL_SCHEMA
 from panelcheck.sources.tables import read_table

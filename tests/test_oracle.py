@@ -5,7 +5,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from conftest import norm, rows_of
+from compare_rows import norm, rows_of
 from panelcheck.plans import queries
 
 LIBRARY = Path(__file__).resolve().parents[1] / "panelcheck"

@@ -2,7 +2,7 @@
 
 import tempfile
 
-from conftest import rows_of
+from compare_rows import rows_of
 from panelcheck.plans import job
 from panelcheck.schema import PANEL_SCHEMA, REPORT_SCHEMA
 from panelcheck.sources.storage import read_csv, reload_table, store_table, with_row_sequence, write_csv

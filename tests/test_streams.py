@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window, functions as F
 
-from conftest import rows_of
+from compare_rows import rows_of
 from panelcheck.operators import prices, rules
 from panelcheck.plans import ingest
 from panelcheck.schema import TABLE_SCHEMAS
