@@ -150,7 +150,9 @@ def _replay_ticker(rows: pd.DataFrame, edits: pd.DataFrame) -> pd.DataFrame:
     """
     if rows.empty:
         return rows
-    rows = rows.reset_index(drop=True).copy()
+    # a fixed order, so a retried task numbers the rows the same way
+    order = [c for c in ["quarter", "line_no", *[f"_k_{m}" for m in MEASURES], *[f"_v_{m}" for m in MEASURES]] if c in rows]
+    rows = rows.sort_values(order, kind="mergesort", na_position="last").reset_index(drop=True).copy()
     rows["_born"] = np.arange(len(rows), dtype="int64")
     for e in edits.sort_values("edit_id").itertuples(index=False):
         lo, hi = e.from_idx, e.to_idx

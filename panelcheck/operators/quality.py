@@ -119,7 +119,8 @@ def yoy_growth_quantiles(
 
 def yoy_outlier_base_check(panel: DataFrame, k: float = 3.0, order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
     """Each growth outlier with its base row four positions back, and whether the base growth was itself unusually low."""
-    g = with_growth(panel, order_by, filled_col="_filled").withColumns(growth_stat_columns())
+    keyed = panel.filter(F.col("ticker").isNotNull())
+    g = with_growth(keyed, order_by, filled_col="_filled").withColumns(growth_stat_columns())
     w = series_window(order_by)
     g = g.withColumns(
         {
@@ -188,19 +189,29 @@ def rule_threshold_sweep(
     ts: Sequence[float] = (0.01, 0.02, 0.05, 0.10, 0.25),
     order_by: Sequence[str] = DEFAULT_ORDER,
 ) -> DataFrame:
-    """Flag counts of the three tunable rules over a grid of thresholds, in one pass over the panel."""
-    x = with_growth(panel, order_by, filled_col="_filled").withColumns(growth_stat_columns())
-    counts = []
+    """Flag counts of the three tunable rules over a grid of thresholds.
+
+    Growth and stale-price counts come from one windowed pass over the rows
+    with a ticker; EPS counts, which ignore keys, from one map-side
+    aggregation over all rows.
+    """
+    keyed = panel.filter(F.col("ticker").isNotNull())
+    x = with_growth(keyed, order_by, filled_col="_filled").withColumns(growth_stat_columns())
     for m in ms:
         x = _stale_flags(x, m, order_by).withColumnRenamed("_stale_first", f"_stale_{m}").drop("_run", "_run_length", "_stale")
-    x = x.withColumns(eps_columns()).withColumn("eps_diff_pct", eps_diff_column())
-    for k in ks:
-        counts.append(("YOY_GROWTH_OUTLIER", float(k), F.count_if(yoy_predicate(k))))
-    for m in ms:
-        counts.append(("STALE_PRICE_FEED", float(m), F.count_if(F.col(f"_stale_{m}"))))
-    for t in ts:
-        counts.append(("EPS_RECONCILIATION_MISMATCH", float(t), F.count_if(F.coalesce(F.col("eps_diff_pct") > F.lit(t), F.lit(False)))))
-    row = x.agg(*[c.cast("bigint").alias(f"_c{i}") for i, (_, _, c) in enumerate(counts)])
+    series_counts = [("YOY_GROWTH_OUTLIER", float(k), F.count_if(yoy_predicate(k))) for k in ks]
+    series_counts += [("STALE_PRICE_FEED", float(m), F.count_if(F.col(f"_stale_{m}"))) for m in ms]
+    eps = panel.withColumns(eps_columns()).withColumn("eps_diff_pct", eps_diff_column())
+    eps_counts = [
+        ("EPS_RECONCILIATION_MISMATCH", float(t), F.count_if(F.coalesce(F.col("eps_diff_pct") > F.lit(t), F.lit(False))))
+        for t in ts
+    ]
+    return _count_rows(x, series_counts).unionByName(_count_rows(eps, eps_counts))
+
+
+def _count_rows(df: DataFrame, counts) -> DataFrame:
+    """One aggregation computing every count, returned as (exception_type, threshold, flags) rows."""
+    row = df.agg(*[c.cast("bigint").alias(f"_c{i}") for i, (_, _, c) in enumerate(counts)])
     grid = F.array(
         *[
             F.struct(F.lit(label).alias("exception_type"), F.lit(th).alias("threshold"), F.col(f"_c{i}").alias("flags"))

@@ -34,8 +34,16 @@ def _finite(c):
 
 
 def key_features(panel: DataFrame, order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
-    """Per (ticker, quarter): largest growth magnitude, largest EPS deviation, missing fields and copies."""
-    g = with_growth(panel, order_by).withColumns(eps_columns()).withColumn("eps_diff_pct", eps_diff_column())
+    """Per (ticker, quarter): largest growth magnitude, largest EPS deviation, missing fields and copies.
+
+    Growth is computed over rows with a ticker only (it is undefined without
+    one), so rows without a ticker never share one window partition.
+    """
+    keyed = with_growth(panel.filter(F.col("ticker").isNotNull()), order_by)
+    unkeyed = panel.filter(F.col("ticker").isNull()).withColumns(
+        {"revenue_filled": F.lit(None).cast("double"), "revenue_yoy": F.lit(None).cast("double")}
+    )
+    g = keyed.unionByName(unkeyed).withColumns(eps_columns()).withColumn("eps_diff_pct", eps_diff_column())
     yoy = F.abs(F.col("revenue_yoy"))
     eps = F.col("eps_diff_pct")
     missing = sum(is_missing(f).cast("double") for f in REQUIRED_FIELDS)
