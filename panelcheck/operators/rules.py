@@ -122,11 +122,17 @@ def rule_duplicate_row(df: DataFrame) -> DataFrame:
     return out.withColumns({"exception_type": F.lit("DUPLICATE_ROW"), "reason": F.lit(DUPLICATE_REASON)})
 
 
-def rule_yoy_outlier(df: DataFrame, std_threshold: float = 3.0, order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
-    """Quarters whose four-row revenue growth is more than ``std_threshold`` sample deviations from the company mean."""
+def rule_yoy_outlier(
+    df: DataFrame, std_threshold: float = 3.0, order_by: Sequence[str] = DEFAULT_ORDER, fill_missing: bool = True
+) -> DataFrame:
+    """Quarters whose four-row revenue growth is more than ``std_threshold`` sample deviations from the company mean.
+
+    Missing revenue is carried forward before growth is taken;
+    ``fill_missing=False`` leaves it missing instead.
+    """
     cols = df.columns
     keyed = df.filter(F.col("ticker").isNotNull())
-    g = with_growth(keyed, order_by, filled_col="_filled").withColumns(growth_stat_columns())
+    g = with_growth(keyed, order_by, fill_missing=fill_missing, filled_col="_filled").withColumns(growth_stat_columns())
     out = g.filter(yoy_predicate(std_threshold))
     return out.select(
         *cols,
@@ -242,6 +248,7 @@ def series_flags(
     min_consecutive: int = 3,
     order_by: Sequence[str] = DEFAULT_ORDER,
     carry: Sequence[str] | None = None,
+    fill_missing: bool = True,
 ) -> DataFrame:
     """Flags of the rules that read a company's series: duplicates, growth outliers, stale prices.
 
@@ -251,7 +258,7 @@ def series_flags(
     carry = list(carry or df.columns)
     need = list(dict.fromkeys([*carry, "ticker", "quarter", *order_by, "revenue_mm", "quarter_end_price"]))
     x = df.filter(F.col("ticker").isNotNull()).select(*need)
-    x = with_growth(x, order_by, filled_col="_filled").withColumns(growth_stat_columns())
+    x = with_growth(x, order_by, fill_missing=fill_missing, filled_col="_filled").withColumns(growth_stat_columns())
     x = _stale_flags(x, min_consecutive, order_by)
     x = x.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("ticker", "quarter")))
     return _explode_flags(
@@ -298,6 +305,7 @@ def flag_rows(
     tolerance: float = 0.02,
     order_by: Sequence[str] = DEFAULT_ORDER,
     carry: Sequence[str] | None = None,
+    fill_missing: bool = True,
 ) -> DataFrame:
     """All six rules: one output row per (input row, matching rule).
 
@@ -312,7 +320,7 @@ def flag_rows(
     carry = list(carry or df.columns)
     return (
         row_local_flags(df, tolerance, carry)
-        .unionByName(series_flags(df, std_threshold, min_consecutive, order_by, carry))
+        .unionByName(series_flags(df, std_threshold, min_consecutive, order_by, carry, fill_missing))
         .unionByName(null_ticker_duplicate_flags(df, carry))
     )
 
@@ -324,6 +332,7 @@ def exception_report(
     tolerance: float = 0.02,
     order_by: Sequence[str] = DEFAULT_ORDER,
     extra_rules: Sequence[Rule] = (),
+    fill_missing: bool = True,
 ) -> DataFrame:
     """The combined report: one row per flag as (ticker, quarter, exception_type, reason).
 
@@ -331,7 +340,7 @@ def exception_report(
     appear once per copy.  ``extra_rules`` are user rules whose outputs carry
     the four report columns; their flags join by bag union.
     """
-    out = flag_rows(df, std_threshold, min_consecutive, tolerance, order_by, carry=["ticker", "quarter"])
+    out = flag_rows(df, std_threshold, min_consecutive, tolerance, order_by, ["ticker", "quarter"], fill_missing)
     out = out.select(*REPORT_COLUMNS)
     for rule in extra_rules:
         out = out.unionByName(df.transform(rule).select(*REPORT_COLUMNS))

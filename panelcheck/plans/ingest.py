@@ -58,10 +58,18 @@ def bad_used_records(income: DataFrame, balance: DataFrame) -> DataFrame:
 
 
 def ingest_feeds_to_panel(
-    feeds: Feeds, as_of: Column, lookback_months: int = 48, quarantine: DataFrame | None = None
+    feeds: Feeds,
+    as_of: Column,
+    lookback_months: int = 48,
+    quarantine: DataFrame | None = None,
+    round_values: bool = False,
 ) -> IngestResult:
     """The panel of all basket companies whose feeds validate, one row per (ticker, income period end).
 
+    ``round_values`` rounds amounts, shares and price to 2 places and EPS to
+    4, half to even, for deliveries that publish rounded figures; by default
+    values are kept as delivered.
+
     ``quarantine`` may pass the already stored bad records of these feeds, so
     the failing companies are read from that small table instead of
     re-scanning the statements in every branch that needs them.
@@ -97,6 +105,10 @@ def ingest_feeds_to_panel(
         clean("eps_reported").alias("eps_reported"),
         clean("quarter_end_price").alias("quarter_end_price"),
     )
+    if round_values:
+        panel = panel.withColumns(
+            {m: F.bround(F.col(m), 4 if m == "eps_reported" else 2) for m in MEASURES}
+        )
     return IngestResult(panel=panel, quarantine=quarantine, failed=failed)
 
 

@@ -214,3 +214,20 @@ def test_statement_parsing_rules(spark):
     df = spark.createDataFrame(rows, STATEMENT_SCHEMA)
     bad = sorted(r.value for r in statements.quarantine_bad_feed_values(df, df.limit(0)).collect())
     assert bad == ["--", "1,000", "N/A"]
+
+
+def test_ingest_can_round_delivered_values(spark, data_dir):
+    from panelcheck.plans import ingest
+
+    f = queries.feeds(spark, str(data_dir / "sf0.01"))
+    exact = ingest.ingest_feeds_to_panel(f, queries.default_as_of()).panel
+    rounded = ingest.ingest_feeds_to_panel(f, queries.default_as_of(), round_values=True).panel
+    a = {(r.ticker, r.period_end): r for r in exact.collect()}
+    b = {(r.ticker, r.period_end): r for r in rounded.collect()}
+    assert a.keys() == b.keys()
+    for k, r in a.items():
+        if r.revenue_mm is not None:
+            assert abs(b[k].revenue_mm - r.revenue_mm) <= 0.005 + 1e-9
+            assert round(b[k].revenue_mm, 2) == b[k].revenue_mm
+        if r.eps_reported is not None:
+            assert abs(b[k].eps_reported - r.eps_reported) <= 0.00005 + 1e-12

@@ -339,3 +339,16 @@ def test_report_plan_shuffles_only_series_columns_and_runs_no_python(spark, data
     scans = [b for b in blocks if re.match(r"\(\d+\) Scan parquet", b)]
     assert any("PushedFilters: [IsNotNull(ticker)]" in b for b in scans)
     assert any("PushedFilters: [IsNull(ticker)]" in b for b in scans)
+
+
+def test_growth_without_forward_fill_leaves_gaps_missing(spark):
+    revenue = [1000.0] * 14 + [10000.0]
+    revenue[10] = None
+    p = series(spark, quarters(2020, 15), revenue_mm=revenue)
+    filled = rules.rule_yoy_outlier(p).collect()
+    unfilled = rules.rule_yoy_outlier(p, fill_missing=False).collect()
+    assert [r.quarter for r in filled] == ["2023Q3"]
+    # the spike's base is the missing quarter, so it has no growth; the rest are all 0
+    assert unfilled == []
+    report = rules.exception_report(p, fill_missing=False)
+    assert report.filter("exception_type = 'YOY_GROWTH_OUTLIER'").count() == 0
