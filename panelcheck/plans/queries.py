@@ -49,30 +49,37 @@ def feeds(spark: SparkSession, d: str) -> ingest.Feeds:
 
 
 def rule_missing_field(spark, d):
+    """Rows missing (NULL or NaN) any of the four required fields, naming every missing one."""
     return rules.rule_missing_field(panel(spark, d))
 
 
 def rule_duplicate_row(spark, d):
+    """Every copy of a (ticker, quarter) key that occurs on more than one row; NULL keys match NULL."""
     return rules.rule_duplicate_row(panel(spark, d))
 
 
 def rule_yoy_outlier(spark, d):
+    """Quarters whose four-row revenue growth is more than ``std_threshold`` sample deviations from the company mean."""
     return rules.rule_yoy_outlier(panel(spark, d))
 
 
 def rule_negative_equity_or_revenue(spark, d):
+    """Rows with negative equity or negative revenue; one flag, naming equity when both are negative."""
     return rules.rule_negative_equity_or_revenue(panel(spark, d))
 
 
 def rule_stale_price(spark, d):
+    """Every row of a run of at least ``min_consecutive`` equal prices, one flag per (ticker, quarter)."""
     return rules.rule_stale_price(panel(spark, d))
 
 
 def rule_eps_reconciliation(spark, d):
+    """Rows whose reported EPS differs from net income / shares by more than ``tolerance``, relatively."""
     return rules.rule_eps_reconciliation(panel(spark, d))
 
 
 def exception_report(spark, d):
+    """All six rules with default thresholds on the panel, as one report of flags with reasons."""
     return report(spark, d)
 
 
@@ -82,18 +89,22 @@ def custom_rule(spark, d):
 
 
 def flag_details(spark, d):
+    """The report keyed to panel lines, with each rule's own measures for tracing flags."""
     return rules.flag_details(panel(spark, d))
 
 
 def yoy_growth(spark, d):
+    """Each row's revenue growth over four rows of its company's series (non-NULL tickers only)."""
     return series.yoy_growth(panel(spark, d))
 
 
 def yoy_stats(spark, d):
+    """Per company: count, mean and sample deviation of its growth values, and whether the rule can score it."""
     return series.yoy_stats(panel(spark, d))
 
 
 def price_runs(spark, d):
+    """Runs of equal consecutive quarter-end prices per company, with each row's run length."""
     return series.price_runs(panel(spark, d))
 
 
@@ -101,46 +112,57 @@ def price_runs(spark, d):
 
 
 def load_profile(spark, d):
+    """Row count and exact distinct non-NULL tickers of a panel."""
     return reports.load_profile(panel(spark, d))
 
 
 def counts_by_type(spark, d):
+    """Flags per exception type, largest first; types without flags are absent."""
     return reports.counts_by_type(report(spark, d))
 
 
 def flagged_company_share(spark, d):
+    """Percent of distinct panel companies with at least one flag (NULL on an empty panel)."""
     return reports.flagged_company_share(panel(spark, d), report(spark, d))
 
 
 def exception_matrix(spark, d):
+    """Company-by-type flag counts, zero-filled, one row per non-NULL panel ticker."""
     return reports.exception_matrix(panel(spark, d), report(spark, d))
 
 
 def flagged_history(spark, d):
+    """Every panel row of a company with at least one flag, all columns, repeats kept."""
     return reports.flagged_history(panel(spark, d), report(spark, d))
 
 
 def trend_series(spark, d):
+    """Revenue and net income per panel row of flagged companies, with that quarter's flag types."""
     return reports.trend_series(panel(spark, d), report(spark, d))
 
 
 def exceptions_by_quarter(spark, d):
+    """Flags and distinct flagged companies per (quarter, exception type)."""
     return reports.exceptions_by_quarter(report(spark, d))
 
 
 def exceptions_by_market(spark, d):
+    """Flags per listing market and type; a ticker's market is its smallest basket market, else 'unknown'."""
     return reports.exceptions_by_market(report(spark, d), read_table(spark, d, "basket"))
 
 
 def top_flagged_companies(spark, d):
+    """The ``k`` companies with most flags (ties by ticker), with their distinct flag types."""
     return reports.top_flagged_companies(report(spark, d))
 
 
 def rule_precision_vs_reviews(spark, d):
+    """Per rule: reviews, reviews matching a flag, data errors among them, unmatched reviews, precision."""
     return reports.rule_precision_vs_reviews(report(spark, d), read_table(spark, d, "flag_reviews"))
 
 
 def flag_triage_model(spark, d):
+    """Every flag of the panel's report with its verdict (when reviewed) and its modelled chance of being a data error."""
     return triage_model(panel(spark, d), read_table(spark, d, "flag_reviews"))
 
 
@@ -148,6 +170,7 @@ def flag_triage_model(spark, d):
 
 
 def export_report_csv(spark, d):
+    """Writes the report as CSV in rule order, then ticker, quarter (NULLs last) and reason, with its export order."""
     folder = run_dir(spark, "export_report_csv")
     rep = report(spark, d)
     job.export_report(rep, f"{folder}/report_csv")
@@ -155,6 +178,7 @@ def export_report_csv(spark, d):
 
 
 def export_panel_csv(spark, d):
+    """Writes the panel as CSV with a header (twice, the second replacing the first) and reads it back."""
     folder = run_dir(spark, "export_panel_csv")
     p = panel(spark, d)
     write_csv(p, f"{folder}/panel_csv")
@@ -163,6 +187,7 @@ def export_panel_csv(spark, d):
 
 
 def store_and_reload_panel(spark, d):
+    """A catalog name unique to the run folder."""
     folder = run_dir(spark, "store_and_reload_panel")
     name = job.table_name(folder, "quarter_panel")
     p = panel(spark, d)
@@ -179,22 +204,27 @@ def edits(spark, d):
 
 
 def inject_override(spark, d):
+    """Sets matched cells to ``amount`` ('set') or NULL ('set_null'); the highest edit_id decides per cell."""
     return faults.inject_override(panel(spark, d), edits(spark, d))
 
 
 def inject_spike(spark, d):
+    """Multiplies matched cells by the product of every matching 'scale' amount; NULL and NaN stay."""
     return faults.inject_spike(panel(spark, d), edits(spark, d))
 
 
 def inject_duplicate(spark, d):
+    """Appends one exact copy of each row per matching 'duplicate' edit, tagged with that edit's id."""
     return faults.inject_duplicate(panel(spark, d), edits(spark, d))
 
 
 def inject_freeze(spark, d):
+    """Holds each 'freeze' edit's field at its anchor's value: the first matched row by quarter, then line_no."""
     return faults.inject_freeze(panel(spark, d), edits(spark, d))
 
 
 def apply_fault_edits(spark, d):
+    """Applies every edit in ascending edit_id, each to the result of the earlier ones."""
     return faults.apply_fault_edits(panel(spark, d), edits(spark, d))
 
 
@@ -209,16 +239,19 @@ def _before_after(spark, d):
 
 
 def report_diff_after_edits(spark, d):
+    """Flags that appeared ('added') or disappeared ('removed') between two reports, with the change in count."""
     before, after = _before_after(spark, d)
     return reports.report_diff(before, after)
 
 
 def planted_fault_recall(spark, d):
+    """Per fault edit: whether a new flag fell on its ticker inside its quarter range, and the new flag types."""
     before, after = _before_after(spark, d)
     return reports.planted_fault_recall(edits(spark, d), reports.new_flags(before, after))
 
 
 def rule_threshold_sweep(spark, d):
+    """Flag counts of the three tunable rules over a grid of thresholds."""
     return quality.rule_threshold_sweep(panel(spark, d))
 
 
@@ -226,31 +259,38 @@ def rule_threshold_sweep(spark, d):
 
 
 def panel_key_validation(spark, d):
+    """Panel lines whose ticker or quarter is missing or malformed, with the first problem found."""
     return quality.panel_key_validation(panel(spark, d))
 
 
 def ticker_variants(spark, d):
+    """Canonical tickers (trimmed, upper-cased) reached by two or more distinct spellings."""
     return quality.ticker_variants(panel(spark, d))
 
 
 def quarter_gaps(spark, d):
+    """Calendar quarters missing between each company's first and last well-formed quarter."""
     return quality.quarter_gaps(panel(spark, d))
 
 
 def approx_distinct_tickers(spark, d):
+    """HyperLogLog++ estimate of distinct non-NULL tickers per table."""
     names = ["price_bars", "income_items", "balance_items", "company_info", "basket", "quarter_panel"]
     return quality.approx_distinct_tickers({n: read_table(spark, d, n) for n in names})
 
 
 def yoy_growth_quantiles(spark, d):
+    """Approximate percentiles (rank error 1/accuracy) of all finite growth values, pooled."""
     return quality.yoy_growth_quantiles(panel(spark, d))
 
 
 def yoy_outlier_base_check(spark, d):
+    """Each growth outlier with its base row four positions back, and whether the base growth was itself unusually low."""
     return quality.yoy_outlier_base_check(panel(spark, d))
 
 
 def yoy_outlier_iterated(spark, d):
+    """Repeats the growth outlier test on the values not yet flagged until a round flags nothing."""
     return quality.yoy_outlier_iterated(panel(spark, d))
 
 
@@ -258,26 +298,32 @@ def yoy_outlier_iterated(spark, d):
 
 
 def income_statement_pivot(spark, d):
+    """Revenue, net income and both EPS figures per (ticker, period_end), plus whether the company ever reports diluted EPS."""
     return statements.income_statement_pivot(read_table(spark, d, "income_items"))
 
 
 def balance_sheet_pivot(spark, d):
+    """Equity and total assets per (ticker, period_end)."""
     return statements.balance_sheet_pivot(read_table(spark, d, "balance_items"))
 
 
 def eps_fallback(spark, d):
+    """Each period's reported EPS: diluted, or basic when the company never reports diluted or reports 0."""
     return statements.eps_fallback(read_table(spark, d, "income_items"))
 
 
 def join_balance_sheet(spark, d):
+    """Income periods with equity and assets from the balance sheet of exactly the same period end."""
     return statements.join_balance_sheet(read_table(spark, d, "income_items"), read_table(spark, d, "balance_items"))
 
 
 def quarter_label(spark, d):
+    """Calendar quarter of each statement period end, marking companies with two period ends in one quarter."""
     return statements.quarter_label(read_table(spark, d, "income_items"))
 
 
 def quarantine_bad_feed_values(spark, d):
+    """Every statement row whose value text is neither NULL, 'NaN' nor a number, once per occurrence."""
     folder = run_dir(spark, "quarantine_bad_feed_values")
     q = statements.quarantine_bad_feed_values(read_table(spark, d, "income_items"), read_table(spark, d, "balance_items"))
     q.write.mode("overwrite").parquet(f"{folder}/quarantine")
@@ -285,22 +331,27 @@ def quarantine_bad_feed_values(spark, d):
 
 
 def statement_restatements(spark, d):
+    """Statement lines delivered with at least two distinct parsed values, with the first and latest value."""
     return statements.statement_restatements(read_table(spark, d, "income_items"), read_table(spark, d, "balance_items"))
 
 
 def filing_lag_profile(spark, d):
+    """Per company: days from each period end (00:00 UTC) to its first statement delivery."""
     return statements.filing_lag_profile(read_table(spark, d, "income_items"))
 
 
 def balance_period_mismatch(spark, d):
+    """Income periods without a balance sheet on the same date, with the nearest balance period end."""
     return statements.balance_period_mismatch(read_table(spark, d, "income_items"), read_table(spark, d, "balance_items"))
 
 
 def join_shares(spark, d):
+    """Each income period with its company's current share count in millions."""
     return company.join_shares(read_table(spark, d, "income_items"), read_table(spark, d, "company_info"))
 
 
 def share_count_jumps(spark, d):
+    """Consecutive snapshots whose share count moved by a split-like ratio (>= 1.5 or <= 2/3)."""
     return company.share_count_jumps(read_table(spark, d, "company_info"))
 
 
@@ -308,34 +359,42 @@ def share_count_jumps(spark, d):
 
 
 def local_wall_time(spark, d):
+    """Every bar with its exchange-local wall time and local date."""
     return prices.local_wall_time(read_table(spark, d, "price_bars"))
 
 
 def dedupe_price_bars(spark, d):
+    """One bar per (ticker, bar_ts, bar_interval); the close only when all delivered closes agree."""
     return prices.dedupe_price_bars(read_table(spark, d, "price_bars"))
 
 
 def bar_quality_profile(spark, d):
+    """Per company: rows, missing closes and zones, zero volumes, re-delivered rows, conflicting bar keys, first and last bar."""
     return prices.bar_quality_profile(read_table(spark, d, "price_bars"))
 
 
 def stale_bar_runs(spark, d):
+    """Stretches of at least ``min_bars`` consecutive daily bars with exactly the same close."""
     return prices.stale_bar_runs(read_table(spark, d, "price_bars"))
 
 
 def asof_price(spark, d):
+    """For each income period, the close of the last complete bar at or before 00:00 local time of period_end."""
     return prices.asof_price(read_table(spark, d, "income_items"), read_table(spark, d, "price_bars"))
 
 
 def price_cross_check(spark, d):
+    """Each panel quarter-end price against the last complete bar close on or before the quarter's last day."""
     return prices.price_cross_check(panel(spark, d), read_table(spark, d, "price_bars"))
 
 
 def stale_flag_cross_check(spark, d):
+    """Stale-price flags against the company's daily bars inside the flagged calendar quarter."""
     return prices.stale_flag_cross_check(rules.rule_stale_price(panel(spark, d)), read_table(spark, d, "price_bars"))
 
 
 def feed_freshness(spark, d):
+    """Per basket company: latest statement, balance, complete bar and company-fact stamps up to ``as_of``."""
     f = feeds(spark, d)
     return prices.feed_freshness(f.basket, f.income, f.balance, f.bars, f.info, default_as_of())
 
@@ -344,26 +403,31 @@ def feed_freshness(spark, d):
 
 
 def basket_filter(spark, d):
+    """Rows of ``feed`` whose ticker is exactly a basket ticker; a semi join, so repeated basket rows never multiply."""
     return ingest.basket_filter(read_table(spark, d, "income_items"), read_table(spark, d, "basket"))
 
 
 def ingest_feeds_to_panel(spark, d):
+    """Ingests the feeds, writes quarantine and status tables, stores the panel table and reloads it."""
     folder = run_dir(spark, "ingest_feeds_to_panel")
     stored, _ = job.store_ingested_panel(spark, feeds(spark, d), default_as_of(), folder)
     return stored
 
 
 def ingest_status(spark, d):
+    """Per ticker seen in the basket or any feed: basket membership, load status, panel rows and bad records."""
     f = feeds(spark, d)
     return ingest.ingest_status(f, ingest.ingest_feeds_to_panel(f, default_as_of()).panel)
 
 
 def export_ingested_panel_csv(spark, d):
+    """Ingests the feeds, writes the status table and the panel as the CSV delivery file, and reads it back."""
     folder = run_dir(spark, "export_ingested_panel_csv")
     return job.export_ingested_panel_csv(spark, feeds(spark, d), default_as_of(), folder)
 
 
 def exception_run_end_to_end(spark, d):
+    """Ingest, store and reload the panel, run all rules, export the report and write every summary."""
     folder = run_dir(spark, "exception_run_end_to_end")
     return job.exception_run_end_to_end(spark, feeds(spark, d), default_as_of(), folder).report
 
@@ -372,6 +436,7 @@ def exception_run_end_to_end(spark, d):
 
 
 def upsert_panel_delivery(spark, d):
+    """A catalog name unique to the run folder."""
     folder = run_dir(spark, "upsert_panel_delivery")
     name = job.table_name(folder, "current_panel")
     delivery = panel(spark, d)
@@ -385,27 +450,32 @@ def upsert_panel_delivery(spark, d):
 
 
 def stream_row_rules(spark, d):
+    """Appends row-rule flags of arriving panel rows to a flag table; returns the table after the stream drains."""
     shared_dir(spark)
     folder = run_dir(spark, "stream_row_rules")
     return streams.stream_row_rules(spark, read_stream(spark, d, "quarter_panel"), folder)
 
 
 def stream_latest_prices(spark, d):
+    """Keeps one latest complete bar per ticker; the streaming aggregation's state makes arrival order irrelevant."""
     folder = run_dir(spark, "stream_latest_prices")
     return streams.stream_latest_prices(spark, read_stream(spark, d, "price_bars"), folder)
 
 
 def stream_stale_bars(spark, d):
+    """Maintains stale daily-bar runs as bars arrive in any order."""
     folder = run_dir(spark, "stream_stale_bars")
     return streams.stream_stale_bars(spark, read_stream(spark, d, "price_bars"), folder)
 
 
 def incremental_exception_report(spark, d):
+    """Keeps the full exception report current: each batch recomputes every ticker it touches over all rows received."""
     folder = run_dir(spark, "incremental_exception_report")
     return streams.incremental_exception_report(spark, read_stream(spark, d, "quarter_panel"), folder)
 
 
 def stream_feed_ingest(spark, d):
+    """Keeps the stored panel current as statement lines arrive."""
     folder = run_dir(spark, "stream_feed_ingest")
     return streams.stream_feed_ingest(
         spark,
