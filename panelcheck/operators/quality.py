@@ -113,7 +113,8 @@ def yoy_growth_quantiles(
         F.percentile_approx(y, ps, accuracy).alias("_q"),
         F.count(F.lit(1)).cast("bigint").alias("n"),
     )
-    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in ps]).alias("p"), F.col("_q").alias("growth"))
+    quantiles = F.coalesce(F.col("_q"), F.array_repeat(F.lit(None).cast("double"), len(ps)))
+    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in ps]).alias("p"), quantiles.alias("growth"))
     return agg.select(F.inline(pairs), "n").select("p", "growth", "n")
 
 

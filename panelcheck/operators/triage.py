@@ -85,10 +85,12 @@ def _with_features(rows: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def fit_and_score(flags: DataFrame, labels: DataFrame, features: DataFrame, reg_param: float = 0.1) -> DataFrame:
-    """Trains on the reviewed keys and scores every flag with p_data_error."""
+    """Trains on the reviewed keys and scores every flag with p_data_error (NULL when nothing is reviewed)."""
+    rows = _with_features(flags.join(labels.select(*KEYS, "verdict"), KEYS, "left"), features)
+    if labels.limit(1).count() == 0:
+        return rows.withColumn("p_data_error", F.lit(None).cast("double"))
     model = triage_pipeline(reg_param).fit(_with_features(labels, features))
-    scored = model.transform(_with_features(flags.join(labels.select(*KEYS, "verdict"), KEYS, "left"), features))
-    return scored.withColumn("p_data_error", vector_to_array("probability")[1])
+    return model.transform(rows).withColumn("p_data_error", vector_to_array("probability")[1])
 
 
 def flag_triage_model(panel: DataFrame, reviews: DataFrame) -> DataFrame:
