@@ -150,6 +150,10 @@ def _best_bar_per_day(bars: DataFrame, day_of) -> DataFrame:
     """One row per (ticker, day): the complete bar with the latest local time, ties to the larger close.
 
     ``day_of`` maps the local-time column to the day a bar is filed under.
+    The (local time, close) struct maximum plans as a sort-based aggregate:
+    each task sorts its own bars and combines them to one row per day
+    before the only shuffle, which costs less than a two-level hash
+    aggregation that would shuffle every bar.
     """
     lt = local_time(bars)
     b = complete(bars).select("ticker", lt.alias("local_ts"), F.col("close"))

@@ -4,7 +4,11 @@ Statement feeds arrive as one row per (ticker, period end, item) with the
 value as raw text and a delivery time.  Items are picked by exact name; for
 each item the latest delivery wins, ties going to the largest parsed value.
 All pivots are one ``groupBy`` with conditional ``max_by`` per item, so the
-whole pivot is one shuffle with map-side partial aggregation.
+whole pivot is one shuffle with map-side partial aggregation.  The struct
+ordering (delivery time, then value) makes Spark use a sort-based aggregate;
+it still combines each task's lines to one row per period before the
+shuffle, where a fixed-width two-level hash aggregation would have to
+shuffle every line first.
 """
 
 from __future__ import annotations
