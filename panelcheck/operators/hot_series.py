@@ -1,0 +1,126 @@
+"""Series rules for companies too large for one task.
+
+A company's series is sequential (forward fill, four-row lag, runs of equal
+prices), so the ordinary plan keeps each company in one window partition.
+For a company with more than ``hot_rows`` rows that task would dominate the
+job, so its rows take this path instead:
+
+* rows get their series position from a distributed numbering (range
+  partitioning plus per-partition offsets) and are cut into chunks of
+  ``chunk_rows`` consecutive rows;
+* each chunk is windowed on its own; what a chunk needs from earlier chunks
+  (the last known revenue, the number of run breaks, the last prices) comes
+  from one summary row per chunk, combined with a window over the chunks;
+* the four-row lag reads a halo: the last four rows of the previous chunk,
+  copied into the next one;
+* growth statistics, run lengths, duplicate counts and the first stale row
+  of each (ticker, quarter) are aggregations joined back, so no step holds
+  more than one chunk or one summary series in a task.
+
+The output columns equal those of the ordinary per-company windows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window, functions as F
+
+from panelcheck.functions.numeric import clean, ieee_div
+from panelcheck.sources.storage import with_row_sequence
+
+_INF = float("inf")
+HALO = 4
+
+
+def series_columns(
+    rows: DataFrame,
+    order_by: Sequence[str],
+    min_consecutive: int,
+    chunk_rows: int,
+    fill_missing: bool = True,
+) -> DataFrame:
+    """The helper columns of the series rules for ``rows`` (all with a ticker).
+
+    Adds revenue_yoy, _n, _mu, _sd, _has_inf, _stale_first and _copies, as
+    the per-company window plan does.
+    """
+    if chunk_rows < HALO:
+        raise ValueError(f"chunk_rows must be at least {HALO}")
+    cols = rows.columns
+    order = [F.col("ticker").asc(), F.col("quarter").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in order_by]]
+    seq = with_row_sequence(rows, order, "_g")
+    starts = seq.groupBy("ticker").agg(F.min("_g").alias("_g0"))
+    x = seq.join(starts, "ticker").withColumn("_pos", F.col("_g") - F.col("_g0")).drop("_g", "_g0")
+    c = F.lit(int(chunk_rows))
+    x = x.withColumn("_chunk", F.floor(F.col("_pos") / c).cast("bigint"))
+    x = x.withColumns({"_rev": clean("revenue_mm"), "_px": clean("quarter_end_price")})
+
+    # one summary row per chunk, then what each chunk inherits from the chunks before it
+    summ = x.groupBy("ticker", "_chunk").agg(
+        F.max_by("_rev", F.when(F.col("_rev").isNotNull(), F.col("_pos"))).alias("_last_rev"),
+        F.max_by("_px", F.col("_pos")).alias("_last_px"),
+    )
+    wc = Window.partitionBy("ticker").orderBy("_chunk")
+    before = wc.rowsBetween(Window.unboundedPreceding, -1)
+    summ = summ.withColumns(
+        {
+            "_carry_rev": F.last("_last_rev", ignorenulls=True).over(before),
+            "_prev_px": F.lag("_last_px").over(wc),
+        }
+    ).drop("_last_rev", "_last_px")
+    x = x.join(summ, ["ticker", "_chunk"])
+
+    # pass 1: forward fill and run breaks inside each chunk
+    w = Window.partitionBy("ticker", "_chunk").orderBy("_pos")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first_in_chunk = F.col("_pos") == F.col("_chunk") * c
+    prev_px = F.when(first_in_chunk, F.col("_prev_px")).otherwise(F.lag("_px").over(w))
+    if fill_missing:
+        filled = F.coalesce(F.last("_rev", ignorenulls=True).over(running), F.col("_carry_rev"))
+    else:
+        filled = F.col("_rev")
+    x = x.withColumns({"_filled": filled, "_brk": F.when(F.coalesce(F.col("_px") == prev_px, F.lit(False)), 0).otherwise(1)})
+    breaks = x.groupBy("ticker", "_chunk").agg(F.sum("_brk").alias("_chunk_brk"))
+    breaks = breaks.withColumn("_carry_brk", F.coalesce(F.sum("_chunk_brk").over(before), F.lit(0))).drop("_chunk_brk")
+    x = x.join(breaks, ["ticker", "_chunk"])
+    x = x.withColumn("_run", (F.col("_carry_brk") + F.sum("_brk").over(running)).cast("bigint"))
+    keep = [*cols, "_pos", "_chunk", "_filled", "_run"]
+    x = x.select(*keep)
+
+    # pass 2: the four-row lag, reading the previous chunk's last rows as a halo
+    halo = x.filter(F.pmod(F.col("_pos"), c) >= c - HALO).withColumn("_chunk", F.col("_chunk") + 1)
+    both = x.withColumn("_halo", F.lit(False)).unionByName(halo.withColumn("_halo", F.lit(True)))
+    base = F.lag("_filled", HALO).over(w)
+    both = both.withColumn("revenue_yoy", ieee_div(F.col("_filled"), base) - F.lit(1.0))
+    x = both.filter(~F.col("_halo")).drop("_halo")
+
+    # aggregations joined back: growth statistics, run lengths, copies, first stale row per key
+    yoy = F.col("revenue_yoy")
+    stats = x.groupBy("ticker").agg(
+        F.count(yoy).alias("_n"),
+        F.avg(yoy).alias("_mu"),
+        F.stddev_samp(yoy).alias("_sd"),
+        F.coalesce(F.max(F.abs(yoy) == F.lit(_INF)), F.lit(False)).alias("_has_inf"),
+    )
+    lengths = x.groupBy("ticker", "_run").agg(F.count(F.lit(1)).alias("_run_length"))
+    copies = x.groupBy("ticker", "quarter").agg(F.count(F.lit(1)).alias("_copies"))
+    copies = copies.select(F.col("ticker").alias("_k_ticker"), F.col("quarter").alias("_k_quarter"), "_copies")
+    # one statistics row per large company: bounded by rows / hot_rows, so broadcast
+    x = x.join(F.broadcast(stats), "ticker").join(lengths, ["ticker", "_run"])
+    x = x.join(copies, (F.col("ticker") == F.col("_k_ticker")) & F.col("quarter").eqNullSafe(F.col("_k_quarter")))
+    x = x.drop("_k_ticker", "_k_quarter")
+    stale = F.col("_run_length") >= F.lit(max(int(min_consecutive), 2))
+    x = x.withColumn("_stale", stale)
+    firsts = x.filter(F.col("_stale")).groupBy("ticker", "quarter").agg(F.min("_pos").alias("_first_stale"))
+    firsts = firsts.select(F.col("ticker").alias("_f_ticker"), F.col("quarter").alias("_f_quarter"), "_first_stale")
+    cond = (F.col("ticker") == F.col("_f_ticker")) & F.col("quarter").eqNullSafe(F.col("_f_quarter"))
+    x = x.join(firsts, cond, "left").drop("_f_ticker", "_f_quarter")
+    x = x.withColumn("_stale_first", F.col("_stale") & F.coalesce(F.col("_pos") == F.col("_first_stale"), F.lit(False)))
+    return x.select(*cols, "revenue_yoy", "_n", "_mu", "_sd", "_has_inf", "_stale_first", "_copies")
+
+
+def hot_tickers(rows: DataFrame, hot_rows: int) -> DataFrame:
+    """Tickers with more than ``hot_rows`` rows; at most (rows / hot_rows) of them, so broadcasting is bounded."""
+    counts = rows.groupBy("ticker").agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.filter(F.col("_rows") > F.lit(int(hot_rows))).select("ticker")
