@@ -32,6 +32,11 @@ from panelcheck.sources.storage import with_row_sequence
 _INF = float("inf")
 HALO = 4
 
+# Columns both series plans add: growth, fill, runs, statistics, stale and copy markers.
+HELPER_COLUMNS = [
+    "revenue_yoy", "_filled", "_run", "_run_length", "_n", "_mu", "_sd", "_has_inf", "_stale_first", "_copies",
+]
+
 
 def series_columns(
     rows: DataFrame,
@@ -42,8 +47,7 @@ def series_columns(
 ) -> DataFrame:
     """The helper columns of the series rules for ``rows`` (all with a ticker).
 
-    Adds revenue_yoy, _n, _mu, _sd, _has_inf, _stale_first and _copies, as
-    the per-company window plan does.
+    Adds the ``HELPER_COLUMNS``, as the per-company window plan does.
     """
     if chunk_rows < HALO:
         raise ValueError(f"chunk_rows must be at least {HALO}")
@@ -117,7 +121,7 @@ def series_columns(
     cond = (F.col("ticker") == F.col("_f_ticker")) & F.col("quarter").eqNullSafe(F.col("_f_quarter"))
     x = x.join(firsts, cond, "left").drop("_f_ticker", "_f_quarter")
     x = x.withColumn("_stale_first", F.col("_stale") & F.coalesce(F.col("_pos") == F.col("_first_stale"), F.lit(False)))
-    return x.select(*cols, "revenue_yoy", "_n", "_mu", "_sd", "_has_inf", "_stale_first", "_copies")
+    return x.select(*cols, *HELPER_COLUMNS)
 
 
 def hot_tickers(rows: DataFrame, hot_rows: int) -> DataFrame:

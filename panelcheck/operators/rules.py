@@ -29,7 +29,7 @@ from panelcheck.operators.series import (
     with_growth,
     with_price_runs,
 )
-from panelcheck.operators.hot_series import hot_tickers, series_columns as hot_series_columns
+from panelcheck.operators.hot_series import HELPER_COLUMNS, hot_tickers, series_columns as hot_series_columns
 from panelcheck.schema import EXCEPTION_TYPES, REPORT_COLUMNS, REQUIRED_FIELDS
 
 Rule = Callable[[DataFrame], DataFrame]
@@ -132,8 +132,7 @@ def rule_yoy_outlier(
     ``fill_missing=False`` leaves it missing instead.
     """
     cols = df.columns
-    keyed = df.filter(F.col("ticker").isNotNull())
-    g = with_growth(keyed, order_by, fill_missing=fill_missing, filled_col="_filled").withColumns(growth_stat_columns())
+    g = series_columns(df, order_by=order_by, fill_missing=fill_missing)
     out = g.filter(yoy_predicate(std_threshold))
     return out.select(
         *cols,
@@ -160,8 +159,7 @@ def _stale_flags(df: DataFrame, min_consecutive: int, order_by: Sequence[str]) -
 def rule_stale_price(df: DataFrame, min_consecutive: int = 3, order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
     """Every row of a run of at least ``min_consecutive`` equal prices, one flag per (ticker, quarter)."""
     cols = df.columns
-    keyed = df.filter(F.col("ticker").isNotNull())
-    out = _stale_flags(keyed, min_consecutive, order_by).filter(F.col("_stale_first"))
+    out = series_columns(df, min_consecutive, order_by).filter(F.col("_stale_first"))
     return out.select(
         *cols,
         F.lit("STALE_PRICE_FEED").alias("exception_type"),
@@ -247,12 +245,39 @@ DEFAULT_HOT_ROWS = 5_000_000
 DEFAULT_CHUNK_ROWS = 1_000_000
 
 
-def _series_columns_by_company(x: DataFrame, std_threshold, min_consecutive, order_by, fill_missing) -> DataFrame:
+def _series_columns_by_company(x: DataFrame, min_consecutive, order_by, fill_missing) -> DataFrame:
     x = with_growth(x, order_by, fill_missing=fill_missing, filled_col="_filled").withColumns(growth_stat_columns())
     x = _stale_flags(x, min_consecutive, order_by)
     return x.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("ticker", "quarter")))
 
 
+def series_columns(
+    df: DataFrame,
+    min_consecutive: int = 3,
+    order_by: Sequence[str] = DEFAULT_ORDER,
+    fill_missing: bool = True,
+    hot_rows: int | None = DEFAULT_HOT_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """The rows with a ticker plus the series helper columns (growth, fill, runs, statistics, markers).
+
+    Companies with more than ``hot_rows`` rows would hold one task for their
+    whole series, so one small job first looks for them; if there are any,
+    their rows are split off (a broadcast of at most rows / hot_rows tickers)
+    and processed in chunks of ``chunk_rows`` rows.  ``hot_rows=None`` skips
+    the check.
+    """
+    x = df.filter(F.col("ticker").isNotNull())
+    cols = [*x.columns, *HELPER_COLUMNS]
+    hot = hot_tickers(x, hot_rows) if hot_rows is not None else None
+    if hot is not None and hot.limit(1).count() > 0:
+        hot = F.broadcast(hot)
+        normal = _series_columns_by_company(x.join(hot, "ticker", "left_anti"), min_consecutive, order_by, fill_missing)
+        big = hot_series_columns(x.join(hot, "ticker", "left_semi"), order_by, min_consecutive, chunk_rows, fill_missing)
+        return normal.select(*cols).unionByName(big.select(*cols))
+    return _series_columns_by_company(x, min_consecutive, order_by, fill_missing).select(*cols)
+
+
 def series_flags(
     df: DataFrame,
     std_threshold: float = 3.0,
@@ -266,26 +291,12 @@ def series_flags(
     """Flags of the rules that read a company's series: duplicates, growth outliers, stale prices.
 
     Only rows with a ticker take part, and only the columns these rules read
-    (plus ``carry``) go through the one hash exchange on ticker.  Companies
-    with more than ``hot_rows`` rows would hold one task for their whole
-    series, so one small job first looks for them; if there are any, their
-    rows are split off (a broadcast of at most rows / hot_rows tickers) and
-    processed in chunks of ``chunk_rows`` rows instead.  ``hot_rows=None``
-    skips the check.
+    (plus ``carry``) go through the one hash exchange on ticker; very large
+    companies go through the chunked plan (see ``series_columns``).
     """
     carry = list(carry or df.columns)
     need = list(dict.fromkeys([*carry, "ticker", "quarter", *order_by, "revenue_mm", "quarter_end_price"]))
-    x = df.filter(F.col("ticker").isNotNull()).select(*need)
-    args = (std_threshold, min_consecutive, order_by, fill_missing)
-    hot = hot_tickers(x, hot_rows) if hot_rows is not None else None
-    if hot is not None and hot.limit(1).count() > 0:
-        hot = F.broadcast(hot)
-        normal = _series_columns_by_company(x.join(hot, "ticker", "left_anti"), *args)
-        big = hot_series_columns(x.join(hot, "ticker", "left_semi"), order_by, min_consecutive, chunk_rows, fill_missing)
-        cols = [*need, "revenue_yoy", "_n", "_mu", "_sd", "_has_inf", "_stale_first", "_copies"]
-        x = normal.select(*cols).unionByName(big.select(*cols))
-    else:
-        x = _series_columns_by_company(x, *args)
+    x = series_columns(df.select(*need), min_consecutive, order_by, fill_missing, hot_rows, chunk_rows)
     return _explode_flags(
         x,
         carry,

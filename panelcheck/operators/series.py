@@ -110,8 +110,11 @@ def with_price_runs(
 
 def yoy_growth(panel: DataFrame, order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
     """Each row's revenue growth over four rows of its company's series (non-NULL tickers only)."""
-    out = with_growth(panel.filter(F.col("ticker").isNotNull()), order_by)
-    return out.select(*[c for c in ("line_no",) if c in panel.columns], "ticker", "quarter", "revenue_filled", "revenue_yoy")
+    from panelcheck.operators.rules import series_columns
+
+    out = series_columns(panel, order_by=order_by)
+    keys = [c for c in ("line_no",) if c in panel.columns]
+    return out.select(*keys, "ticker", "quarter", F.col("_filled").alias("revenue_filled"), "revenue_yoy")
 
 
 def yoy_stats(panel: DataFrame, order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
@@ -120,7 +123,7 @@ def yoy_stats(panel: DataFrame, order_by: Sequence[str] = DEFAULT_ORDER) -> Data
     The statistics are an ordinary aggregation, so Spark combines them
     map-side before the shuffle.
     """
-    g = with_growth(panel.filter(F.col("ticker").isNotNull()), order_by)
+    g = yoy_growth(panel, order_by)
     yoy = F.col("revenue_yoy")
     agg = g.groupBy("ticker").agg(
         F.count(yoy).alias("n"),
@@ -140,12 +143,14 @@ def yoy_stats(panel: DataFrame, order_by: Sequence[str] = DEFAULT_ORDER) -> Data
 
 def price_runs(panel: DataFrame, order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
     """Runs of equal consecutive quarter-end prices per company, with each row's run length."""
-    out = with_price_runs(panel.filter(F.col("ticker").isNotNull()), order_by)
+    from panelcheck.operators.rules import series_columns
+
+    out = series_columns(panel, order_by=order_by)
     return out.select(
         *[c for c in ("line_no",) if c in panel.columns],
         "ticker",
         "quarter",
         "quarter_end_price",
-        "run_no",
-        F.col("run_length").cast("bigint").alias("run_length"),
+        F.col("_run").cast("bigint").alias("run_no"),
+        F.col("_run_length").cast("bigint").alias("run_length"),
     )
