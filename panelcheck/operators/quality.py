@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, Window, functions as F
 from panelcheck.session import shared_dir
 from panelcheck.functions.text import quarter_index, quarter_of_index, well_formed_quarter
 from panelcheck.operators.rules import (
-    _stale_flags,
     eps_columns,
     eps_diff_column,
+    series_columns,
     yoy_predicate,
 )
 from panelcheck.operators.series import (
     DEFAULT_ORDER,
+    yoy_growth,
     growth_stat_columns,
     series_window,
     with_growth,
@@ -105,7 +106,7 @@ def yoy_growth_quantiles(
     order_by: Sequence[str] = DEFAULT_ORDER,
 ) -> DataFrame:
     """Approximate percentiles (rank error 1/accuracy) of all finite growth values, pooled."""
-    g = with_growth(panel.filter(F.col("ticker").isNotNull()), order_by)
+    g = yoy_growth(panel, order_by)
     y = F.col("revenue_yoy")
     vals = g.filter(y.isNotNull() & (F.abs(y) != F.lit(_INF)))
     ps = list(probabilities)
@@ -192,22 +193,23 @@ def rule_threshold_sweep(
 ) -> DataFrame:
     """Flag counts of the three tunable rules over a grid of thresholds.
 
-    Growth and stale-price counts come from one windowed pass over the rows
-    with a ticker; EPS counts, which ignore keys, from one map-side
-    aggregation over all rows.
+    Growth and stale-price counts come from one series pass over the rows
+    with a ticker (stale flags are one per (ticker, quarter) holding a row of
+    a long enough run, so they are counted from the longest run per key);
+    EPS counts, which ignore keys, come from one map-side aggregation.
     """
-    keyed = panel.filter(F.col("ticker").isNotNull())
-    x = with_growth(keyed, order_by, filled_col="_filled").withColumns(growth_stat_columns())
-    for m in ms:
-        x = _stale_flags(x, m, order_by).withColumnRenamed("_stale_first", f"_stale_{m}").drop("_run", "_run_length", "_stale")
+    x = series_columns(panel, order_by=order_by)
     series_counts = [("YOY_GROWTH_OUTLIER", float(k), F.count_if(yoy_predicate(k))) for k in ks]
-    series_counts += [("STALE_PRICE_FEED", float(m), F.count_if(F.col(f"_stale_{m}"))) for m in ms]
+    # a stale flag exists for each (ticker, quarter) holding a row of a long enough run
+    keys = x.groupBy("ticker", "quarter").agg(F.max("_run_length").alias("_longest"))
+    stale_counts = [("STALE_PRICE_FEED", float(m), F.count_if(F.col("_longest") >= F.lit(max(int(m), 2)))) for m in ms]
     eps = panel.withColumns(eps_columns()).withColumn("eps_diff_pct", eps_diff_column())
     eps_counts = [
         ("EPS_RECONCILIATION_MISMATCH", float(t), F.count_if(F.coalesce(F.col("eps_diff_pct") > F.lit(t), F.lit(False))))
         for t in ts
     ]
-    return _count_rows(x, series_counts).unionByName(_count_rows(eps, eps_counts))
+    out = _count_rows(x, series_counts).unionByName(_count_rows(keys, stale_counts))
+    return out.unionByName(_count_rows(eps, eps_counts))
 
 
 def _count_rows(df: DataFrame, counts) -> DataFrame:
