@@ -32,9 +32,9 @@ from panelcheck.sources.storage import with_row_sequence
 _INF = float("inf")
 HALO = 4
 
-# Columns both series plans add: growth, fill, runs, statistics, stale and copy markers.
+# Columns both series plans add: position, growth, fill, runs, statistics, stale and copy markers.
 HELPER_COLUMNS = [
-    "revenue_yoy", "_filled", "_run", "_run_length", "_n", "_mu", "_sd", "_has_inf", "_stale_first", "_copies",
+    "_pos", "revenue_yoy", "_filled", "_run", "_run_length", "_n", "_mu", "_sd", "_has_inf", "_stale_first", "_copies",
 ]
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from panelcheck.session import shared_dir
 from panelcheck.functions.text import quarter_index, quarter_of_index, well_formed_quarter
 from panelcheck.operators.rules import (
+    DEFAULT_CHUNK_ROWS,
+    DEFAULT_HOT_ROWS,
     eps_columns,
     eps_diff_column,
     series_columns,
@@ -22,8 +24,6 @@ from panelcheck.operators.rules import (
 from panelcheck.operators.series import (
     DEFAULT_ORDER,
     yoy_growth,
-    growth_stat_columns,
-    series_window,
     with_growth,
 )
 
@@ -119,20 +119,30 @@ def yoy_growth_quantiles(
     return agg.select(F.inline(pairs), "n").select("p", "growth", "n")
 
 
-def yoy_outlier_base_check(panel: DataFrame, k: float = 3.0, order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
-    """Each growth outlier with its base row four positions back, and whether the base growth was itself unusually low."""
-    keyed = panel.filter(F.col("ticker").isNotNull())
-    g = with_growth(keyed, order_by, filled_col="_filled").withColumns(growth_stat_columns())
-    w = series_window(order_by)
-    g = g.withColumns(
-        {
-            "base_line_no": F.lag("line_no", 4).over(w),
-            "base_quarter": F.lag("quarter", 4).over(w),
-            "base_revenue": F.lag("_filled", 4).over(w),
-            "base_yoy": F.lag("revenue_yoy", 4).over(w),
-        }
+def yoy_outlier_base_check(
+    panel: DataFrame,
+    k: float = 3.0,
+    order_by: Sequence[str] = DEFAULT_ORDER,
+    hot_rows: int | None = DEFAULT_HOT_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """Each growth outlier with its base row four positions back, and whether the base growth was itself unusually low.
+
+    Rows carry their series position, so the base row is an equi-join on
+    (ticker, position - 4), with no key shared by many rows.
+    """
+    x = series_columns(panel, order_by=order_by, hot_rows=hot_rows, chunk_rows=chunk_rows)
+    flagged = x.filter(yoy_predicate(k))
+    base = x.select(
+        F.col("ticker").alias("_b_ticker"),
+        (F.col("_pos") + 4).alias("_b_pos"),
+        F.col("line_no").alias("base_line_no"),
+        F.col("quarter").alias("base_quarter"),
+        F.col("_filled").alias("base_revenue"),
+        F.col("revenue_yoy").alias("base_yoy"),
     )
-    out = g.filter(yoy_predicate(k))
+    cond = (F.col("ticker") == F.col("_b_ticker")) & (F.col("_pos") == F.col("_b_pos"))
+    out = flagged.join(base, cond, "left")
     low = F.coalesce(F.col("base_yoy") < F.col("_mu") - F.lit(float(k)) * F.col("_sd"), F.lit(False))
     return out.select(
         "line_no", "ticker", "quarter", "revenue_yoy", "base_line_no", "base_quarter", "base_revenue", "base_yoy",

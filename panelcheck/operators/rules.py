@@ -26,6 +26,7 @@ from panelcheck.operators.series import (
     growth_stat_columns,
     scored,
     series_order,
+    series_window,
     with_growth,
     with_price_runs,
 )
@@ -246,6 +247,7 @@ DEFAULT_CHUNK_ROWS = 1_000_000
 
 
 def _series_columns_by_company(x: DataFrame, min_consecutive, order_by, fill_missing) -> DataFrame:
+    x = x.withColumn("_pos", (F.row_number().over(series_window(order_by)) - 1).cast("bigint"))
     x = with_growth(x, order_by, fill_missing=fill_missing, filled_col="_filled").withColumns(growth_stat_columns())
     x = _stale_flags(x, min_consecutive, order_by)
     return x.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("ticker", "quarter")))
