@@ -21,8 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from panelcheck.functions.numeric import is_missing
-from panelcheck.operators.rules import eps_columns, eps_diff_column, flag_details
-from panelcheck.operators.series import DEFAULT_ORDER, with_growth
+from panelcheck.operators.rules import eps_columns, eps_diff_column, flag_details, series_columns
+from panelcheck.operators.series import DEFAULT_ORDER
 from panelcheck.schema import REQUIRED_FIELDS
 
 KEYS = ["ticker", "quarter", "exception_type"]
@@ -39,10 +39,8 @@ def key_features(panel: DataFrame, order_by: Sequence[str] = DEFAULT_ORDER) -> D
     Growth is computed over rows with a ticker only (it is undefined without
     one), so rows without a ticker never share one window partition.
     """
-    keyed = with_growth(panel.filter(F.col("ticker").isNotNull()), order_by)
-    unkeyed = panel.filter(F.col("ticker").isNull()).withColumns(
-        {"revenue_filled": F.lit(None).cast("double"), "revenue_yoy": F.lit(None).cast("double")}
-    )
+    keyed = series_columns(panel, order_by=order_by).select(*panel.columns, "revenue_yoy")
+    unkeyed = panel.filter(F.col("ticker").isNull()).withColumn("revenue_yoy", F.lit(None).cast("double"))
     g = keyed.unionByName(unkeyed).withColumns(eps_columns()).withColumn("eps_diff_pct", eps_diff_column())
     yoy = F.abs(F.col("revenue_yoy"))
     eps = F.col("eps_diff_pct")
