@@ -188,7 +188,7 @@ def run_rules(df: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame
     """Bag union of each rule's flags, cut to the four report columns.
 
     Each rule sees the same unmodified input.  This is the path for user
-    rules and the reference definition the combined report must equal.
+    rules and the plain definition the combined report must equal.
     """
     out = None
     for rule in rules:
