@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcheck.llm import bpe, files, personal_data, url_filter
+from panelcheck.llm import bpe, files, page_text, personal_data, url_filter
 
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 
@@ -40,3 +40,9 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     coded = coded.select("doc_id", "ids", tokenizer.decode("ids").alias("decoded"))
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every crawled page, without site templates and markup."""
+    texts = page_text.extract_text(_table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
