@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcheck.llm import bpe, files, page_text, personal_data, url_filter
+from panelcheck.llm import bpe, files, page_text, personal_data, quality, url_filter
 
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 
@@ -46,3 +46,19 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every crawled page, without site templates and markup."""
     texts = page_text.extract_text(_table(spark, tables_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _held_out() -> Column:
+    """A fifth of all documents, by their id, whose labels are never learned."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+
+
+def quality_model(spark: SparkSession, tables_dir: str) -> quality.QualityModel:
+    return quality.fit_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels").filter(~_held_out()))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, and whether it is good enough to keep (0.3 or more)."""
+    score = quality.quality_score(spark, quality_model(spark, tables_dir), "text")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return docs.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
