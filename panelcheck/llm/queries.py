@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcheck.llm import bpe, files, page_text, personal_data, quality, url_filter
+from panelcheck.llm import benchmark_leaks, bpe, files, page_text, personal_data, quality, url_filter
 
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 
@@ -62,3 +62,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = quality.quality_score(spark, quality_model(spark, tables_dir), "text")
     docs = _table(spark, tables_dir, "documents").select("doc_id", _held_out().alias("held_out"), score.alias("score"))
     return docs.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the item and how similar the passage is."""
+    found = benchmark_leaks.benchmark_matches(spark, _table(spark, tables_dir, "benchmark"), "text")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", found.alias("found"))
+    return docs.select("doc_id", F.explode("found").alias("m")).select("doc_id", "m.*")
