@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcheck.llm import benchmark_leaks, bpe, files, page_text, personal_data, quality, url_filter
+from panelcheck.llm import benchmark_leaks, bpe, files, page_text, personal_data, quality, repeated_text, set_join, url_filter
 
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 
@@ -69,3 +69,13 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = benchmark_leaks.benchmark_matches(spark, _table(spark, tables_dir, "benchmark"), "text")
     docs = _table(spark, tables_dir, "documents").select("doc_id", found.alias("found"))
     return docs.select("doc_id", F.explode("found").alias("m")).select("doc_id", "m.*")
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group of near copies that it belongs to."""
+    return set_join.similar_groups(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once in the corpus."""
+    return repeated_text.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
