@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcheck.llm import files, lexicon
+from panelcheck.llm.hashing import join_ranges
 
 #: The pieces that merges never cross, as the tokenizer file's byte-level splitter defines them.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -133,12 +134,6 @@ def _special(tokens: list[str]) -> "re.Pattern | None":
     return re.compile(f"({'|'.join(map(re.escape, sorted(tokens, key=len, reverse=True)))})") if tokens else None
 
 
-def join_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Positions start, start + 1, ... for each range, one range after the other."""
-    before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
-
-
 class Codec:
     """Encodes and decodes in a worker; what it looked up stays in memory up to CACHE_WORDS words."""
 

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from panelcheck.llm import files
 from panelcheck.llm.bit_filter import bit_filter, maybe_in
-from panelcheck.llm.hashing import SpanHasher, text_bytes
+from panelcheck.llm.hashing import SpanHasher, join_ranges, text_bytes
 
 WINDOW, GRAM = 200, 50
 #: Bytes whose suffixes are sorted together.
 SHARD_BYTES = 4_000_000
-_STRETCHES = "anchor long, content long, text_id long, start int, end int"
+_STRETCHES = "anchor long, content long, text_id long, start int, end int, inner boolean"
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -37,18 +37,21 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(from_right[: n - width + 1], from_left[width - 1 : n])
 
 
-def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: anchor, content hash, first byte, end of the last window."""
+def stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of windows with one anchor: anchor, content hash, first byte, end of the last window, anchor there twice?"""
     n = len(data)
     if n < WINDOW:
         none = np.zeros(0, np.int64)
-        return none, none, none, none
+        return none, none, none, none, none > 0
     hasher = SpanHasher(data)
     at = np.arange(n - GRAM + 1)
-    anchors = sliding_least(hasher(at, at + GRAM), WINDOW - GRAM + 1)
+    grams = hasher(at, at + GRAM)
+    anchors = sliding_least(grams, WINDOW - GRAM + 1)
     start = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
     end = np.append(start[1:], len(anchors)) - 1 + WINDOW
-    return anchors[start].view(np.int64), hasher(start, end).view(np.int64), start, end
+    count = end - start - GRAM + 1
+    hits = np.add.reduceat(grams[join_ranges(start, count)] == np.repeat(anchors[start], count), np.cumsum(count) - count, dtype=np.int64)
+    return anchors[start].view(np.int64), hasher(start, end).view(np.int64), start, end, hits > 1
 
 
 def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,9 +68,9 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if len(seen) > 1_000_000:
                 seen.clear()
             if found:
-                anchor, content, first, end = (np.concatenate(c) for c in zip(*found, strict=True))
+                anchor, content, first, end, inner = (np.concatenate(c) for c in zip(*found, strict=True))
                 own = np.repeat(np.array(ids, np.int64), [len(f[0]) for f in found])
-                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content), pa.array(own), pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32))], ["anchor", "content", "text_id", "start", "end"])
+                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content), pa.array(own), pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(inner)], ["anchor", "content", "text_id", "start", "end", "inner"])
 
 
 def suffix_ranks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -133,7 +136,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = 0
 
     def shard() -> pa.RecordBatch:
-        found = repeated_windows([r[3] for r in rows]) if len(rows) > 1 else []
+        found = repeated_windows([r[3] for r in rows]) if rows else []
         ids, starts, ends = zip(*[(rows[i][1], rows[i][2] + a, rows[i][2] + b) for i, a, b in found], strict=True) if found else ([], [], [])
         return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], ["text_id", "start", "end"])
 
@@ -179,12 +182,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     of_anchor, of_content = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
     found = texts.select("text_id", "text").mapInArrow(_stretch_rows, _STRETCHES)
     found = found.withColumns({"low": F.min("content").over(of_anchor), "high": F.max("content").over(of_anchor)})
-    found = found.withColumn("copies", F.count("*").over(of_content)).filter("copies > 1 OR low != high")
+    found = found.withColumn("copies", F.count("*").over(of_content))
+    found = found.withColumn("open", F.expr("low != high OR inner")).filter("copies > 1 OR open")
     folder = files.run_folder(spark, "stretches")
     found.write.parquet(folder)
     found = spark.read.parquet(folder)
 
-    wanted = spark.sparkContext.broadcast(bit_filter(found.filter("low != high").select("anchor"), "anchor"))
+    wanted = spark.sparkContext.broadcast(bit_filter(found.filter("open").select("anchor"), "anchor"))
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["anchor", "text_id", "start", "bytes", "content"]
@@ -195,7 +199,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     continue
                 seen.add(own)
                 data = text_bytes(text)
-                anchor, content, start, end = stretches(data)
+                anchor, content, start, end, _ = stretches(data)
                 use = np.flatnonzero(maybe_in(wanted.value, anchor))
                 if len(use):
                     parts = [data[a:b].tobytes() for a, b in zip(start[use].tolist(), end[use].tolist(), strict=True)]
