@@ -15,7 +15,7 @@ from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcheck.llm import files
@@ -29,7 +29,8 @@ PERCENT = 80
 SKETCH = 16
 #: Reading a list entry and checking a pair cost about this many times as much as writing a subset.
 LIST_COST = 8
-_MEMBERS = "doc_id long, n_shingles long, set_id long"
+_MARKS = [f"s{i}" for i in range(SKETCH)]
+_MEMBERS = "doc_id long, n_shingles long, set_id long, fewest long, " + ", ".join(f"{s} long" for s in _MARKS)
 _PART = np.uint64(0xA0761D6478BD642F)
 
 
@@ -114,6 +115,21 @@ def join_keys(grams: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def fewest_shared(grams: np.ndarray) -> int:
+    """The fewest keys that this set has in common with any similar one of no smaller count.
+
+    Of the slices compared, at most the difference disagree, and no more are empty in both than are empty here.
+    """
+    n, least = len(grams), 1 << 30
+    if n <= small_limit():
+        return 1
+    for _, slices, difference in _size_groups(n):
+        place = ((grams >> np.uint64(32)) % np.uint64(slices)).astype(np.int64)
+        full = np.count_nonzero(np.bincount(place, minlength=slices)[: _slices(difference)])
+        least = min(least, full - difference)
+    return max(1, least)
+
+
 def _sketch(grams: np.ndarray) -> np.ndarray:
     """A bit for each remainder of the hashes: odd or even count. Two sketches differ at most as the sets do."""
     odd = np.bincount((grams % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
@@ -123,7 +139,9 @@ def _sketch(grams: np.ndarray) -> np.ndarray:
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(t) for t in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_id(s) for s in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
+        marks = np.array([_sketch(s) for s in sets], np.int64).reshape(-1, SKETCH).T
+        columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_id(s) for s in sets], pa.int64()), pa.array([fewest_shared(s) for s in sets], pa.int64())]
+        yield pa.RecordBatch.from_arrays([*columns, *[pa.array(np.ascontiguousarray(m)) for m in marks]], ["doc_id", "n_shingles", "set_id", "fewest", *_MARKS])
 
 
 def _new_sets(texts: pa.Array, seen: set[int]) -> Iterator[tuple[int, np.ndarray]]:
@@ -148,35 +166,30 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(own)], ["key", "set_id"])
 
 
-def _needed_sets(docs: DataFrame, ids: DataFrame, columns: list[str]) -> DataFrame:
-    """Shingles and sketches of the sets in ``ids``.
+def _needed_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Shingles of the sets in ``ids``.
 
     Sets are made again from the texts, and a bit filter of fixed size keeps most others out of the shuffle.
     """
     shared = docs.sparkSession.sparkContext.broadcast(bit_filter(ids, "set_id"))
-    sketch = [f"s{i}" for i in range(SKETCH)]
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for start in range(0, len(batch), 500):
-                found = []
-                for own, grams in _new_sets(batch.column(0).slice(start, 500), seen):
-                    if maybe_in(shared.value, own):
-                        found.append((own, grams))
-                marks = np.array([_sketch(g) for _, g in found], np.int64).reshape(-1, SKETCH)
+                found = [(own, g) for own, g in _new_sets(batch.column(0).slice(start, 500), seen) if maybe_in(shared.value, own)]
                 grams = pa.array([g.view(np.int64) for _, g in found], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in found], pa.int64()), pa.array([len(g) for _, g in found], pa.int64()), grams, *[pa.array(np.ascontiguousarray(m)) for m in marks.T]], ["set_id", "n", "grams", *sketch])
+                yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in found], pa.int64()), grams], ["set_id", "grams"])
 
-    made = docs.select("text").mapInArrow(sets, "set_id long, n long, grams array<long>, " + ", ".join(f"{s} long" for s in sketch))
-    return made.select("set_id", *columns).groupBy("set_id").agg(*[F.first(c).alias(c) for c in columns])
+    made = docs.select("text").mapInArrow(sets, "set_id long, grams array<long>")
+    return made.groupBy("set_id").agg(F.first("grams").alias("grams"))
 
 
 def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Of pairs (a, b) of set ids, those whose sets are similar."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     folder = files.run_folder(docs.sparkSession, "sets")
-    _needed_sets(docs, ids, ["grams"]).write.parquet(folder)
+    _needed_sets(docs, ids).write.parquet(folder)
     sets = docs.sparkSession.read.parquet(folder)
     joined = pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
@@ -189,6 +202,18 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def _may_be_similar() -> Column:
+    """Rules pairs out by their sizes and by their sketches, which differ in no more bits than the sets."""
+    size = F.col("a_n") + F.col("b_n")
+    differing = sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in _MARKS), F.lit(0))
+    sizes = 100 * F.least("a_n", "b_n") >= PERCENT * F.greatest("a_n", "b_n")
+    return sizes & ((100 + PERCENT) * differing <= (100 - PERCENT) * size)
+
+
+def _named(df: DataFrame, side: str) -> DataFrame:
+    return df.select(*[F.col(c).alias(c if c == "key" else f"{side}_{c}") for c in df.columns])
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of a table with ``doc_id`` and ``text``.
 
@@ -197,7 +222,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     rows without a doc_id link others but never name a component; other columns are ignored.
 
     Equal sets count as one. In each list, sets are first compared with the list's smallest id only, which joins
-    most copies; then all pairs are compared that are still in different components.
+    most copies; then all pairs are compared that are still in different components and share enough lists.
     """
     docs = docs.select("doc_id", "text")
     members = _stored(docs.mapInArrow(_members, _MEMBERS), "members")
@@ -205,22 +230,23 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     lists = docs.select("text").mapInArrow(_keys, "key long, set_id long").withColumns({"first": F.min("set_id").over(in_list), "last": F.max("set_id").over(in_list)})
     lists = _stored(lists.filter("first != last").select("key", "set_id", "first").distinct(), "lists")
 
-    shared = lists.filter("set_id != first").groupBy("set_id", "first").agg(F.count("*").alias("n"))
-    nearest = shared.groupBy(F.col("set_id").alias("a")).agg(F.max_by("first", F.struct("n", "first")).alias("b"))
+    marks = members.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("fewest").alias("fewest"), *[F.first(s).alias(s) for s in _MARKS])
+    marks = _stored(marks.join(lists.select("set_id").distinct(), "set_id", "left_semi"), "marks")
+
+    shared = lists.filter("set_id != first").groupBy(F.col("set_id").alias("a_set_id"), F.col("first").alias("b_set_id")).agg(F.count("*").alias("n"))
+    enough = F.col("n") >= F.least("a_fewest", "b_fewest")
+    shared = shared.join(_named(marks, "a"), "a_set_id").join(_named(marks, "b"), "b_set_id").filter(_may_be_similar() & enough)
+    nearest = shared.groupBy(F.col("a_set_id").alias("a")).agg(F.max_by("b_set_id", F.struct("n", "b_set_id")).alias("b"))
     links = _stored(_similar(docs, _stored(nearest, "pairs")), "links")
     groups = connected_components(links)
 
     left = lists.select("key", "set_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     left = left.withColumns({"low": F.min("group").over(in_list), "high": F.max("group").over(in_list)}).filter("low != high").drop("low", "high")
-    left = _stored(left, "open-lists")
-    sketch = [f"s{i}" for i in range(SKETCH)]
-    marked = _stored(left.join(_needed_sets(docs, left.select("set_id").distinct(), ["n", *sketch]), "set_id"), "marked")
-    a, b = (marked.select(*[F.col(c).alias(c if c == "key" else f"{side}_{c}") for c in marked.columns]) for side in "ab")
-    differing = sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in sketch), F.lit(0))
-    size = F.col("a_n") + F.col("b_n")
+    left = _stored(left.join(marks, "set_id"), "open-lists")
+    a, b = _named(left, "a"), _named(left, "b")
     open_pair = (F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_group") != F.col("b_group"))
-    near = (100 * F.least("a_n", "b_n") >= PERCENT * F.greatest("a_n", "b_n")) & ((100 + PERCENT) * differing <= (100 - PERCENT) * size)
-    rest = a.join(b, (a["key"] == b["key"]) & open_pair & near).select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct()
+    rest = a.join(b, (a["key"] == b["key"]) & open_pair & _may_be_similar()).groupBy(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
+    rest = rest.agg(F.count("*").alias("n"), F.first("a_fewest").alias("a_fewest"), F.first("b_fewest").alias("b_fewest")).filter(enough).select("a", "b")
     groups = connected_components(links.union(_similar(docs, _stored(rest, "pairs"))))
 
     smallest = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
