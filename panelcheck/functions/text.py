@@ -4,10 +4,10 @@ from pyspark.sql import Column, functions as F
 
 # A plain or scientific decimal number: optional sign, digits with an optional
 # point, optional exponent.  No thousands separators, no words.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A calendar quarter written YYYYQn.
-QUARTER_PATTERN = r"^[0-9]{4}Q[1-4]$"
+QUARTER_PATTERN = r"^[0-9]{4}Q[1-4]\z"
 
 
 def _col(c):
@@ -15,14 +15,14 @@ def _col(c):
 
 
 def strip_blanks(c) -> Column:
-    """The text without leading and trailing white space."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """The text without leading and trailing white space of any kind, such as no-break blanks and line separators."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", "")
 
 
 def parse_number(c) -> Column:
     """The value text as a double; NULL for NULL, 'NaN' or text that is not a number."""
     t = strip_blanks(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def is_bad_number(c) -> Column:

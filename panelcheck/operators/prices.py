@@ -17,13 +17,11 @@ from panelcheck.functions.numeric import clean, is_missing
 from panelcheck.functions.text import quarter_index, quarter_label, well_formed_quarter
 
 
-def _session_zone(df: DataFrame) -> str:
-    return df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
-
-
 def local_time(df: DataFrame, ts: str = "bar_ts", zone: str = "exchange_tz") -> Column:
     """The instant shown as wall-clock time in the row's IANA zone, without zone (NULL when the zone is NULL)."""
-    return F.convert_timezone(F.lit(_session_zone(df)), F.col(zone), F.col(ts).cast("timestamp_ntz"))
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit("UTC"), F.col(zone), utc)
 
 
 def complete(bars: DataFrame) -> DataFrame:

@@ -78,7 +78,9 @@ def triage_pipeline(reg_param: float = 0.1) -> Pipeline:
 
 
 def _with_features(rows: DataFrame, features: DataFrame) -> DataFrame:
-    joined = rows.join(features, ["ticker", "quarter"], "left")
+    keyed = features.withColumnsRenamed({"ticker": "_ticker", "quarter": "_quarter"})
+    same_key = rows["ticker"].eqNullSafe(keyed["_ticker"]) & rows["quarter"].eqNullSafe(keyed["_quarter"])
+    joined = rows.join(keyed, same_key, "left").drop("_ticker", "_quarter")
     return joined.fillna(0.0, ["_log_yoy", "_log_eps_diff", "_missing", "_copies"])
 
 

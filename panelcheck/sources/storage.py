@@ -48,8 +48,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads a CSV export back with its schema, NULLs and empty text kept apart."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", _READ_NULL_MARKER).csv(path)
+    """Reads a CSV export back with its schema; NULLs and empty text stay apart, and line breaks stay in their fields."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", _READ_NULL_MARKER).option("multiLine", "true").csv(path)
 
 
 def with_row_sequence(df: DataFrame, order: list, name: str = "row_no") -> DataFrame:

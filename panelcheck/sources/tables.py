@@ -31,12 +31,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table as a file stream with its declared schema.
 
-    A file stream watches a folder, so the stream reads ``base_dir`` and
-    keeps only files named like the table; new files that land there are
-    picked up by later micro-batches.
+    The table may be one file or a folder of part files with any names; new
+    files that land there are picked up by later micro-batches.
     """
     reader = spark.readStream.format("parquet").schema(TABLE_SCHEMAS[name])
-    reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(base_dir)
+    # written as a pattern, because a stream takes a plain path for a folder
+    return reader.load(f"{base_dir.rstrip('/')}/{name}.parque[t]")

@@ -7,15 +7,15 @@ from panelcheck.schema import PANEL_SCHEMA
 
 NAN = float("nan")
 CLEAN = dict(
-    ticker="TEST",
+    ticker="QUILL",
     quarter="2024Q1",
-    revenue_mm=1000.0,
-    net_income_mm=150.0,
-    total_equity_mm=2000.0,
-    total_assets_mm=4000.0,
-    shares_out_mm=100.0,
+    revenue_mm=820.0,
+    net_income_mm=96.0,
+    total_equity_mm=1310.0,
+    total_assets_mm=2745.0,
+    shares_out_mm=64.0,
     eps_reported=1.50,
-    quarter_end_price=50.0,
+    quarter_end_price=31.5,
 )
 COLS = [f.name for f in PANEL_SCHEMA.fields]
 
@@ -99,12 +99,12 @@ def test_duplicate_keys_compare_text_exactly_and_null_matches_null(spark):
 
 def test_spike_after_fifteen_quarters_is_flagged_with_row_offset(spark):
     qs = quarters(2021, 15) + ["2025Q1"]
-    revenue = [1000 * 1.05**i for i in range(15)] + [10000 * 1.05**15]
+    revenue = [640 * 1.04**i for i in range(15)] + [6400 * 1.04**15]
     out = rules.rule_yoy_outlier(series(spark, qs, revenue_mm=revenue))
     rows = out.collect()
     assert [r.quarter for r in rows] == ["2025Q1"]
     assert rows[0].reason == (
-        "Revenue YoY growth of 1115.5% is a >3-std-dev outlier vs. this company's own history"
+        "Revenue YoY growth of 1069.9% is a >3-std-dev outlier vs. this company's own history"
     )
 
 
@@ -184,7 +184,7 @@ def test_three_equal_prices_flag_three_rows(spark):
 
 
 def test_moving_prices_are_not_stale(spark):
-    p = series(spark, ["2023Q1", "2023Q2", "2023Q3"], quarter_end_price=[50.0, 52.0, 48.0])
+    p = series(spark, ["2023Q1", "2023Q2", "2023Q3"], quarter_end_price=[31.0, 33.5, 30.0])
     assert rules.rule_stale_price(p).count() == 0
 
 
@@ -223,14 +223,14 @@ def test_stale_reason_names_threshold(spark):
 
 
 def test_eps_mismatch_is_flagged(spark):
-    out = rules.rule_eps_reconciliation(panel(spark, dict(eps_reported=5.00)))
+    out = rules.rule_eps_reconciliation(panel(spark, dict(eps_reported=4.20)))
     assert reasons(out) == [
-        "Reported EPS 5.00 vs. computed 1.50 (net income / shares out) — 233.3% mismatch"
+        "Reported EPS 4.20 vs. computed 1.50 (net income / shares out) — 180.0% mismatch"
     ]
 
 
 def test_eps_within_tolerance_is_not_flagged(spark):
-    assert rules.rule_eps_reconciliation(panel(spark, dict(eps_reported=1.51))).count() == 0
+    assert rules.rule_eps_reconciliation(panel(spark, dict(eps_reported=1.49))).count() == 0
 
 
 def test_zero_net_income_gives_infinite_mismatch(spark):

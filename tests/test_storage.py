@@ -74,3 +74,45 @@ def test_row_sequence_numbers_across_partitions(spark):
     out = with_row_sequence(df, [F.col("k")], "n").collect()
     assert sorted(r.n for r in out) == list(range(1, 1001))
     assert all(r.n == r.k + 1 for r in out)
+
+
+def test_line_breaks_survive_a_csv_round_trip(spark, tmp_path):
+    df = spark.createDataFrame([("A\nB", 1), ("C\r\nD", 2), ("E\rF", 3), ("plain", 4)], "name string, n int")
+    write_csv(df, str(tmp_path / "out"))
+    back = read_csv(spark, str(tmp_path / "out"), df.schema)
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_a_stream_reads_every_part_file_of_a_table(spark, tmp_path):
+    from panelcheck.schema import TABLE_SCHEMAS
+    from panelcheck.sources.tables import read_stream
+
+    schema = TABLE_SCHEMAS["basket"]
+    for part, ticker in enumerate(["AB", "CD"]):
+        row = tuple(ticker if f.name == "ticker" else None for f in schema.fields)
+        spark.createDataFrame([row], schema).write.mode("append").parquet(str(tmp_path / "basket.parquet"))
+        query = read_stream(spark, str(tmp_path), "basket").writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start(str(tmp_path / "seen"))
+        query.awaitTermination(60)
+        assert spark.read.parquet(str(tmp_path / "seen")).count() == part + 1
+
+
+def test_values_and_quarters_with_unusual_line_ends(spark):
+    from panelcheck.functions.text import is_bad_number, parse_number, well_formed_quarter
+
+    values = ["12\n", "12\u0085", " 12 ", "12x"]
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select(parse_number("v"), is_bad_number("v")).collect()
+    assert [tuple(r) for r in rows] == [(12.0, False)] * 3 + [(None, True)]
+    labels = spark.createDataFrame([("2021Q1",), ("2021Q1\n",)], "q string").select(well_formed_quarter("q")).collect()
+    assert [r[0] for r in labels] == [True, False]
+
+
+def test_local_time_keeps_both_hours_when_clocks_go_back(spark):
+    from panelcheck.operators.prices import local_time
+
+    df = spark.sql("SELECT timestamp_seconds(s) AS bar_ts, 'Asia/Tokyo' AS exchange_tz FROM VALUES (1699160400), (1699164000) AS t(s)")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shown = [r[0].hour for r in df.select(local_time(df).alias("t")).orderBy("t").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shown == [14, 15]
