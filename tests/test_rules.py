@@ -247,7 +247,7 @@ def test_undefined_ratios_never_flag(spark, override):
 
 
 def test_sign_flip_is_two_hundred_percent(spark):
-    out = rules.rule_eps_reconciliation(panel(spark, dict(net_income_mm=-150.0)))
+    out = rules.rule_eps_reconciliation(panel(spark, dict(net_income_mm=-96.0)))
     assert reasons(out) == ["Reported EPS 1.50 vs. computed -1.50 (net income / shares out) — 200.0% mismatch"]
 
 
