@@ -9,8 +9,9 @@ import json
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,12 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _SPACE = "\t-\r \x85\xa0  -     　"
 #: Words with their leading blank, and runs of white space; each is a whole number of pieces.
 WORDS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]+")
-#: Words kept in a worker's memory before it starts afresh.
-CACHE_WORDS = 600_000
+#: A blank between two words, where a text can be cut without changing its pieces.
+GAP = re.compile(rf"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
+#: Words kept in a worker's memory before it starts afresh, and new words merged at a time.
+CACHE_WORDS, NEW_WORDS = 300_000, 20_000
+#: Token ids decoded at a time.
+DECODED = 1 << 18
 #: Stands for the rank of a pair that no merge joins.
 NEVER = 1 << 40
 
@@ -122,6 +127,27 @@ class Merges:
         return tokens, np.diff(np.concatenate([[0], np.cumsum(sizes)])[ends])
 
 
+def passages(text: str, most: int = 1 << 20) -> Iterator[str]:
+    """A text cut between words into passages of about ``most`` characters; special tokens must not hold blanks."""
+    start = 0
+    while len(text) - start > most and (gap := GAP.search(text, start + most)):
+        yield text[start : gap.start()]
+        start = gap.start()
+    yield text[start:]
+
+
+def blocks(parts: Iterable[str], most: int = 1 << 20) -> Iterator[list[str]]:
+    """Passages in blocks of about ``most`` characters, so that long texts and full batches need no more memory."""
+    block, size = [], 0
+    for part in parts:
+        block.append(part)
+        size += len(part)
+        if size >= most:
+            yield block
+            block, size = [], 0
+    yield block
+
+
 def split_words(text: str, special: "re.Pattern | None") -> list[str]:
     """The words of a text; special tokens are words of their own."""
     if special is None or not special.search(text):
@@ -166,13 +192,28 @@ class Codec:
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+    def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts and how many each has; NULL counts as empty."""
+        parts: list[int] = []
+
+        def cut() -> Iterator[str]:
+            for text in texts:
+                parts.append(0)
+                for part in passages(text or ""):
+                    parts[-1] += 1
+                    yield part
+
+        ids = [x for block in blocks(cut()) for x in self.encode_block(block)]
+        ends = np.cumsum([0, *map(len, ids)])[np.cumsum([0, *parts])]
+        return np.concatenate([np.zeros(0, np.int32), *ids]), np.diff(ends)
+
+    def encode_block(self, texts: list[str]) -> Iterator[np.ndarray]:
         split = [split_words(t, self.pattern) for t in texts]
         if len(self.number) > CACHE_WORDS:
             self.clear()
         new = set().union(*split).difference(self.number)
-        if new:
-            self.learn(list(new))
+        for part in batched(new, NEW_WORDS):
+            self.learn(list(part))
         for words in split:
             at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
             yield self.ids[join_ranges(self.starts[at], self.lengths[at])]
@@ -180,8 +221,9 @@ class Codec:
     def decode(self, ids: np.ndarray) -> str:
         ends = self.merges.token_ends
         ids = ids[(ids >= 0) & (ids < len(ends) - 1)]
-        data = self.merges.token_bytes[join_ranges(ends[ids], ends[ids + 1] - ends[ids])]
-        return data.tobytes().decode("utf-8", "replace")
+        parts = (ids[i : i + DECODED] for i in range(0, len(ids), DECODED))
+        data = b"".join(self.merges.token_bytes[join_ranges(ends[p], ends[p + 1] - ends[p])].tobytes() for p in parts)
+        return data.decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
@@ -189,18 +231,6 @@ def _codec(path: str) -> Codec:
     return Codec(lexicon.memory_map(path))
 
 
-def _blocks(texts: list, most: int = 1 << 22) -> Iterator[list[str]]:
-    """Texts in blocks of a few million characters; NULL counts as empty."""
-    block, size = [], 0
-    for text in texts:
-        block.append(text or "")
-        size += len(block[-1])
-        if size >= most:
-            yield block
-            block, size = [], 0
-    yield block
-
-
 def frequent_words(df: DataFrame, text: str, min_share: float, special: list[str]) -> DataFrame:
     """Words that make up at least ``min_share`` of all words, so at most ``1 / min_share`` rows.
 
@@ -210,7 +240,7 @@ def frequent_words(df: DataFrame, text: str, min_share: float, special: list[str
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in _blocks(batch.column(0).to_pylist()):
+            for block in blocks(p for t in batch.column(0) for p in passages(t.as_py() or "")):
                 n: Counter = Counter()
                 for t in block:
                     n.update(split_words(t, pattern))
@@ -247,9 +277,8 @@ class BpeTokenizer:
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _codec(SparkFiles.get(name))
             for batch in batches:
-                ids = [x for block in _blocks(batch.to_pylist()) for x in codec.encode(block)]
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
+                ids, sizes = codec.encode(x.as_py() for x in batch)
+                yield pa.ListArray.from_arrays(np.cumsum([0, *sizes]).astype(np.int32), ids)
 
         return encoded(text)
 

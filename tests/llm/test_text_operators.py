@@ -114,3 +114,10 @@ def test_quality_model_tells_prose_from_noise():
     model = quality.train(texts[::2], labels[::2])
     assert np.mean((model.scores(texts[1::2]) > 0.5) == labels[1::2]) > 0.95
     assert 0 <= model.scores([None])[0] <= 1
+
+
+def test_long_texts_are_cut_between_words():
+    text = "one  two\n three it's 4x  \t five " * 40
+    parts = list(bpe.passages(text, 50))
+    assert len(parts) > 10 and "".join(parts) == text
+    assert [w for p in parts for w in bpe.split_words(p, None)] == bpe.split_words(text, None)
