@@ -31,7 +31,7 @@ WORDS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPA
 #: A blank between two words, where a text can be cut without changing its pieces.
 GAP = re.compile(rf"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
 #: Words kept in a worker's memory before it starts afresh, and new words merged at a time.
-CACHE_WORDS, NEW_WORDS = 300_000, 20_000
+CACHE_WORDS, NEW_WORDS = 600_000, 20_000
 #: Token ids decoded at a time.
 DECODED = 1 << 18
 #: Stands for the rank of a pair that no merge joins.
@@ -240,7 +240,7 @@ def frequent_words(df: DataFrame, text: str, min_share: float, special: list[str
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(p for t in batch.column(0) for p in passages(t.as_py() or "")):
+            for block in blocks((p for t in batch.column(0) for p in passages(t.as_py() or "")), 1 << 22):
                 n: Counter = Counter()
                 for t in block:
                     n.update(split_words(t, pattern))
@@ -282,6 +282,21 @@ class BpeTokenizer:
 
         return encoded(text)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """Token ids and the text decoded from them, as ``struct<ids:array<int>,decoded:string>``, in one worker."""
+        name = self._file
+
+        @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+        def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _codec(SparkFiles.get(name))
+            for batch in batches:
+                ids, sizes = codec.encode(x.as_py() for x in batch)
+                ends = np.cumsum([0, *sizes]).astype(np.int32)
+                decoded = pa.array((codec.decode(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)), pa.string())
+                yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, ids), decoded], ["ids", "decoded"])
+
+        return coded(text)
+
     def decode(self, ids: Column | str) -> Column:
         """The text of token ids, special tokens included; unknown ids are left out, NULL gives an empty text."""
         name = self._file

@@ -36,8 +36,7 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     tokenizer = bpe.fit_tokenizer(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
-    coded = docs.select("doc_id", tokenizer.encode("text").alias("ids"))
-    coded = coded.select("doc_id", "ids", tokenizer.decode("ids").alias("decoded"))
+    coded = docs.select("doc_id", tokenizer.round_trip("text").alias("coded")).select("doc_id", "coded.*")
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

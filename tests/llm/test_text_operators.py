@@ -58,10 +58,10 @@ def test_tokens_equal_the_tokenizer_library_and_decode(spark, documents):
     docs = documents.select("text").union(spark.createDataFrame([("it's  a\n\n tést <|endoftext|> 漢字 \u0085x",)], "text string"))
     tokenizer = bpe.fit_tokenizer(docs, path)
     library = Tokenizer.from_file(path)
-    coded = docs.select("text", tokenizer.encode("text").alias("ids"))
-    for r in coded.select("text", "ids", tokenizer.decode("ids").alias("back")).collect():
+    coded = docs.select("text", tokenizer.encode("text").alias("ids"), tokenizer.round_trip("text").alias("both"))
+    for r in coded.select("text", "ids", "both", tokenizer.decode("ids").alias("back")).collect():
         assert r.ids == library.encode(r.text or "", add_special_tokens=False).ids
-        assert r.back == (r.text or "")
+        assert r.back == (r.text or "") and r.both == (r.ids, r.back)
 
 
 def test_personal_data_is_found_and_masked(spark):
