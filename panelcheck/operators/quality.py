@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 from panelcheck.session import shared_dir
 from panelcheck.functions.text import quarter_index, quarter_of_index, well_formed_quarter
 from panelcheck.operators.rules import (
-    DEFAULT_CHUNK_ROWS,
-    DEFAULT_HOT_ROWS,
     eps_columns,
     eps_diff_column,
     series_columns,
@@ -23,6 +21,7 @@ from panelcheck.operators.rules import (
 )
 from panelcheck.operators.series import (
     DEFAULT_ORDER,
+    series_window,
     yoy_growth,
     with_growth,
 )
@@ -119,57 +118,33 @@ def yoy_growth_quantiles(
     return agg.select(F.inline(pairs), "n").select("p", "growth", "n")
 
 
-def yoy_outlier_base_check(
-    panel: DataFrame,
-    k: float = 3.0,
-    order_by: Sequence[str] = DEFAULT_ORDER,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-) -> DataFrame:
+def yoy_outlier_base_check(panel: DataFrame, k: float = 3.0, order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
     """Each growth outlier with its base row four positions back, and whether the base growth was itself unusually low.
 
-    Rows carry their series position, so the base row is an equi-join on
-    (ticker, position - 4), with no key shared by many rows.
+    The base row's values are lags in the window that the growth comes from.
     """
-    x = series_columns(panel, order_by=order_by, hot_rows=hot_rows, chunk_rows=chunk_rows)
-    flagged = x.filter(yoy_predicate(k))
-    base = x.select(
-        F.col("ticker").alias("_b_ticker"),
-        (F.col("_pos") + 4).alias("_b_pos"),
-        F.col("line_no").alias("base_line_no"),
-        F.col("quarter").alias("base_quarter"),
-        F.col("_filled").alias("base_revenue"),
-        F.col("revenue_yoy").alias("base_yoy"),
-    )
-    cond = (F.col("ticker") == F.col("_b_ticker")) & (F.col("_pos") == F.col("_b_pos"))
-    out = flagged.join(base, cond, "left")
+    base = {"base_line_no": "line_no", "base_quarter": "quarter", "base_revenue": "_filled", "base_yoy": "revenue_yoy"}
+    x = series_columns(panel, order_by=order_by)
+    x = x.withColumns({name: F.lag(col, 4).over(series_window(order_by)) for name, col in base.items()})
     low = F.coalesce(F.col("base_yoy") < F.col("_mu") - F.lit(float(k)) * F.col("_sd"), F.lit(False))
-    return out.select(
-        "line_no", "ticker", "quarter", "revenue_yoy", "base_line_no", "base_quarter", "base_revenue", "base_yoy",
-        low.alias("low_base"),
-    )
+    return x.filter(yoy_predicate(k)).select("line_no", "ticker", "quarter", "revenue_yoy", *base, low.alias("low_base"))
 
 
-def yoy_outlier_iterated(
-    panel: DataFrame,
-    k: float = 3.0,
-    order_by: Sequence[str] = DEFAULT_ORDER,
-    max_rounds: int | None = None,
-) -> DataFrame:
+def yoy_outlier_iterated(panel: DataFrame, k: float = 3.0, order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
     """Repeats the growth outlier test on the values not yet flagged until a round flags nothing.
 
     Each round is one windowed pass over the remaining growth values (the
     statistics are the same window aggregates as the single-pass rule, so
     round 1 equals it exactly); the loop ends when a round adds no flag, and
     each round's state is checkpointed to the shared folder so lineage stays
-    one round deep.  ``max_rounds`` only exists for callers that want fewer.
+    one round deep.
     """
     shared_dir(panel.sparkSession)
     g = with_growth(panel.filter(F.col("ticker").isNotNull()), order_by)
     state = g.select("line_no", "ticker", "quarter", "revenue_yoy", F.lit(None).cast("bigint").alias("flag_round"))
     state = state.checkpoint()
     rnd = 0
-    while max_rounds is None or rnd < max_rounds:
+    while True:
         rnd += 1
         live = F.col("flag_round").isNull() & F.col("revenue_yoy").isNotNull()
         vals = F.when(live, F.col("revenue_yoy"))

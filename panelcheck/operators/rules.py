@@ -26,11 +26,9 @@ from panelcheck.operators.series import (
     growth_stat_columns,
     scored,
     series_order,
-    series_window,
     with_growth,
     with_price_runs,
 )
-from panelcheck.operators.hot_series import HELPER_COLUMNS, hot_tickers, series_columns as hot_series_columns
 from panelcheck.schema import EXCEPTION_TYPES, REPORT_COLUMNS, REQUIRED_FIELDS
 
 Rule = Callable[[DataFrame], DataFrame]
@@ -242,42 +240,18 @@ def row_local_flags(df: DataFrame, tolerance: float = 0.02, carry: Sequence[str]
     )
 
 
-DEFAULT_HOT_ROWS = 5_000_000
-DEFAULT_CHUNK_ROWS = 1_000_000
-
-
-def _series_columns_by_company(x: DataFrame, min_consecutive, order_by, fill_missing) -> DataFrame:
-    x = x.withColumn("_pos", (F.row_number().over(series_window(order_by)) - 1).cast("bigint"))
-    x = with_growth(x, order_by, fill_missing=fill_missing, filled_col="_filled").withColumns(growth_stat_columns())
-    x = _stale_flags(x, min_consecutive, order_by)
-    return x.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("ticker", "quarter")))
-
-
 def series_columns(
-    df: DataFrame,
-    min_consecutive: int = 3,
-    order_by: Sequence[str] = DEFAULT_ORDER,
-    fill_missing: bool = True,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    df: DataFrame, min_consecutive: int = 3, order_by: Sequence[str] = DEFAULT_ORDER, fill_missing: bool = True
 ) -> DataFrame:
     """The rows with a ticker plus the series helper columns (growth, fill, runs, statistics, markers).
 
-    Companies with more than ``hot_rows`` rows would hold one task for their
-    whole series, so one small job first looks for them; if there are any,
-    their rows are split off (a broadcast of at most rows / hot_rows tickers)
-    and processed in chunks of ``chunk_rows`` rows.  ``hot_rows=None`` skips
-    the check.
+    A company's series sits in one window partition.  That holds at any scale:
+    a quarterly series has at most some tens of rows, and more data means more
+    companies.
     """
-    x = df.filter(F.col("ticker").isNotNull())
-    cols = [*x.columns, *HELPER_COLUMNS]
-    hot = hot_tickers(x, hot_rows) if hot_rows is not None else None
-    if hot is not None and hot.limit(1).count() > 0:
-        hot = F.broadcast(hot)
-        normal = _series_columns_by_company(x.join(hot, "ticker", "left_anti"), min_consecutive, order_by, fill_missing)
-        big = hot_series_columns(x.join(hot, "ticker", "left_semi"), order_by, min_consecutive, chunk_rows, fill_missing)
-        return normal.select(*cols).unionByName(big.select(*cols))
-    return _series_columns_by_company(x, min_consecutive, order_by, fill_missing).select(*cols)
+    x = with_growth(df.filter(F.col("ticker").isNotNull()), order_by, fill_missing=fill_missing, filled_col="_filled")
+    x = _stale_flags(x.withColumns(growth_stat_columns()), min_consecutive, order_by)
+    return x.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("ticker", "quarter")))
 
 
 def series_flags(
@@ -287,18 +261,15 @@ def series_flags(
     order_by: Sequence[str] = DEFAULT_ORDER,
     carry: Sequence[str] | None = None,
     fill_missing: bool = True,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Flags of the rules that read a company's series: duplicates, growth outliers, stale prices.
 
     Only rows with a ticker take part, and only the columns these rules read
-    (plus ``carry``) go through the one hash exchange on ticker; very large
-    companies go through the chunked plan (see ``series_columns``).
+    (plus ``carry``) go through the one hash exchange on ticker.
     """
     carry = list(carry or df.columns)
     need = list(dict.fromkeys([*carry, "ticker", "quarter", *order_by, "revenue_mm", "quarter_end_price"]))
-    x = series_columns(df.select(*need), min_consecutive, order_by, fill_missing, hot_rows, chunk_rows)
+    x = series_columns(df.select(*need), min_consecutive, order_by, fill_missing)
     return _explode_flags(
         x,
         carry,
@@ -344,8 +315,6 @@ def flag_rows(
     order_by: Sequence[str] = DEFAULT_ORDER,
     carry: Sequence[str] | None = None,
     fill_missing: bool = True,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """All six rules: one output row per (input row, matching rule).
 
@@ -360,7 +329,7 @@ def flag_rows(
     carry = list(carry or df.columns)
     return (
         row_local_flags(df, tolerance, carry)
-        .unionByName(series_flags(df, std_threshold, min_consecutive, order_by, carry, fill_missing, hot_rows, chunk_rows))
+        .unionByName(series_flags(df, std_threshold, min_consecutive, order_by, carry, fill_missing))
         .unionByName(null_ticker_duplicate_flags(df, carry))
     )
 
@@ -373,8 +342,6 @@ def exception_report(
     order_by: Sequence[str] = DEFAULT_ORDER,
     extra_rules: Sequence[Rule] = (),
     fill_missing: bool = True,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """The combined report: one row per flag as (ticker, quarter, exception_type, reason).
 
@@ -382,9 +349,7 @@ def exception_report(
     appear once per copy.  ``extra_rules`` are user rules whose outputs carry
     the four report columns; their flags join by bag union.
     """
-    out = flag_rows(
-        df, std_threshold, min_consecutive, tolerance, order_by, ["ticker", "quarter"], fill_missing, hot_rows, chunk_rows
-    )
+    out = flag_rows(df, std_threshold, min_consecutive, tolerance, order_by, ["ticker", "quarter"], fill_missing)
     out = out.select(*REPORT_COLUMNS)
     for rule in extra_rules:
         out = out.unionByName(df.transform(rule).select(*REPORT_COLUMNS))

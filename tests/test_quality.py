@@ -231,12 +231,3 @@ def test_ingest_can_round_delivered_values(spark, data_dir):
             assert round(b[k].revenue_mm, 2) == b[k].revenue_mm
         if r.eps_reported is not None:
             assert abs(b[k].eps_reported - r.eps_reported) <= 0.00005 + 1e-12
-
-
-def test_base_check_is_the_same_for_chunked_companies(spark, data_dir):
-    p = read_table(spark, str(data_dir / "odd"), "quarter_panel")
-    plain = quality.yoy_outlier_base_check(p, hot_rows=None)
-    # every company with more than 10 rows takes the chunked path here
-    chunked = quality.yoy_outlier_base_check(p, hot_rows=10, chunk_rows=5)
-    assert plain.count() > 0
-    assert chunked.exceptAll(plain).count() == 0 and plain.exceptAll(chunked).count() == 0

@@ -354,15 +354,8 @@ def test_growth_without_forward_fill_leaves_gaps_missing(spark):
     assert report.filter("exception_type = 'YOY_GROWTH_OUTLIER'").count() == 0
 
 
-@pytest.mark.parametrize("scale,chunk_rows", [("sf0.01", 7), ("odd", 4)])
-def test_large_companies_in_chunks_match_per_company_windows(spark, data_dir, scale, chunk_rows):
-    from panelcheck.sources.tables import read_table
-
-    p = read_table(spark, str(data_dir / scale), "quarter_panel")
-    plain = rules.exception_report(p, hot_rows=None)
-    # every company with more than 10 rows takes the chunked path here
-    chunked = rules.exception_report(p, hot_rows=10, chunk_rows=chunk_rows)
-    assert chunked.exceptAll(plain).count() == 0 and plain.exceptAll(chunked).count() == 0
-    details = rules.flag_rows(p, carry=["line_no", "ticker", "quarter"], hot_rows=10, chunk_rows=chunk_rows)
-    want = rules.flag_rows(p, carry=["line_no", "ticker", "quarter"], hot_rows=None)
-    assert details.exceptAll(want).count() == 0 and want.exceptAll(details).count() == 0
+def test_building_a_report_starts_no_job(spark):
+    p = series(spark, quarters(2020, 15))
+    spark.sparkContext.setJobGroup("report-plan", "jobs started while the report is planned")
+    rules.exception_report(p)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("report-plan")
