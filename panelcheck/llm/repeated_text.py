@@ -4,6 +4,9 @@ Every window of WINDOW bytes has an anchor: the smallest hash of the shorter str
 equal anchors, so only stretches whose anchor occurs again are compared, and all stretches of an anchor meet in
 one shard. Each shard sorts their suffixes by Larsson-Sadakane refinement, after which neighbours have the same
 rank exactly when they share a whole window.
+
+A passage that many texts hold in different surroundings gives its anchor too many stretches for one shard. Those are
+compared window by window instead: equal windows have equal hashes, which spread over all tasks and are only sorted.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +28,12 @@ from panelcheck.llm.hashing import SpanHasher, join_ranges, text_bytes
 WINDOW, GRAM = 200, 50
 #: Bytes whose suffixes are sorted together.
 SHARD_BYTES = 4_000_000
+#: Anchors with more bytes of different stretches are compared window by window.
+ANCHOR_BYTES = 1_000_000
+#: Windows hashed at once.
+PIECE = 1_000_000
 _STRETCHES = "anchor long, content long, text_id long, start int, end int, inner boolean"
+_PARTS = "anchor long, window long, text_id long, start int, bytes binary"
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -130,18 +140,69 @@ def repeated_windows(parts: list[bytes]) -> list[tuple[int, int, int]]:
     return list(zip(own.tolist(), (starts[hit[new]] - first[own]).tolist(), (starts[hit[last]] - first[own] + WINDOW).tolist(), strict=True))
 
 
+def _window_rows(rows: list[tuple]) -> pa.RecordBatch:
+    """A row without bytes for each window of the given (anchor, text_id, start, bytes)."""
+    anchor, own, first, parts = zip(*rows, strict=True)
+    size = np.array([len(p) for p in parts])
+    count = size - WINDOW + 1
+    at = join_ranges(np.cumsum(size) - size, count)
+    hashes = SpanHasher(np.frombuffer(b"".join(parts), np.uint8))(at, at + WINDOW).view(np.int64)
+    starts = join_ranges(np.array(first, np.int64), count).astype(np.int32)
+    columns = [np.repeat(np.array(anchor, np.int64), count), hashes, np.repeat(np.array(own, np.int64), count), starts]
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.nulls(len(at), pa.binary())], ["anchor", "window", "text_id", "start", "bytes"])
+
+
+def _spread(one: DataFrame, crowded: Broadcast) -> DataFrame:
+    """Stretches as they are, with window 0; those of crowded anchors as single windows."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            split = maybe_in(crowded.value, batch.column("anchor").to_numpy())
+            whole = batch.filter(pa.array(~split))
+            yield whole.add_column(1, "window", pa.array(np.zeros(len(whole), np.int64)))
+            rows, size = [], 0
+            for anchor, own, start, data in zip(*(c.to_pylist() for c in batch.filter(pa.array(split)).columns), strict=True):
+                for at in range(0, len(data) - WINDOW + 1, PIECE):
+                    rows.append((anchor, own, start + at, data[at : at + PIECE + WINDOW - 1]))
+                    size += len(rows[-1][3])
+                    if size >= PIECE:
+                        yield _window_rows(rows)
+                        rows, size = [], 0
+            if rows:
+                yield _window_rows(rows)
+
+    return one.mapInArrow(spread, _PARTS)
+
+
+def _found(ids: list | np.ndarray, starts: list | np.ndarray, ends: list | np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], ["text_id", "start", "end"])
+
+
+def _equal_neighbours(rows: np.ndarray) -> pa.RecordBatch:
+    """Windows, as columns of (anchor, window, text_id, start), that have the same hashes as the one before or after."""
+    same = (rows[:2, 1:] == rows[:2, :-1]).all(axis=0)
+    twice = np.append(same, False) | np.append(False, same)
+    return _found(rows[2, twice], rows[3, twice], rows[3, twice] + WINDOW)
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by anchor; whole anchors are gathered into shards."""
+    """Rows come sorted by anchor and window; whole anchors are gathered into shards, single windows only meet the next."""
     rows: list[tuple] = []
     size = 0
+    last = np.zeros((4, 0), np.int64)
 
     def shard() -> pa.RecordBatch:
         found = repeated_windows([r[3] for r in rows]) if rows else []
-        ids, starts, ends = zip(*[(rows[i][1], rows[i][2] + a, rows[i][2] + b) for i, a, b in found], strict=True) if found else ([], [], [])
-        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], ["text_id", "start", "end"])
+        return _found(*zip(*[(rows[i][1], rows[i][2] + a, rows[i][2] + b) for i, a, b in found], strict=True)) if found else _found([], [], [])
 
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        single = batch.column("bytes").is_null()
+        windows = batch.filter(single)
+        if len(windows):
+            table = np.concatenate([last, np.array([windows.column(k).to_numpy() for k in range(4)], np.int64)], axis=1)
+            yield _equal_neighbours(table)
+            last = table[:, -1:]
+        for row in zip(*(c.to_pylist() for c in batch.filter(pc.invert(single)).drop_columns("window").columns), strict=True):
             if size > SHARD_BYTES and row[0] != rows[-1][0]:
                 yield shard()
                 rows, size = [], 0
@@ -150,6 +211,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield shard()
 
 
+def _joined(ranges: DataFrame) -> DataFrame:
+    """Ranges of one length that start at neighbouring bytes become one, so that no text has a range for every byte."""
+    near = ["text_id", F.shiftright("start", 12).alias("block"), (F.col("end") - F.col("start")).alias("length")]
+    ranges = ranges.select(*near, "start", "end")
+    place = F.dense_rank().over(Window.partitionBy("text_id", "block", "length").orderBy("start"))
+    runs = ranges.withColumn("run", F.col("start") - place).groupBy("text_id", "block", "length", "run")
+    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).select("text_id", "start", "end")
+
+
 def cut_ranges(data: np.ndarray, ranges: list[dict]) -> tuple[bytes, int, int]:
     """What is left without the ranges, the bytes removed, and the number of removed runs."""
     change = np.zeros(len(data) + 1, np.int32)
@@ -171,24 +241,24 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)] if out else [pa.array([], k) for k in kinds], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Per row: its bytes without every WINDOW-byte string that also starts anywhere else in the table.
-
-    Returns doc_id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 and the bytes ``kept``. Copies of a row,
-    and repeats within one text, count; matches never cross texts. NULL texts are empty; other columns are ignored.
-    """
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
+def _stretches_met_again(texts: DataFrame) -> DataFrame:
+    """Stretches that have copies, or whose anchor has others (``open``), with the bytes of all that differ (``size``)."""
+    spark = texts.sparkSession
     of_anchor, of_content = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
     found = texts.select("text_id", "text").mapInArrow(_stretch_rows, _STRETCHES)
-    found = found.withColumns({"low": F.min("content").over(of_anchor), "high": F.max("content").over(of_anchor)})
     found = found.withColumn("copies", F.count("*").over(of_content))
+    found = found.withColumns({"low": F.min("content").over(of_anchor), "high": F.max("content").over(of_anchor), "size": F.sum(F.expr("(end - start) / copies")).over(of_anchor)})
     found = found.withColumn("open", F.expr("low != high OR inner")).filter("copies > 1 OR open")
     folder = files.run_folder(spark, "stretches")
     found.write.parquet(folder)
-    found = spark.read.parquet(folder)
+    return spark.read.parquet(folder)
 
-    wanted = spark.sparkContext.broadcast(bit_filter(found.filter("open").select("anchor"), "anchor"))
+
+def _parts_to_compare(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """One of each open stretch with its bytes; rows with equal anchor and window are to be compared."""
+    context = texts.sparkSession.sparkContext
+    wanted = context.broadcast(bit_filter(found.filter("open").select("anchor"), "anchor"))
+    crowded = context.broadcast(bit_filter(found.filter(F.col("open") & (F.col("size") > ANCHOR_BYTES)).select("anchor"), "anchor"))
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["anchor", "text_id", "start", "bytes", "content"]
@@ -209,8 +279,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     parts = texts.select("text_id", "text").mapInArrow(contents, "anchor long, text_id long, start int, bytes binary, content long")
     one = parts.groupBy("anchor", "content").agg(F.first(F.struct("text_id", "start", "bytes")).alias("x"))
-    sorted_ = one.select("anchor", "x.*").repartition("anchor").sortWithinPartitions("anchor")
-    inner = sorted_.mapInArrow(_compare, "text_id long, start int, end int")
+    return _spread(one.select("anchor", "x.*"), crowded)
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """Per row: its bytes without every WINDOW-byte string that also starts anywhere else in the table.
+
+    Returns doc_id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 and the bytes ``kept``. Copies of a row,
+    and repeats within one text, count; matches never cross texts. NULL texts are empty; other columns are ignored.
+    """
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
+    found = _stretches_met_again(texts)
+    sorted_ = _parts_to_compare(texts, found).repartition("anchor", "window").sortWithinPartitions("anchor", "window")
+    inner = _joined(sorted_.mapInArrow(_compare, "text_id long, start int, end int"))
     ranges = found.filter("copies > 1").select("text_id", "start", "end").union(inner)
     lists = ranges.groupBy("text_id").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     return texts.join(lists, "text_id", "left").select("doc_id", "text", "ranges").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

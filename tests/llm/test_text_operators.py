@@ -4,10 +4,12 @@ import gzip
 import io
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from panelcheck.llm import benchmark_leaks, bpe, chunks, files, page_text, personal_data, quality, repeated_text, set_join, url_filter, web_archive
+from pyspark.sql import functions as F
 
 WORDS = [f"{a}{b}" for a in ("sta", "mor", "ven", "lu", "pri") for b in ("ck", "den", "ta", "sso", "gle", "x")]
 
@@ -43,6 +45,28 @@ def test_repeats_are_cut_as_a_direct_search_does(documents):
     assert sorted(got) == sorted(expected)
 
 
+def test_a_passage_in_many_surroundings_is_spread_and_cut(spark):
+    files.ship_package(spark)
+    rng = random.Random(3)
+    letters = [chr(c) for c in range(97, 123)]
+    shared = "".join(rng.choices(letters, k=250))
+    rows = [(i, "".join(rng.choices(letters, k=60)) + shared + "".join(rng.choices(letters, k=60))) for i in range(8000)]
+    docs = spark.createDataFrame([*rows, (8000, "ab" * 700)], "doc_id long, text string")
+
+    texts = docs.select("text", F.xxhash64("text").alias("text_id"))
+    parts = repeated_text._parts_to_compare(texts, repeated_text._stretches_met_again(texts))
+    by_anchor = parts.groupBy("anchor").agg(F.count_if(F.col("bytes").isNull()).alias("windows"), F.sum(F.length("bytes")).alias("size")).collect()
+    assert max(r.windows for r in by_anchor) > 100_000
+    assert max(r.size or 0 for r in by_anchor) <= repeated_text.ANCHOR_BYTES
+
+    windows = Counter(hash(t[i : i + 200]) for _, t in rows for i in range(len(t) - 199))
+    expected = {8000: ""}
+    for doc, t in rows:
+        gone = [i for i in range(len(t) - 199) if windows[hash(t[i : i + 200])] > 1]
+        expected[doc] = t[: gone[0]] + t[gone[-1] + 200 :]
+    assert {r.doc_id: bytes(r.kept).decode() for r in repeated_text.remove_repeats(docs).collect()} == expected
+
+
 def test_benchmark_passages_are_found_despite_case_and_marks(spark, documents):
     item = passage(30, 5)
     items = spark.createDataFrame([(1, item), (2, None), (3, passage(25, 6))], "item_id long, text string")
