@@ -35,7 +35,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Drops documents that hold a passage of a benchmark item."""
     files.ship_package(spark)
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return docs.filter(F.size(benchmark_leaks.benchmark_matches(spark, items, "text")) == 0)
+    digest = F.sha2("text", 256)
+    leaks = benchmark_leaks.benchmark_matches(docs.select("text", digest.alias("digest")), items).select("digest").distinct()
+    return docs.join(leaks, digest == leaks["digest"], "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,15 +7,17 @@ within the radius, and the exact weighted similarity of the word shingles decide
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
 
+from panelcheck.llm import files
 from panelcheck.llm.hashing import PUNCTUATION, mix, shingles, text_bytes, word_hashes
 
 #: A fingerprint has BLOCKS parts of 16 bits. If two differ in at most RADIUS bits, some part differs in at most NEAR:
@@ -25,7 +27,7 @@ BLOCKS, NEAR = 16, 3
 RADIUS = BLOCKS * (NEAR + 1) - 1
 #: Items in one index, which takes about 45 kB each.
 ITEMS = 1000
-MATCHES = "array<struct<item_id:long,similarity:double,word:int>>"
+MATCH = StructType().add("item_id", LongType()).add("similarity", DoubleType()).add("word", IntegerType())
 _FLIPS = np.array([sum(1 << b for b in bits) for n in range(NEAR + 1) for bits in combinations(range(16), n)], np.uint16)
 _SEEDS = np.arange(1, BLOCKS // 4 + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
@@ -90,8 +92,8 @@ class ItemIndex:
         listed = np.flatnonzero(marked)
         return listed[np.bitwise_count(self.prints[listed] ^ found).sum(axis=1) <= RADIUS]
 
-    def matches(self, text: str | None, least: float) -> list[dict]:
-        """Items with a similar window, each with its best window's similarity and first word."""
+    def matches(self, text: str | None, least: float) -> list[tuple[int, float, int]]:
+        """Items with a similar window, each as its id and its best window's similarity and first word."""
         words = _words(text)
         best: dict[int, tuple[float, int]] = {}
         for size, lengths in self.windows.items():
@@ -113,28 +115,40 @@ class ItemIndex:
                         value = similarity(self.grams[i], window)
                         if value >= least and value > best.get(i, (0.0, 0))[0]:
                             best[i] = (value, start)
-        return [{"item_id": self.ids[i], "similarity": v, "word": w} for i, (v, w) in sorted(best.items())]
+        return [(self.ids[i], v, w) for i, (v, w) in sorted(best.items())]
 
 
-def benchmark_matches(spark: SparkSession, benchmark: DataFrame, text: Column | str, least: float = 0.8, size: int = 5) -> Column:
-    """Benchmark items (``item_id``, ``text``) that a text holds a passage of, ordered by their place in the table.
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, size: int = 5) -> DataFrame:
+    """Benchmark items (``item_id``, ``text``) that each text of ``docs`` holds a passage of.
 
-    The items are the query set: they are read in blocks of ITEMS, and each block's index goes to all workers.
-    NULL and empty texts match nothing, as do items without words.
+    Returns a row for each match: the other columns of ``docs``, then item_id, similarity and word (the passage's
+    first). NULL and empty texts match nothing, as do items without words.
+
+    The items are the query set: they are read in blocks of ITEMS. Each block's index goes to all workers, and its
+    matches are written to the shared folder before the next one is made, so a worker holds one index at a time.
     """
+    spark = docs.sparkSession
+    others = docs.drop("text")
+    kind = StructType([*others.schema, *MATCH])
+    docs = docs.select("text", *others.columns)
     rows = ((r.item_id, r.text) for r in benchmark.select("item_id", "text").orderBy("item_id", "text").toLocalIterator())
-    found = [F.array().cast(MATCHES)]
+    folder = files.run_folder(spark, "matches")
+    written: list[str] = []
     while block := list(islice(rows, ITEMS)):
+        written.append(f"{folder}/{len(written)}")
         shared = spark.sparkContext.broadcast(ItemIndex.build(block, size))
-        found.append(_matcher(shared, least)(text))
-    return F.concat(*found)
+        docs.mapInArrow(_matcher(shared, least), kind).write.parquet(written[-1])
+        shared.destroy()
+    return spark.read.schema(kind).parquet(*written) if written else spark.createDataFrame([], kind)
 
 
-def _matcher(shared, least: float):
-    @F.arrow_udf(MATCHES)
-    def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("word", pa.int32())]))
+def _matcher(shared: Broadcast, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.array([shared.value.matches(t, least) for t in batch.to_pylist()], kind)
+            found = [(row, *m) for row, text in enumerate(batch.column(0).to_pylist()) for m in shared.value.matches(text, least)]
+            row, item, value, word = zip(*found, strict=True) if found else ([], [], [], [])
+            own = batch.drop_columns("text").take(pa.array(row, pa.int64()))
+            columns = [*own.columns, pa.array(item, pa.int64()), pa.array(value, pa.float64()), pa.array(word, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, [*own.schema.names, *MATCH.names])
 
     return match

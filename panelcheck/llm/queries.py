@@ -65,9 +65,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a passage of a benchmark item, with the item and how similar the passage is."""
-    found = benchmark_leaks.benchmark_matches(spark, _table(spark, tables_dir, "benchmark"), "text")
-    docs = _table(spark, tables_dir, "documents").select("doc_id", found.alias("found"))
-    return docs.select("doc_id", F.explode("found").alias("m")).select("doc_id", "m.*")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return benchmark_leaks.benchmark_matches(docs, _table(spark, tables_dir, "benchmark"))
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

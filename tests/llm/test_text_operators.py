@@ -6,9 +6,11 @@ import os
 import random
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 import pytest
-from panelcheck.llm import benchmark_leaks, bpe, chunks, files, page_text, personal_data, quality, repeated_text, set_join, url_filter, web_archive
+from panelcheck.llm import benchmark_leaks, bpe, chunks, files, page_text, personal_data, quality, queries, repeated_text, set_join, url_filter, web_archive
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
 WORDS = [f"{a}{b}" for a in ("sta", "mor", "ven", "lu", "pri") for b in ("ck", "den", "ta", "sso", "gle", "x")]
@@ -71,8 +73,34 @@ def test_benchmark_passages_are_found_despite_case_and_marks(spark, documents):
     item = passage(30, 5)
     items = spark.createDataFrame([(1, item), (2, None), (3, passage(25, 6))], "item_id long, text string")
     docs = spark.createDataFrame([(1, f"{passage(50, 7)} {item.upper()}!! {passage(9, 8)}"), (2, passage(80, 9)), (3, None)], "doc_id long, text string")
-    found = docs.select("doc_id", benchmark_leaks.benchmark_matches(spark, items, "text").alias("m")).collect()
-    assert {r.doc_id: [m.item_id for m in r.m] for r in found} == {1: [1], 2: [], 3: []}
+    assert [(r.doc_id, r.item_id) for r in benchmark_leaks.benchmark_matches(docs, items).collect()] == [(1, 1)]
+
+
+def test_a_large_benchmark_is_matched_one_block_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(benchmark_leaks, "ITEMS", 2)
+    held, most = set(), []
+    make, destroy = SparkContext.broadcast, Broadcast.destroy
+
+    def broadcast(context, value):
+        shared = make(context, value)
+        if isinstance(value, benchmark_leaks.ItemIndex):
+            held.add(id(shared))
+            most.append(len(held))
+        return shared
+
+    monkeypatch.setattr(SparkContext, "broadcast", broadcast)
+    monkeypatch.setattr(Broadcast, "destroy", lambda self, *a: (held.discard(id(self)), destroy(self, *a))[1])
+    passages = [passage(30, 20 + k) for k in range(5)]
+    spark.createDataFrame(list(enumerate(passages)), "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [(1, passages[0]), (1, "kept"), (None, passages[4]), (None, None), (2, f"{passages[1]} {passages[3]}")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = queries.contaminated_documents(spark, str(tmp_path)).collect()
+    assert sorted((str(r.doc_id), r.item_id) for r in found) == [("1", 0), ("2", 1), ("2", 3), ("None", 4)]
+    assert most == [1, 1, 1]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept if r.text) == [("1", "kept")] and len(kept) == 2
 
 
 def test_tokens_equal_the_tokenizer_library_and_decode(spark, documents):
