@@ -23,12 +23,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of each group of near copies; of repeated rows, one stays.
 
-    Documents without words or without a doc_id that are in no group stay.
+    Documents that are in no group stay, also those without words. A row is known by its doc_id and text together, as
+    ids may be missing or repeated; a group keeps a row without a doc_id only if no other has one.
     """
     files.ship_package(spark)
-    groups = set_join.similar_groups(docs)
-    first = groups.filter("doc_id = component_id OR doc_id IS NULL").select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    row = F.xxhash64("doc_id", "text")
+    groups = set_join.similar_groups(docs.select(row.alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id").distinct()
+    members = groups.join(docs.select(row.alias("row"), "doc_id").distinct(), "row")
+    first = members.groupBy("component_id").agg(F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("row"))
+    return docs.join(first, row == first["row"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

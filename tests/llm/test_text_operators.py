@@ -33,6 +33,14 @@ def test_near_copies_form_groups(documents):
     assert got == {(1, True, 1), (2, True, 1), (3, True, 1), (None, True, 1), (4, True, 4), (5, False, 5), (6, False, 6), (7, True, 7), (8, True, 7), (9, True, 9)}
 
 
+def test_one_of_each_group_stays_though_ids_are_missing_or_repeated(spark):
+    a, b, c, d = (passage(100, k) for k in range(30, 34))
+    rows = [(1, a), (1, a), (None, a + " end"), (4, b), (4, a + " stop"), (None, c), (None, d), (None, d + " end"), (5, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.text and r.text.removesuffix(" end")) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (4, b), (None, c), (None, d), (5, None), (None, "")], key=str)
+
+
 def test_repeats_are_cut_as_a_direct_search_does(documents):
     texts = [(r.doc_id, (r.text or "").encode()) for r in documents.collect()]
     windows = {}
