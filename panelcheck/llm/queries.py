@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcheck.llm import benchmark_leaks, bpe, files, page_text, personal_data, quality, repeated_text, set_join, url_filter
+from panelcheck.llm import benchmark_leaks, bpe, files, packing, page_text, personal_data, quality, repeated_text, set_join, token_links, url_filter
 
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 
@@ -77,3 +77,16 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once in the corpus."""
     return repeated_text.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def linked_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer go together in every document."""
+    docs, folder = _table(spark, tables_dir, "documents").select("doc_id", "text"), os.environ["TOKENIZER_DIR"]
+    return token_links.link_tokens(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document's pieces in training sequences of 4,096 tokens."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    packed = packing.pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=1)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
