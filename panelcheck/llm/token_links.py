@@ -14,7 +14,7 @@ import hashlib
 import json
 import re
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +29,12 @@ from panelcheck.llm.hashing import join_ranges
 
 #: How byte-level BPE files of this family cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A space that both tokenizers cut at, and texts that hold any other.
-CUT, UNUSUAL = re.compile(r"(?<=[^ ]) (?=\S)"), re.compile(r"^ | \s| $")
+#: A space that both tokenizers cut at, and one that only one of them may cut at.
+CUT, SPACED = re.compile(r"(?<=[^ ]) (?=\S)"), re.compile(r" \s")
 #: The most id pairs whose counts every worker holds (16 bytes each); rarer pairs are looked up by a join.
 HELD_PAIRS = 1 << 20
 #: A worker forgets its words when they take about this many bytes.
-CACHE_BYTES = 150 << 20
+CACHE_BYTES = 200 << 20
 #: Characters of text handled at once.
 BLOCK = 4 << 20
 
@@ -51,6 +51,11 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def align(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Group numbers, from 0, of two lists of tokens that cover the same bytes; given are the tokens' ends."""
     n = len(ends_a)
@@ -98,12 +103,12 @@ class Words:
         """Places of the words of all texts, and how many words each text has."""
         if self.held > CACHE_BYTES:
             self.forget()
-        split = [CUT.split(t) if UNUSUAL.search(t) else t.split(" ") for t in texts]
+        split = [CUT.split(t) if t[:1] == " " or t[-1:] == " " or SPACED.search(t) else t.split(" ") for t in texts]
         new = set().union(*split) - self.index.keys()
         if new:
-            self.add(sorted(new))
-        find = self.index.__getitem__
-        return np.array([i for words in split for i in map(find, words)], np.int64), np.array([len(words) for words in split])
+            self.add(list(new))
+        sizes = np.array([len(words) for words in split])
+        return np.fromiter(map(self.index.__getitem__, chain.from_iterable(split)), np.int64, int(sizes.sum())), sizes
 
     def add(self, words: list[str]) -> None:
         ids_a = [self.a.encode_ordinary(" " + w) for w in words]
@@ -216,9 +221,9 @@ def _count_pairs(docs: DataFrame, tables: Broadcast, key: str) -> DataFrame:
         for batch in batches:
             for texts in _blocks(batch.column(0)):
                 at, text, _ = _places(words, texts)
-                used = np.unique(text << 32 | at)
+                used = distinct(text << 32 | at)
                 pairs, n = words.pairs_of(used & _LOW)
-                linked = np.unique(np.repeat(used >> 32, n) << 32 | words.pairs[pairs])
+                linked = distinct(np.repeat(used >> 32, n) << 32 | words.pairs[pairs])
                 pair, times = np.unique(linked & _LOW, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(times.astype(np.int64))], ["pair", "n"])
 
