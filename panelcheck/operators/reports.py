@@ -76,27 +76,22 @@ def flagged_history(panel: DataFrame, report: DataFrame) -> DataFrame:
 def trend_series(panel: DataFrame, report: DataFrame, order_by: Sequence[str] = ("line_no",)) -> DataFrame:
     """Revenue and net income per panel row of flagged companies, with that quarter's flag types.
 
-    The report is first reduced to one sorted type array per (ticker,
-    quarter) -- at most six entries -- so joining it never multiplies panel
-    rows; NULL quarters match NULL quarters.
+    The report is first reduced to one row per flagged company with its
+    distinct (quarter, type) flags, so one join both picks the companies and
+    brings their flags, and the report is computed once.  NULL quarters match
+    NULL quarters.
     """
-    types = report.filter(F.col("ticker").isNotNull()).groupBy("ticker", "quarter").agg(
-        F.sort_array(F.collect_set("exception_type")).alias("flag_types")
+    flags = report.filter(F.col("ticker").isNotNull()).groupBy("ticker").agg(
+        F.sort_array(F.collect_set(F.struct("exception_type", "quarter"))).alias("_flags")
     )
-    hist = flagged_history(panel, report)
-    joined = hist.alias("p").join(
-        types.alias("t"),
-        (F.col("p.ticker") == F.col("t.ticker")) & F.col("p.quarter").eqNullSafe(F.col("t.quarter")),
-        "left",
-    )
-    keys = [F.col(f"p.{c}") for c in order_by if c in panel.columns]
-    return joined.select(
-        *keys,
-        F.col("p.ticker").alias("ticker"),
-        F.col("p.quarter").alias("quarter"),
-        F.col("p.revenue_mm").alias("revenue_mm"),
-        F.col("p.net_income_mm").alias("net_income_mm"),
-        F.coalesce(F.col("t.flag_types"), F.array().cast("array<string>")).alias("flag_types"),
+    here = F.filter("_flags", lambda f: f["quarter"].eqNullSafe(F.col("quarter")))
+    return panel.join(flags, "ticker").select(
+        *[c for c in order_by if c in panel.columns],
+        "ticker",
+        "quarter",
+        "revenue_mm",
+        "net_income_mm",
+        here["exception_type"].alias("flag_types"),
     )
 
 
@@ -108,12 +103,15 @@ def exceptions_by_quarter(report: DataFrame) -> DataFrame:
     )
 
 
+def with_market(rows: DataFrame, basket: DataFrame) -> DataFrame:
+    """Adds each ticker's listing market: its smallest basket market, else 'unknown'."""
+    markets = basket.filter(F.col("ticker").isNotNull()).groupBy("ticker").agg(F.min("market").alias("market"))
+    return rows.join(markets, "ticker", "left").withColumn("market", F.coalesce(F.col("market"), F.lit("unknown")))
+
+
 def exceptions_by_market(report: DataFrame, basket: DataFrame) -> DataFrame:
     """Flags per listing market and type; a ticker's market is its smallest basket market, else 'unknown'."""
-    markets = basket.filter(F.col("ticker").isNotNull()).groupBy("ticker").agg(F.min("market").alias("market"))
-    flagged = report.join(markets, "ticker", "left").withColumn(
-        "market", F.coalesce(F.col("market"), F.lit("unknown"))
-    )
+    flagged = with_market(report, basket)
     return flagged.groupBy("market", "exception_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("flags"),
         F.count_distinct("ticker").cast("bigint").alias("tickers"),
@@ -156,6 +154,29 @@ def rule_precision_vs_reviews(report: DataFrame, reviews: DataFrame, types: Sequ
     return out.withColumn("precision", precision)
 
 
+def run_changes(previous: DataFrame, current: DataFrame, current_panel: DataFrame) -> DataFrame:
+    """Flags of two runs by (ticker, quarter, exception_type): still open, new, resolved, or dropped with the company.
+
+    Both reports are tagged and counted in one aggregation; grouping matches
+    NULL with NULL.
+    """
+    keys = ["ticker", "quarter", "exception_type"]
+    both = previous.select(*keys, F.lit(False).alias("_cur")).unionByName(current.select(*keys, F.lit(True).alias("_cur")))
+    counts = both.groupBy(*keys).agg(
+        F.count_if(~F.col("_cur")).cast("bigint").alias("previous_flags"),
+        F.count_if(F.col("_cur")).cast("bigint").alias("current_flags"),
+    )
+    listed = current_panel.select("ticker").distinct().withColumn("_listed", F.lit(True))
+    out = counts.join(listed, "ticker", "left")
+    status = (
+        F.when((F.col("previous_flags") > 0) & (F.col("current_flags") > 0), "open")
+        .when(F.col("current_flags") > 0, "new")
+        .when(F.col("_listed"), "resolved")
+        .otherwise("dropped")
+    )
+    return out.select(*keys, "previous_flags", "current_flags", status.alias("status"))
+
+
 def flag_count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per distinct (ticker, quarter, exception_type, reason), after-count minus before-count, where nonzero.
 

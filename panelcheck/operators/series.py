@@ -36,6 +36,13 @@ def company_window():
     return Window.partitionBy("ticker")
 
 
+def latest_lines(panel: DataFrame) -> DataFrame:
+    """The highest line_no of each (ticker, quarter); rows without either key are left out."""
+    keyed = panel.filter(F.col("ticker").isNotNull() & F.col("quarter").isNotNull())
+    best = keyed.groupBy("ticker", "quarter").agg(F.max_by(F.struct(*panel.columns), F.col("line_no")).alias("_r"))
+    return best.select("_r.*")
+
+
 def with_growth(
     df: DataFrame,
     order_by: Sequence[str] = DEFAULT_ORDER,

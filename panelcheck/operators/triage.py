@@ -18,12 +18,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from panelcheck.functions.numeric import is_missing
 from panelcheck.operators.rules import eps_columns, eps_diff_column, flag_details, series_columns
 from panelcheck.operators.series import DEFAULT_ORDER
 from panelcheck.schema import REQUIRED_FIELDS
+from panelcheck.sources.storage import with_row_sequence
 
 KEYS = ["ticker", "quarter", "exception_type"]
 FEATURE_COLUMNS = ["_type_vec", "_log_yoy", "_log_eps_diff", "_missing", "_copies"]
@@ -97,3 +98,22 @@ def flag_triage_model(panel: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every flag of the panel's report with its verdict (when reviewed) and its modelled chance of being a data error."""
     out = fit_and_score(flag_details(panel), review_labels(reviews), key_features(panel))
     return out.select("line_no", "ticker", "quarter", "exception_type", "reason", "verdict", "p_data_error")
+
+
+def flag_review_queue(panel: DataFrame, verdicts: DataFrame, as_of: Column, capacity: int = 50) -> DataFrame:
+    """The flags not yet reviewed, likeliest data errors first, spread over days of ``capacity`` reviews each.
+
+    Only verdicts before ``as_of`` are learned from and count as reviews.
+    Reviewed flags stay in the result without a rank.  The rank is counted per
+    sorted range and added up, so no task sees the whole queue.
+    """
+    labels = review_labels(verdicts.filter(F.col("reviewed_at") < as_of))
+    flags = fit_and_score(flag_details(panel), labels, key_features(panel))
+    flags = flags.withColumn("reviewed", F.col("verdict").isNotNull())
+    flags = flags.select("line_no", "ticker", "quarter", "exception_type", "reason", "reviewed", "p_data_error").checkpoint()
+    if flags.filter("reviewed").isEmpty():
+        flags = flags.withColumn("p_data_error", F.lit(None).cast("double"))
+    order = [F.desc("p_data_error"), F.asc("line_no"), F.asc("exception_type")]
+    queue = with_row_sequence(flags.filter("NOT reviewed"), order, "queue_rank")
+    queue = queue.withColumn("review_day", F.ceil(F.col("queue_rank") / F.lit(capacity)).cast("bigint"))
+    return queue.unionByName(flags.filter("reviewed"), allowMissingColumns=True)

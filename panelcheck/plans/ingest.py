@@ -112,16 +112,30 @@ def ingest_feeds_to_panel(
     return IngestResult(panel=panel, quarantine=quarantine, failed=failed)
 
 
-def ingest_status(feeds: Feeds, panel: DataFrame) -> DataFrame:
+def feeds_as_of(feeds: Feeds, at: Column) -> Feeds:
+    """The feeds as they stood at a moment: statement lines received, facts fetched and bars stamped by then."""
+    return Feeds(
+        income=feeds.income.filter(F.col("received_at") <= at),
+        balance=feeds.balance.filter(F.col("received_at") <= at),
+        bars=feeds.bars.filter(F.col("bar_ts") <= at),
+        info=feeds.info.filter(F.col("fetched_at") <= at),
+        basket=feeds.basket,
+    )
+
+
+def ingest_status(feeds: Feeds) -> DataFrame:
     """Per ticker seen in the basket or any feed: basket membership, load status, panel rows and bad records.
 
     All tickers and their markers are unioned as narrow projections and
-    aggregated once.
+    aggregated once, so each feed is read once.  A loaded company has one panel
+    row for each of its income periods.
     """
     false, true = F.lit(False), F.lit(True)
 
     def marks(df, in_basket, has_feed, has_income, bad):
-        return df.select("ticker", in_basket.alias("_b"), has_feed.alias("_f"), has_income.alias("_i"), bad.alias("_bad"))
+        period = F.col("period_end") if "period_end" in df.columns else F.lit(None).cast("date")
+        period = F.when(has_income, period).alias("_p")
+        return df.select("ticker", in_basket.alias("_b"), has_feed.alias("_f"), has_income.alias("_i"), bad.alias("_bad"), period)
 
     used_bad = (F.col("item").isin(USED_ITEMS) & is_bad_number("value")).cast("bigint")
     zero = F.lit(0).cast("bigint")
@@ -140,16 +154,13 @@ def ingest_status(feeds: Feeds, panel: DataFrame) -> DataFrame:
         F.max("_f").alias("_has_feed"),
         F.max("_i").alias("_has_income"),
         F.sum("_bad").cast("bigint").alias("bad_records"),
+        F.count_distinct("_p").alias("_rows"),
     )
-    loaded = panel.groupBy("ticker").agg(F.count(F.lit(1)).cast("bigint").alias("_rows"))
-    per = per.join(loaded, "ticker", "left")
     status = (
         F.when(~F.col("in_basket"), F.lit("not_in_basket"))
         .when(~F.col("_has_feed"), F.lit("no_feed"))
         .when(~F.col("_has_income") | (F.col("bad_records") > 0), F.lit("failed"))
         .otherwise(F.lit("loaded"))
     )
-    quarters = F.when(status == "loaded", F.coalesce(F.col("_rows"), F.lit(0).cast("bigint"))).otherwise(
-        F.lit(0).cast("bigint")
-    )
+    quarters = F.when(status == "loaded", F.col("_rows")).otherwise(F.lit(0).cast("bigint"))
     return per.select("ticker", "in_basket", status.alias("status"), quarters.alias("quarters_loaded"), "bad_records")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 
 from panelcheck.operators import reports
 from panelcheck.operators.rules import exception_report, rule_rank
-from panelcheck.plans.ingest import Feeds, bad_used_records, basket_filter, ingest_feeds_to_panel, ingest_status
+from panelcheck.plans.ingest import Feeds, bad_used_records, basket_filter, feeds_as_of, ingest_feeds_to_panel, ingest_status
 from panelcheck.schema import INGESTED_PANEL_SCHEMA, REPORT_SCHEMA
 from panelcheck.sources.storage import read_csv, store_table, with_row_sequence, write_csv, write_parquet
 
@@ -28,9 +28,8 @@ class RunOutputs:
     folder: str
 
 
-def table_name(folder: str, stem: str) -> str:
-    """A catalog name unique to the run folder."""
-    return f"{stem}_{folder.rstrip('/').rsplit('-', 1)[-1]}"
+#: The stored panel that every run replaces.
+PANEL_TABLE = "quarter_financials"
 
 
 def stored_quarantine(spark: SparkSession, feeds: Feeds, path: str) -> DataFrame:
@@ -42,14 +41,18 @@ def stored_quarantine(spark: SparkSession, feeds: Feeds, path: str) -> DataFrame
     return spark.read.schema(bad.schema).parquet(path)
 
 
-def store_ingested_panel(spark: SparkSession, feeds: Feeds, as_of: Column, folder: str) -> tuple[DataFrame, str]:
-    """Ingests the feeds, writes quarantine and status tables, stores the panel table and reloads it."""
+def store_ingested_panel(spark: SparkSession, feeds: Feeds, as_of: Column, folder: str, table: str = PANEL_TABLE) -> DataFrame:
+    """Ingests the feeds, writes quarantine, status and load profile, and makes the panel the content of ``table``.
+
+    The table moves to the new run's folder once the panel is written there,
+    so an earlier run's panel is replaced whole, or not at all.
+    """
     quarantine = stored_quarantine(spark, feeds, f"{folder}/quarantine")
     result = ingest_feeds_to_panel(feeds, as_of, quarantine=quarantine)
-    name = table_name(folder, "quarter_financials")
-    stored = store_table(result.panel, name, f"{folder}/panel")
-    write_parquet(ingest_status(feeds, stored), f"{folder}/ingest_status")
-    return spark.table(name), name
+    stored = store_table(result.panel, table, f"{folder}/panel")
+    write_parquet(reports.load_profile(stored), f"{folder}/load_profile")
+    write_parquet(ingest_status(feeds), f"{folder}/ingest_status")
+    return stored
 
 
 def export_report(report: DataFrame, path: str) -> DataFrame:
@@ -61,9 +64,9 @@ def export_report(report: DataFrame, path: str) -> DataFrame:
     return read_csv(report.sparkSession, path, schema)
 
 
-def exception_run_end_to_end(spark: SparkSession, feeds: Feeds, as_of: Column, folder: str) -> RunOutputs:
+def exception_run_end_to_end(spark: SparkSession, feeds: Feeds, as_of: Column, folder: str, table: str = PANEL_TABLE) -> RunOutputs:
     """Ingest, store and reload the panel, run all rules, export the report and write every summary."""
-    panel, name = store_ingested_panel(spark, feeds, as_of, folder)
+    panel = store_ingested_panel(spark, feeds, as_of, folder, table)
     report = exception_report(panel, order_by=INGESTED_ORDER)
     write_parquet(report, f"{folder}/report")
     report = spark.read.schema(REPORT_SCHEMA).parquet(f"{folder}/report")
@@ -72,7 +75,19 @@ def exception_run_end_to_end(spark: SparkSession, feeds: Feeds, as_of: Column, f
     write_parquet(reports.flagged_company_share(panel, report), f"{folder}/flagged_company_share")
     write_parquet(reports.exception_matrix(panel, report), f"{folder}/exception_matrix")
     write_parquet(reports.trend_series(panel, report, order_by=("period_end",)), f"{folder}/trend_series")
-    return RunOutputs(report=report, panel_table=name, folder=folder)
+    return RunOutputs(report=report, panel_table=table, folder=folder)
+
+
+def exception_run_changes(spark: SparkSession, feeds: Feeds, previous: Column, current: Column, folder: str) -> DataFrame:
+    """Runs the whole job on the feeds of two moments and tells which flags are new, open, resolved or dropped.
+
+    Each run keeps its report and summaries in its own folder; the stored panel
+    is the later run's.
+    """
+    runs = []
+    for name, at in (("previous", previous), ("current", current)):
+        runs.append(exception_run_end_to_end(spark, feeds_as_of(feeds, at), at, f"{folder}/{name}"))
+    return reports.run_changes(runs[0].report, runs[1].report, spark.table(runs[1].panel_table))
 
 
 def export_ingested_panel_csv(spark: SparkSession, feeds: Feeds, as_of: Column, folder: str) -> DataFrame:
@@ -81,6 +96,6 @@ def export_ingested_panel_csv(spark: SparkSession, feeds: Feeds, as_of: Column,
     result = ingest_feeds_to_panel(feeds, as_of, quarantine=quarantine)
     write_parquet(result.panel, f"{folder}/panel")
     panel = spark.read.schema(INGESTED_PANEL_SCHEMA).parquet(f"{folder}/panel")
-    write_parquet(ingest_status(feeds, panel), f"{folder}/ingest_status")
+    write_parquet(ingest_status(feeds), f"{folder}/ingest_status")
     write_csv(panel, f"{folder}/panel_csv")
     return read_csv(spark, f"{folder}/panel_csv", INGESTED_PANEL_SCHEMA)

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from panelcheck.operators import company, faults, prices, quality, reports, rules, series, statements
-from panelcheck.operators.triage import flag_triage_model as triage_model
+from panelcheck.operators import company, currency, faults, feed_checks, history, prices, quality, reports, rules, series, statements, triage
 from panelcheck.plans import ingest, job
 from panelcheck.schema import PANEL_SCHEMA
 from panelcheck.session import run_dir, shared_dir
@@ -21,6 +20,8 @@ from panelcheck.streaming import jobs as streams
 
 # Default as-of instant of feed jobs: 2026-01-01T00:00Z, in epoch microseconds.
 DEFAULT_AS_OF_MICROS = 1_767_225_600_000_000
+# In epoch seconds: the two runs that are compared (2025-12-01 and 2026-03-01) and the start of the review queue (2026-02-15).
+PREVIOUS_RUN, CURRENT_RUN, REVIEW_START = 1_764_547_200, 1_772_323_200, 1_771_113_600
 
 
 def default_as_of() -> Column:
@@ -163,7 +164,7 @@ def rule_precision_vs_reviews(spark, d):
 
 def flag_triage_model(spark, d):
     """Every flag of the panel's report with its verdict (when reviewed) and its modelled chance of being a data error."""
-    return triage_model(panel(spark, d), read_table(spark, d, "flag_reviews"))
+    return triage.flag_triage_model(panel(spark, d), read_table(spark, d, "flag_reviews"))
 
 
 # --- storage and exports -----------------------------------------------------
@@ -172,28 +173,19 @@ def flag_triage_model(spark, d):
 def export_report_csv(spark, d):
     """Writes the report as CSV in rule order, then ticker, quarter (NULLs last) and reason, with its export order."""
     folder = run_dir(spark, "export_report_csv")
-    rep = report(spark, d)
-    job.export_report(rep, f"{folder}/report_csv")
-    return job.export_report(rep, f"{folder}/report_csv")
+    return job.export_report(report(spark, d), f"{folder}/report_csv")
 
 
 def export_panel_csv(spark, d):
-    """Writes the panel as CSV with a header (twice, the second replacing the first) and reads it back."""
+    """Writes the panel as CSV with a header and reads it back."""
     folder = run_dir(spark, "export_panel_csv")
-    p = panel(spark, d)
-    write_csv(p, f"{folder}/panel_csv")
-    write_csv(p, f"{folder}/panel_csv")
+    write_csv(panel(spark, d), f"{folder}/panel_csv")
     return read_csv(spark, f"{folder}/panel_csv", PANEL_SCHEMA)
 
 
 def store_and_reload_panel(spark, d):
-    """A catalog name unique to the run folder."""
-    folder = run_dir(spark, "store_and_reload_panel")
-    name = job.table_name(folder, "quarter_panel")
-    p = panel(spark, d)
-    store_table(p, name, f"{folder}/tables/quarter_panel")
-    store_table(p, name, f"{folder}/tables/quarter_panel")
-    return spark.table(name)
+    """Stores the delivered panel as a named table, replacing its earlier content, and reads it back."""
+    return store_table(panel(spark, d), "delivered_panel", f"{run_dir(spark, 'store_and_reload_panel')}/panel")
 
 
 # --- fault planting ----------------------------------------------------------
@@ -410,14 +402,12 @@ def basket_filter(spark, d):
 def ingest_feeds_to_panel(spark, d):
     """Ingests the feeds, writes quarantine and status tables, stores the panel table and reloads it."""
     folder = run_dir(spark, "ingest_feeds_to_panel")
-    stored, _ = job.store_ingested_panel(spark, feeds(spark, d), default_as_of(), folder)
-    return stored
+    return job.store_ingested_panel(spark, feeds(spark, d), default_as_of(), folder)
 
 
 def ingest_status(spark, d):
     """Per ticker seen in the basket or any feed: basket membership, load status, panel rows and bad records."""
-    f = feeds(spark, d)
-    return ingest.ingest_status(f, ingest.ingest_feeds_to_panel(f, default_as_of()).panel)
+    return ingest.ingest_status(feeds(spark, d))
 
 
 def export_ingested_panel_csv(spark, d):
@@ -432,21 +422,92 @@ def exception_run_end_to_end(spark, d):
     return job.exception_run_end_to_end(spark, feeds(spark, d), default_as_of(), folder).report
 
 
+def exception_run_changes(spark, d):
+    """Two runs, on the feeds of December 2025 and of March 2026, and what became of each flag in between."""
+    moments = [F.timestamp_micros(F.lit(s * 1_000_000)) for s in (PREVIOUS_RUN, CURRENT_RUN)]
+    return job.exception_run_changes(spark, feeds(spark, d), *moments, run_dir(spark, "exception_run_changes"))
+
+
+# --- the panel in dollars, against the feeds and over time ---------------------
+
+
+def currency_normalized_panel(spark, d):
+    """Every panel row with its amounts in US dollars at the rate of the quarter's end."""
+    return currency.currency_normalized_panel(panel(spark, d), read_table(spark, d, "company_info"), read_table(spark, d, "fx_rates"))
+
+
+def market_quarter_totals(spark, d):
+    """Revenue, income, assets and market value in US dollars per listing market and quarter."""
+    info, rates, basket = (read_table(spark, d, t) for t in ("company_info", "fx_rates", "basket"))
+    return currency.market_quarter_totals(panel(spark, d), info, rates, basket)
+
+
+def all_verdicts(spark, d):
+    """Both tables of analyst verdicts as one."""
+    late = read_table(spark, d, "flag_verdicts").withColumnRenamed("verdict_id", "review_id")
+    return read_table(spark, d, "flag_reviews").drop("note").unionByName(late)
+
+
+def flag_review_queue(spark, d):
+    """The review queue of 15 February 2026, 50 flags a day, likeliest data errors first."""
+    as_of = F.timestamp_micros(F.lit(REVIEW_START * 1_000_000))
+    return triage.flag_review_queue(panel(spark, d), all_verdicts(spark, d), as_of)
+
+
+def _feed_panel(spark, d):
+    """The panel as rebuilt from the feeds, written once because several joins read it."""
+    folder = run_dir(spark, "feed_panel")
+    ingest.ingest_feeds_to_panel(feeds(spark, d), default_as_of()).panel.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def panel_feed_reconciliation(spark, d):
+    """The delivered panel beside the one rebuilt from the feeds, with the measures that disagree."""
+    return feed_checks.panel_feed_reconciliation(panel(spark, d), ingest.ingest_feeds_to_panel(feeds(spark, d), default_as_of()).panel)
+
+
+def flag_explanations(spark, d):
+    """A plausible first explanation for each growth, EPS and stale-price flag."""
+    return feed_checks.flag_explanations(panel(spark, d), read_table(spark, d, "income_items"), read_table(spark, d, "price_bars"))
+
+
+def corrected_panel(spark, d):
+    """The panel with confirmed errors replaced by the feeds' values, stored, and the flags that stay open."""
+    verdicts = all_verdicts(spark, d)
+    corrected = feed_checks.corrected_lines(panel(spark, d), verdicts, _feed_panel(spark, d))
+    stored = store_table(corrected, "corrected_panel", f"{run_dir(spark, 'corrected_panel')}/panel")
+    return feed_checks.with_open_types(stored, verdicts)
+
+
+def fundamentals_as_known(spark, d):
+    """Four-quarter revenue and income of every company as known on each month end from 2019 to 2025."""
+    return history.fundamentals_as_known(read_table(spark, d, "income_items"))
+
+
+def growth_peer_percentile(spark, d):
+    """Each revenue growth's percentile among its market's companies in the same quarter."""
+    return history.growth_peer_percentile(panel(spark, d), read_table(spark, d, "basket"))
+
+
+def revenue_level_shifts(spark, d):
+    """Quarters from which a company's revenue stays on another level."""
+    return history.revenue_level_shifts(panel(spark, d))
+
+
+def statement_identities(spark, d):
+    """Sums between statement items that hold for nearly every company and period."""
+    return history.statement_identities(read_table(spark, d, "income_items"), read_table(spark, d, "balance_items"))
+
+
 # --- streams and merges ------------------------------------------------------
 
 
 def upsert_panel_delivery(spark, d):
-    """A catalog name unique to the run folder."""
+    """Merges the delivered panel into an empty stored one, setting lines without a ticker or quarter aside."""
     folder = run_dir(spark, "upsert_panel_delivery")
-    name = job.table_name(folder, "current_panel")
-    delivery = panel(spark, d)
-    store_table(spark.createDataFrame([], PANEL_SCHEMA), name, f"{folder}/v0")
-    for version in (1, 2):
-        stored = spark.read.schema(PANEL_SCHEMA).parquet(f"{folder}/v{version - 1}")
-        merged, rejects = streams.upsert_panel_delivery(stored, delivery)
-        rejects.write.mode("overwrite").parquet(f"{folder}/rejects")
-        store_table(merged, name, f"{folder}/v{version}")
-    return spark.table(name)
+    merged, rejects = streams.upsert_panel_delivery(spark.createDataFrame([], PANEL_SCHEMA), panel(spark, d))
+    rejects.write.parquet(f"{folder}/rejects")
+    return store_table(merged, "current_panel", f"{folder}/panel")
 
 
 def stream_row_rules(spark, d):

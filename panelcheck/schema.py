@@ -104,6 +104,14 @@ FLAG_REVIEWS_SCHEMA = _fields(
     ]
 )
 
+FLAG_VERDICTS_SCHEMA = _fields(
+    [("verdict_id", _L), ("ticker", _S), ("quarter", _S), ("exception_type", _S), ("verdict", _S), ("reviewed_at", _TS)]
+)
+
+FX_RATES_SCHEMA = _fields(
+    [("currency", _S), ("rate_date", T.DateType()), ("usd_per_unit", _D), ("published_at", _TS)]
+)
+
 REPORT_SCHEMA = _fields([(c, _S) for c in REPORT_COLUMNS])
 
 TABLE_SCHEMAS = {
@@ -115,4 +123,6 @@ TABLE_SCHEMAS = {
     "basket": BASKET_SCHEMA,
     "fault_edits": FAULT_EDITS_SCHEMA,
     "flag_reviews": FLAG_REVIEWS_SCHEMA,
+    "flag_verdicts": FLAG_VERDICTS_SCHEMA,
+    "fx_rates": FX_RATES_SCHEMA,
 }
