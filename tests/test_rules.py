@@ -1,270 +1,151 @@
-"""The six rules and the combined report on small hand-built panels."""
+"""The rules against a direct Python version on random panels, at their exact thresholds, and on the given tables."""
+
+import math
+import random
+import statistics
+from collections import Counter, defaultdict
+from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelcheck.operators import rules
-from panelcheck.schema import PANEL_SCHEMA
+from panelcheck.schema import MEASURES, PANEL_SCHEMA, REQUIRED_FIELDS
 
 NAN = float("nan")
-CLEAN = dict(
-    ticker="QUILL",
-    quarter="2024Q1",
-    revenue_mm=820.0,
-    net_income_mm=96.0,
-    total_equity_mm=1310.0,
-    total_assets_mm=2745.0,
-    shares_out_mm=64.0,
-    eps_reported=1.50,
-    quarter_end_price=31.5,
-)
-COLS = [f.name for f in PANEL_SCHEMA.fields]
-
-
-def panel(spark, *overrides):
-    rows = []
-    for i, o in enumerate(overrides, start=1):
-        r = dict(CLEAN, line_no=i)
-        r.update(o)
-        rows.append(tuple(r[c] for c in COLS))
-    return spark.createDataFrame(rows, PANEL_SCHEMA)
-
-
-def series(spark, quarters, **per_row):
-    """One ticker over ``quarters``; keyword lists give per-row values, prices vary unless given."""
-    out = []
-    for i, q in enumerate(quarters):
-        r = dict(quarter=q, quarter_end_price=50.0 + i)
-        for k, vals in per_row.items():
-            r[k] = vals[i]
-        out.append(r)
-    return panel(spark, *out)
-
-
-def quarters(start_year, n):
-    return [f"{start_year + i // 4}Q{i % 4 + 1}" for i in range(n)]
-
-
-def reasons(df):
-    return sorted(r.reason for r in df.collect())
-
-
-# --- missing fields ----------------------------------------------------------
-
-
-def test_missing_net_income_nan_is_flagged(spark):
-    out = rules.rule_missing_field(panel(spark, dict(net_income_mm=NAN)))
-    assert reasons(out) == ["Missing value(s) in: ['net_income_mm']"]
-    assert out.first().exception_type == "MISSING_FIELD"
-
-
-def test_missing_net_income_null_is_flagged(spark):
-    assert rules.rule_missing_field(panel(spark, dict(net_income_mm=None))).count() == 1
-
-
-def test_clean_row_has_no_missing_field(spark):
-    assert rules.rule_missing_field(panel(spark, {})).count() == 0
-
-
-def test_missing_fields_are_named_in_order(spark):
-    out = rules.rule_missing_field(panel(spark, dict(total_assets_mm=None, revenue_mm=NAN)))
-    assert reasons(out) == ["Missing value(s) in: ['revenue_mm', 'total_assets_mm']"]
-
-
-def test_missing_field_ignores_keys(spark):
-    out = rules.rule_missing_field(panel(spark, dict(ticker=None, quarter=None, revenue_mm=None)))
-    assert out.count() == 1
-
-
-# --- duplicates --------------------------------------------------------------
-
-
-def test_every_copy_of_a_duplicate_is_flagged(spark):
-    out = rules.rule_duplicate_row(panel(spark, {}, {}))
-    assert out.count() == 2
-    assert {r.reason for r in out.collect()} == {"Duplicate (ticker, quarter) record found in source data"}
-
-
-def test_different_quarters_are_not_duplicates(spark):
-    assert rules.rule_duplicate_row(panel(spark, dict(quarter="2024Q1"), dict(quarter="2024Q2"))).count() == 0
-
-
-def test_duplicate_keys_compare_text_exactly_and_null_matches_null(spark):
-    p = panel(spark, dict(ticker="ABC"), dict(ticker="ABC "), dict(ticker=None), dict(ticker=None))
-    out = rules.rule_duplicate_row(p)
-    assert sorted(r.line_no for r in out.collect()) == [3, 4]
-
-
-# --- growth outliers ---------------------------------------------------------
-
-
-def test_spike_after_fifteen_quarters_is_flagged_with_row_offset(spark):
-    qs = quarters(2021, 15) + ["2025Q1"]
-    revenue = [640 * 1.04**i for i in range(15)] + [6400 * 1.04**15]
-    out = rules.rule_yoy_outlier(series(spark, qs, revenue_mm=revenue))
-    rows = out.collect()
-    assert [r.quarter for r in rows] == ["2025Q1"]
-    assert rows[0].reason == (
-        "Revenue YoY growth of 1069.9% is a >3-std-dev outlier vs. this company's own history"
-    )
-
-
-def test_fourteen_flat_quarters_cannot_flag_a_spike(spark):
-    revenue = [1000.0] * 13 + [10000.0]
-    assert rules.rule_yoy_outlier(series(spark, quarters(2020, 14), revenue_mm=revenue)).count() == 0
-
-
-def test_fifteen_flat_quarters_flag_the_spike(spark):
-    revenue = [1000.0] * 14 + [10000.0]
-    out = rules.rule_yoy_outlier(series(spark, quarters(2020, 15), revenue_mm=revenue))
-    assert reasons(out) == ["Revenue YoY growth of 900.0% is a >3-std-dev outlier vs. this company's own history"]
-
-
-def test_missing_revenue_is_forward_filled(spark):
-    revenue = [1000.0] * 14 + [10000.0]
-    revenue[10] = None
-    p = series(spark, quarters(2020, 15), revenue_mm=revenue)
-    assert rules.rule_yoy_outlier(p).count() == 1
-    report = rules.exception_report(p).collect()
-    assert sorted(r.exception_type for r in report) == ["MISSING_FIELD", "YOY_GROWTH_OUTLIER"]
-
-
-def test_constant_series_has_zero_deviation(spark):
-    assert rules.rule_yoy_outlier(series(spark, quarters(2020, 16), revenue_mm=[1000.0] * 16)).count() == 0
-
-
-def test_zero_base_gives_infinite_growth_and_skips_company(spark):
-    revenue = [0.0] + [1000.0] * 14 + [10000.0]
-    assert rules.rule_yoy_outlier(series(spark, quarters(2020, 16), revenue_mm=revenue)).count() == 0
-
-
-def test_growth_rule_skips_null_tickers(spark):
-    revenue = [1000.0] * 14 + [10000.0]
-    p = series(spark, quarters(2020, 15), revenue_mm=revenue, ticker=[None] * 15)
-    assert rules.rule_yoy_outlier(p).count() == 0
-
-
-# --- negative values ---------------------------------------------------------
 
 
-def test_negative_equity_is_flagged(spark):
-    out = rules.rule_negative_equity_or_revenue(panel(spark, dict(total_equity_mm=-100.0)))
-    assert reasons(out) == ["Negative total equity (-100.0mm)"]
-
-
-def test_clean_row_is_not_negative(spark):
-    assert rules.rule_negative_equity_or_revenue(panel(spark, {})).count() == 0
-
-
-def test_both_negative_names_equity_once(spark):
-    out = rules.rule_negative_equity_or_revenue(panel(spark, dict(total_equity_mm=-100.0, revenue_mm=-5.0)))
-    assert reasons(out) == ["Negative total equity (-100.0mm)"]
-
-
-def test_missing_equity_and_negative_revenue(spark):
-    p = panel(spark, dict(total_equity_mm=NAN, revenue_mm=-5.0))
-    assert reasons(rules.rule_negative_equity_or_revenue(p)) == ["Negative revenue (-5.0mm)"]
-    assert rules.rule_missing_field(p).count() == 1
-
-
-def test_negative_reason_rounds_half_to_even(spark):
-    out = rules.rule_negative_equity_or_revenue(panel(spark, dict(total_equity_mm=-0.25)))
-    assert reasons(out) == ["Negative total equity (-0.2mm)"]
-
-
-def test_zero_is_not_negative(spark):
-    assert rules.rule_negative_equity_or_revenue(panel(spark, dict(total_equity_mm=0.0, revenue_mm=-0.0))).count() == 0
-
-
-# --- stale prices ------------------------------------------------------------
-
-
-def test_three_equal_prices_flag_three_rows(spark):
-    p = series(spark, ["2023Q1", "2023Q2", "2023Q3"], quarter_end_price=[50.0, 50.0, 50.0])
-    assert rules.rule_stale_price(p).count() == 3
-
-
-def test_moving_prices_are_not_stale(spark):
-    p = series(spark, ["2023Q1", "2023Q2", "2023Q3"], quarter_end_price=[31.0, 33.5, 30.0])
-    assert rules.rule_stale_price(p).count() == 0
-
-
-def test_repeated_quarter_lengthens_run_but_flags_once_per_key(spark):
-    p = series(spark, ["2023Q1", "2023Q1", "2023Q2"], quarter_end_price=[50.0, 50.0, 50.0])
-    out = rules.rule_stale_price(p).collect()
-    assert sorted(r.quarter for r in out) == ["2023Q1", "2023Q2"]
-    assert [r.line_no for r in out if r.quarter == "2023Q1"] == [1]
-    assert rules.rule_duplicate_row(p).count() == 2
-
-
-def test_quarter_gaps_do_not_break_runs(spark):
-    p = series(spark, ["2021Q1", "2022Q3", "2024Q4"], quarter_end_price=[50.0, 50.0, 50.0])
-    assert rules.rule_stale_price(p).count() == 3
-
-
-def test_missing_price_breaks_runs(spark):
-    p = series(spark, quarters(2020, 5), quarter_end_price=[50.0, 50.0, None, 50.0, 50.0])
-    assert rules.rule_stale_price(p).count() == 0
-
-
-def test_stale_rule_skips_null_tickers(spark):
-    p = series(spark, quarters(2020, 3), quarter_end_price=[50.0] * 3, ticker=[None] * 3)
-    assert rules.rule_stale_price(p).count() == 0
-
-
-def test_stale_reason_names_threshold(spark):
-    p = series(spark, quarters(2020, 4), quarter_end_price=[50.0] * 4)
-    out = rules.rule_stale_price(p, min_consecutive=4)
-    assert reasons(out)[0] == (
-        "Quarter-end price unchanged for >= 4 consecutive quarters — likely broken/stale data feed"
-    )
-
-
-# --- EPS reconciliation ------------------------------------------------------
-
-
-def test_eps_mismatch_is_flagged(spark):
-    out = rules.rule_eps_reconciliation(panel(spark, dict(eps_reported=4.20)))
-    assert reasons(out) == [
-        "Reported EPS 4.20 vs. computed 1.50 (net income / shares out) — 180.0% mismatch"
-    ]
-
-
-def test_eps_within_tolerance_is_not_flagged(spark):
-    assert rules.rule_eps_reconciliation(panel(spark, dict(eps_reported=1.49))).count() == 0
-
-
-def test_zero_net_income_gives_infinite_mismatch(spark):
-    out = rules.rule_eps_reconciliation(panel(spark, dict(net_income_mm=0.0)))
-    assert reasons(out) == ["Reported EPS 1.50 vs. computed 0.00 (net income / shares out) — inf% mismatch"]
-
-
-@pytest.mark.parametrize(
-    "override",
-    [dict(net_income_mm=0.0, eps_reported=0.0), dict(shares_out_mm=0.0), dict(eps_reported=None), dict(eps_reported=NAN)],
-)
-def test_undefined_ratios_never_flag(spark, override):
-    assert rules.rule_eps_reconciliation(panel(spark, override)).count() == 0
-
-
-def test_sign_flip_is_two_hundred_percent(spark):
-    out = rules.rule_eps_reconciliation(panel(spark, dict(net_income_mm=-96.0)))
-    assert reasons(out) == ["Reported EPS 1.50 vs. computed -1.50 (net income / shares out) — 200.0% mismatch"]
-
-
-# --- combined report ---------------------------------------------------------
-
-
-def test_report_has_four_string_columns(spark):
-    out = rules.exception_report(panel(spark, dict(net_income_mm=NAN)))
-    assert out.columns == ["ticker", "quarter", "exception_type", "reason"]
-    assert [f.dataType.simpleString() for f in out.schema.fields] == ["string"] * 4
-    assert out.count() >= 1
+def missing(v):
+    return v is None or math.isnan(v)
+
+
+def ratio(a, b):
+    """a / b as IEEE arithmetic has it, with None for what is no number."""
+    if missing(a) or missing(b) or (a == b == 0):
+        return None
+    return math.copysign(math.inf, a) if b == 0 else a / b
+
+
+def series_flags(lines):
+    """(line_no, type, reason) of growth outliers and frozen prices in one company's ordered lines."""
+    filled, growth = [], []
+    for line in lines:
+        filled.append(line["revenue_mm"] if not missing(line["revenue_mm"]) else filled[-1] if filled else None)
+        change = ratio(filled[-1], filled[-5]) if len(filled) > 4 else None
+        growth.append(None if change is None else change - 1)
+    known = [g for g in growth if g is not None]
+    if len(known) >= 4 and not any(map(math.isinf, known)) and statistics.stdev(known) > 0:
+        middle, deviation = statistics.fmean(known), statistics.stdev(known)
+        for line, g in zip(lines, growth):
+            if g is not None and abs(g - middle) > 3 * deviation:
+                yield line["line_no"], "YOY_GROWTH_OUTLIER", f"Revenue YoY growth of {g:.1%} is a >3-std-dev outlier vs. this company's own history"
+    told = set()
+    for price, run in groupby(lines, key=lambda x: object() if missing(x["quarter_end_price"]) else x["quarter_end_price"]):
+        run = list(run)
+        for line in run if len(run) >= 3 else ():
+            if line["quarter"] not in told:
+                told.add(line["quarter"])
+                yield line["line_no"], "STALE_PRICE_FEED", "Quarter-end price unchanged for >= 3 consecutive quarters — likely broken/stale data feed"
+
+
+def direct_flags(lines):
+    keys, companies = Counter((x["ticker"], x["quarter"]) for x in lines), defaultdict(list)
+    for x in lines:
+        if x["ticker"] is not None:
+            companies[x["ticker"]].append(x)
+        absent = [f for f in REQUIRED_FIELDS if missing(x[f])]
+        if absent:
+            yield x["line_no"], "MISSING_FIELD", f"Missing value(s) in: {absent}"
+        if keys[x["ticker"], x["quarter"]] > 1:
+            yield x["line_no"], "DUPLICATE_ROW", "Duplicate (ticker, quarter) record found in source data"
+        below = [(name, x[c]) for name, c in (("total equity", "total_equity_mm"), ("revenue", "revenue_mm")) if not missing(x[c]) and x[c] < 0]
+        if below:
+            yield x["line_no"], "NEGATIVE_EQUITY_OR_REVENUE", f"Negative {below[0][0]} ({below[0][1]:.1f}mm)"
+        eps = ratio(x["net_income_mm"], x["shares_out_mm"])
+        off = None if eps is None or missing(x["eps_reported"]) else ratio(abs(x["eps_reported"] - eps), abs(eps))
+        if off is not None and off > 0.02:
+            yield x["line_no"], "EPS_RECONCILIATION_MISMATCH", f"Reported EPS {x['eps_reported']:.2f} vs. computed {eps:.2f} (net income / shares out) — {off:.1%} mismatch"
+    for own in companies.values():
+        yield from series_flags(sorted(own, key=lambda x: (x["quarter"] is None, x["quarter"] or "", x["line_no"])))
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_report_equals_a_direct_version(spark, seed):
+    rng = random.Random(seed)
+    lines = []
+    for company in range(25):
+        level, price = rng.uniform(10, 5000), rng.uniform(5, 90)
+        for k in range(rng.randint(1, 30)):
+            level *= rng.gauss(1.02, 0.01)
+            price = price if rng.random() < 0.4 else rng.uniform(5, 90)
+            income, shares = level * rng.uniform(-0.1, 0.3), rng.choice([50.0, 80.0, 0.0 if seed else 40.0])
+            line = {
+                "ticker": f"C{company}" if company else None,
+                "quarter": None if rng.random() < 0.02 else f"{2015 + k // 4}Q{k % 4 + 1}",
+                "revenue_mm": level * (40 if rng.random() < 0.02 else 1),
+                "net_income_mm": income,
+                "total_equity_mm": level * rng.choice([2, 3, -1, 2]),
+                "total_assets_mm": level * 5,
+                "shares_out_mm": shares,
+                "eps_reported": income / (shares or 1.0) * rng.choice([1, 1.01, 1.05, -1, 100]),
+                "quarter_end_price": price,
+            }
+            for measure in MEASURES:
+                if rng.random() < 0.02:
+                    line[measure] = rng.choice([None, NAN, 0.0])
+            lines += [line] * rng.choice([1] * 20 + [2])
+    lines = [x | {"line_no": n} for n, x in enumerate(rng.sample(lines, len(lines)))]
+    panel = spark.createDataFrame([tuple(x[c] for c in PANEL_SCHEMA.names) for x in lines], PANEL_SCHEMA)
+    got = rules.flag_details(panel).select("line_no", "exception_type", "reason").collect()
+    assert Counter(map(tuple, got)) == Counter(direct_flags(lines))
+    assert len({r.exception_type for r in got}) == 6
+
+
+def prices(spark, values):
+    """One company's quarters with these prices."""
+    return spark.createDataFrame([(n, "P", f"{1990 + n}Q4", *[None] * 6, v) for n, v in enumerate(values)], PANEL_SCHEMA)
+
+
+@pytest.mark.parametrize("least", [2, 3, 5])
+def test_runs_count_from_exactly_the_given_length(spark, least):
+    values = [7.0] * (least - 1) + [8.0] * least + [None] * least + [NAN] * least + [8.0]
+    flagged = rules.rule_stale_price(prices(spark, values), min_consecutive=least).collect()
+    assert sorted(r.line_no for r in flagged) == list(range(least - 1, 2 * least - 1))
+    assert all(f">= {least} consecutive" in r.reason for r in flagged)
+
+
+def test_a_difference_of_exactly_the_tolerance_passes(spark):
+    eps = [5.0, math.nextafter(5.0, 6), 3.0, math.nextafter(3.0, 2), -4.0]
+    lines = [(n, None, None, None, 8.0, None, None, 2.0, e, None) for n, e in enumerate(eps)]
+    flagged = rules.rule_eps_reconciliation(spark.createDataFrame(lines, PANEL_SCHEMA), tolerance=0.25).collect()
+    assert sorted(r.line_no for r in flagged) == [1, 3, 4]
+
+
+def test_growth_of_exactly_k_deviations_passes(spark):
+    revenue = [1.0] * 4 + [1.0, 2.0, 3.0, 2.0]  # growth 0, 1, 2, 1: mean 1, and 0 and 2 lie sqrt(3/2) deviations off
+    panel = spark.createDataFrame([(n, "G", f"{2000 + n}Q1", v, *[None] * 6) for n, v in enumerate(revenue)], PANEL_SCHEMA)
+    counts = [rules.rule_yoy_outlier(panel, std_threshold=k).count() for k in (1.22, 1.23)]
+    assert counts == [2, 0]
+
+
+def test_missing_revenue_is_carried_forward_unless_told_otherwise(spark):
+    revenue = [3.0] * 20 + [None, 3.0, 3.0, 3.0, 90.0]
+    panel = spark.createDataFrame([(n, "F", f"{2000 + n}Q1", v, *[None] * 6) for n, v in enumerate(revenue)], PANEL_SCHEMA)
+    assert [r.line_no for r in rules.rule_yoy_outlier(panel).collect()] == [24]
+    assert rules.rule_yoy_outlier(panel, fill_missing=False).collect() == []
+
+
+def test_a_rule_of_the_user_adds_its_flags(spark, data_dir):
+    from panelcheck.sources.tables import read_table
 
+    def cheap(df):
+        return df.filter("quarter_end_price < 3").withColumns({"exception_type": F.lit("CHEAP"), "reason": F.lit("below 3")})
 
-def test_empty_report_keeps_columns(spark):
-    out = rules.exception_report(panel(spark, dict(quarter_end_price=1.0)))
-    assert out.count() == 0
-    assert out.columns == ["ticker", "quarter", "exception_type", "reason"]
+    panel = read_table(spark, str(data_dir / "sf0.01"), "quarter_panel")
+    more = rules.exception_report(panel, extra_rules=[cheap, rules.rule_assets_below_equity]).groupBy("exception_type").count().collect()
+    counts = {r.exception_type: r["count"] for r in more}
+    assert counts["CHEAP"] == panel.filter("quarter_end_price < 3").count() > 0
+    assert sum(n for t, n in counts.items() if t not in ("CHEAP", "ASSETS_BELOW_EQUITY")) == rules.exception_report(panel).count()
 
 
 def test_one_pass_report_equals_union_of_rules(spark, data_dir):
@@ -308,13 +189,6 @@ def test_tickers_do_not_affect_each_other(spark, data_dir):
     assert alone.exceptAll(full).count() == 0 and full.exceptAll(alone).count() == 0
 
 
-def test_user_rules_join_the_report(spark):
-    p = panel(spark, dict(total_assets_mm=100.0))
-    out = rules.exception_report(p, extra_rules=[rules.rule_assets_below_equity]).collect()
-    assert [r.exception_type for r in out] == ["ASSETS_BELOW_EQUITY"]
-    assert out[0].reason == "Total assets (100.0mm) below total equity (2000.0mm)"
-
-
 def formatted_plan(spark, df) -> str:
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     return df._jdf.queryExecution().explainString(mode)
@@ -341,21 +215,7 @@ def test_report_plan_shuffles_only_series_columns_and_runs_no_python(spark, data
     assert any("PushedFilters: [IsNull(ticker)]" in b for b in scans)
 
 
-def test_growth_without_forward_fill_leaves_gaps_missing(spark):
-    revenue = [1000.0] * 14 + [10000.0]
-    revenue[10] = None
-    p = series(spark, quarters(2020, 15), revenue_mm=revenue)
-    filled = rules.rule_yoy_outlier(p).collect()
-    unfilled = rules.rule_yoy_outlier(p, fill_missing=False).collect()
-    assert [r.quarter for r in filled] == ["2023Q3"]
-    # the spike's base is the missing quarter, so it has no growth; the rest are all 0
-    assert unfilled == []
-    report = rules.exception_report(p, fill_missing=False)
-    assert report.filter("exception_type = 'YOY_GROWTH_OUTLIER'").count() == 0
-
-
 def test_building_a_report_starts_no_job(spark):
-    p = series(spark, quarters(2020, 15))
     spark.sparkContext.setJobGroup("report-plan", "jobs started while the report is planned")
-    rules.exception_report(p)
+    rules.exception_report(prices(spark, [1.0] * 9))
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("report-plan")
