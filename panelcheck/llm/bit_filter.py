@@ -15,7 +15,7 @@ def bit_filter(ids: DataFrame, column: str) -> np.ndarray:
     place = F.pmod(column, F.lit(BITS)) + 1
     parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     out = np.zeros(BITS // 8, np.uint8)
-    for r in parts.toLocalIterator():  # Spark counts the parts from 1
+    for r in parts.collect():  # no more than the filter's size; Spark counts the parts from 1
         out[(r.part - 1) * 4096 : r.part * 4096] = np.frombuffer(r.bits, np.uint8)
     return out
 

@@ -221,23 +221,25 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     smallest doc_id that links reach. Texts without words are linked with nothing. Repeated rows stay repeated;
     rows without a doc_id link others but never name a component; other columns are ignored.
 
-    Equal sets count as one. In each list, sets are first compared with the list's smallest id only, which joins
-    most copies; then all pairs are compared that are still in different components and share enough lists.
+    Equal sets count as one. In each list, sets are first compared with two of its members only, others in every list,
+    which joins nearly all copies; then all pairs are compared that are still in different components and share enough
+    lists.
     """
     docs = docs.select("doc_id", "text")
     members = _stored(docs.mapInArrow(_members, _MEMBERS), "members")
     in_list = Window.partitionBy("key")
-    lists = docs.select("text").mapInArrow(_keys, "key long, set_id long").withColumns({"first": F.min("set_id").over(in_list), "last": F.max("set_id").over(in_list)})
-    lists = _stored(lists.filter("first != last").select("key", "set_id", "first").distinct(), "lists")
+    mixed = F.col("set_id").bitwiseXOR(F.col("key"))  # orders each list in its own way, so that lists have different ends
+    lists = docs.select("text").mapInArrow(_keys, "key long, set_id long").withColumns({"first": F.min(mixed).over(in_list), "last": F.max(mixed).over(in_list)})
+    ends = [F.col(c).bitwiseXOR(F.col("key")).alias(c) for c in ("first", "last")]
+    lists = _stored(lists.filter("first != last").select("key", "set_id", *ends).distinct(), "lists")
 
     marks = members.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("fewest").alias("fewest"), *[F.first(s).alias(s) for s in _MARKS])
     marks = _stored(marks.join(lists.select("set_id").distinct(), "set_id", "left_semi"), "marks")
 
-    shared = lists.filter("set_id != first").groupBy(F.col("set_id").alias("a_set_id"), F.col("first").alias("b_set_id")).agg(F.count("*").alias("n"))
-    enough = F.col("n") >= F.least("a_fewest", "b_fewest")
-    shared = shared.join(_named(marks, "a"), "a_set_id").join(_named(marks, "b"), "b_set_id").filter(_may_be_similar() & enough)
-    nearest = shared.groupBy(F.col("a_set_id").alias("a")).agg(F.max_by("b_set_id", F.struct("n", "b_set_id")).alias("b"))
-    links = _stored(_similar(docs, _stored(nearest, "pairs")), "links")
+    met = lists.select(F.col("set_id").alias("a_set_id"), F.explode(F.array("first", "last")).alias("b_set_id")).filter("a_set_id != b_set_id").distinct()
+    met = met.join(_named(marks, "a"), "a_set_id").join(_named(marks, "b"), "b_set_id").filter(_may_be_similar())
+    met = met.select(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b")).distinct()
+    links = _stored(_similar(docs, _stored(met, "pairs")), "links")
     groups = connected_components(links)
 
     left = lists.select("key", "set_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
@@ -246,6 +248,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     a, b = _named(left, "a"), _named(left, "b")
     open_pair = (F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_group") != F.col("b_group"))
     rest = a.join(b, (a["key"] == b["key"]) & open_pair & _may_be_similar()).groupBy(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
+    enough = F.col("n") >= F.least("a_fewest", "b_fewest")
     rest = rest.agg(F.count("*").alias("n"), F.first("a_fewest").alias("a_fewest"), F.first("b_fewest").alias("b_fewest")).filter(enough).select("a", "b")
     groups = connected_components(links.union(_similar(docs, _stored(rest, "pairs"))))
 
