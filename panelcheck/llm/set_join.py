@@ -116,17 +116,23 @@ def join_keys(grams: np.ndarray) -> np.ndarray:
 
 
 def fewest_shared(grams: np.ndarray) -> int:
-    """The fewest keys that this set has in common with any similar one of no smaller count.
+    """The fewest keys that this set has in common with any similar one.
 
-    Of the slices compared, at most the difference disagree, and no more are empty in both than are empty here.
+    The smaller of two similar sets says how many slices both compare. At most the difference disagree of these, and no
+    more are empty in both than are empty here.
     """
     n, least = len(grams), 1 << 30
     if n <= small_limit():
         return 1
-    for _, slices, difference in _size_groups(n):
+    for k, (high, slices, difference) in enumerate(_size_groups(n)):
         place = ((grams >> np.uint64(32)) % np.uint64(slices)).astype(np.int64)
-        full = np.count_nonzero(np.bincount(place, minlength=slices)[: _slices(difference)])
-        least = min(least, full - difference)
+        full = np.cumsum(np.bincount(place, minlength=slices)[: _slices(difference)] > 0)
+        least = min(least, int(full[-1]) - difference)
+        if k == 0:  # where smaller partners meet this set
+            partner = np.arange(ceil(PERCENT * n / 100), n + 1)
+            theirs = (100 - PERCENT) * (partner + np.maximum(partner, np.minimum(high, 100 * partner // PERCENT))) // (100 + PERCENT)
+            compared = np.minimum(theirs + 4 + theirs // 5, len(full))
+            least = min(least, int((full[compared - 1] - (100 - PERCENT) * (partner + n) // (100 + PERCENT)).min()))
     return max(1, least)
 
 
@@ -210,6 +216,12 @@ def _may_be_similar() -> Column:
     return sizes & ((100 + PERCENT) * differing <= (100 - PERCENT) * size)
 
 
+def _open_lists(lists: DataFrame) -> DataFrame:
+    """Entries of the lists whose sets are in more than one group."""
+    in_list = Window.partitionBy("key")
+    return lists.withColumns({"low": F.min("group").over(in_list), "high": F.max("group").over(in_list)}).filter("low != high").drop("low", "high")
+
+
 def _named(df: DataFrame, side: str) -> DataFrame:
     return df.select(*[F.col(c).alias(c if c == "key" else f"{side}_{c}") for c in df.columns])
 
@@ -222,8 +234,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     rows without a doc_id link others but never name a component; other columns are ignored.
 
     Equal sets count as one. In each list, sets are first compared with two of its members only, others in every list,
-    which joins nearly all copies; then all pairs are compared that are still in different components and share enough
-    lists.
+    which joins nearly all copies. Then all pairs are compared that are still in different components and meet in a list
+    that is not crowded: if a set shares at least k lists with every similar one, it can leave its k - 1 most crowded
+    lists, as two similar sets both stay in the least crowded list that they share.
     """
     docs = docs.select("doc_id", "text")
     members = _stored(docs.mapInArrow(_members, _MEMBERS), "members")
@@ -243,13 +256,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
 
     left = lists.select("key", "set_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-    left = left.withColumns({"low": F.min("group").over(in_list), "high": F.max("group").over(in_list)}).filter("low != high").drop("low", "high")
-    left = _stored(left.join(marks, "set_id"), "open-lists")
+    left = _open_lists(left).withColumn("crowd", F.count("*").over(in_list)).join(marks, "set_id")
+    crowded_first = Window.partitionBy("set_id").orderBy(F.desc("crowd"), "key")
+    left = left.withColumn("nth", F.row_number().over(crowded_first)).filter("nth >= fewest").drop("crowd", "nth")
+    left = _stored(_open_lists(left), "open-lists")
     a, b = _named(left, "a"), _named(left, "b")
     open_pair = (F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_group") != F.col("b_group"))
-    rest = a.join(b, (a["key"] == b["key"]) & open_pair & _may_be_similar()).groupBy(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
-    enough = F.col("n") >= F.least("a_fewest", "b_fewest")
-    rest = rest.agg(F.count("*").alias("n"), F.first("a_fewest").alias("a_fewest"), F.first("b_fewest").alias("b_fewest")).filter(enough).select("a", "b")
+    rest = a.join(b, (a["key"] == b["key"]) & open_pair & _may_be_similar()).select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct()
     groups = connected_components(links.union(_similar(docs, _stored(rest, "pairs"))))
 
     smallest = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
