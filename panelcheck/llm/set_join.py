@@ -26,7 +26,7 @@ from panelcheck.llm.hashing import lower_ascii, mix, shingles, text_bytes, word_
 #: Similar means 100 * shared >= PERCENT * all shingles of both.
 PERCENT = 80
 #: Words of 64 bits in a set's parity sketch.
-SKETCH = 16
+SKETCH = 32
 #: Reading a list entry and checking a pair cost about this many times as much as writing a subset.
 LIST_COST = 8
 _MARKS = [f"s{i}" for i in range(SKETCH)]
@@ -256,10 +256,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
 
     left = lists.select("key", "set_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-    left = _open_lists(left).withColumn("crowd", F.count("*").over(in_list)).join(marks, "set_id")
+    left = _open_lists(left).withColumn("crowd", F.count("*").over(in_list)).join(marks.select("set_id", "fewest"), "set_id")
     crowded_first = Window.partitionBy("set_id").orderBy(F.desc("crowd"), "key")
-    left = left.withColumn("nth", F.row_number().over(crowded_first)).filter("nth >= fewest").drop("crowd", "nth")
-    left = _stored(_open_lists(left), "open-lists")
+    left = left.withColumn("nth", F.row_number().over(crowded_first)).filter("nth >= fewest").drop("crowd", "nth", "fewest")
+    left = _stored(_open_lists(left).join(marks, "set_id"), "open-lists")
     a, b = _named(left, "a"), _named(left, "b")
     open_pair = (F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_group") != F.col("b_group"))
     rest = a.join(b, (a["key"] == b["key"]) & open_pair & _may_be_similar()).select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct()
