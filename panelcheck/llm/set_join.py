@@ -116,23 +116,17 @@ def join_keys(grams: np.ndarray) -> np.ndarray:
 
 
 def fewest_shared(grams: np.ndarray) -> int:
-    """The fewest keys that this set has in common with any similar one.
+    """The fewest keys that this set has in common with any similar one of no smaller count.
 
-    The smaller of two similar sets says how many slices both compare. At most the difference disagree of these, and no
-    more are empty in both than are empty here.
+    Of the slices compared, at most the difference disagree, and no more are empty in both than are empty here.
     """
     n, least = len(grams), 1 << 30
     if n <= small_limit():
         return 1
-    for k, (high, slices, difference) in enumerate(_size_groups(n)):
+    for _, slices, difference in _size_groups(n):
         place = ((grams >> np.uint64(32)) % np.uint64(slices)).astype(np.int64)
-        full = np.cumsum(np.bincount(place, minlength=slices)[: _slices(difference)] > 0)
-        least = min(least, int(full[-1]) - difference)
-        if k == 0:  # where smaller partners meet this set
-            partner = np.arange(ceil(PERCENT * n / 100), n + 1)
-            theirs = (100 - PERCENT) * (partner + np.maximum(partner, np.minimum(high, 100 * partner // PERCENT))) // (100 + PERCENT)
-            compared = np.minimum(theirs + 4 + theirs // 5, len(full))
-            least = min(least, int((full[compared - 1] - (100 - PERCENT) * (partner + n) // (100 + PERCENT)).min()))
+        full = np.count_nonzero(np.bincount(place, minlength=slices)[: _slices(difference)])
+        least = min(least, full - difference)
     return max(1, least)
 
 
@@ -208,10 +202,10 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def _may_be_similar() -> Column:
+def _may_be_similar(words: list[str] = _MARKS) -> Column:
     """Rules pairs out by their sizes and by their sketches, which differ in no more bits than the sets."""
     size = F.col("a_n") + F.col("b_n")
-    differing = sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in _MARKS), F.lit(0))
+    differing = sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in words), F.lit(0))
     sizes = 100 * F.least("a_n", "b_n") >= PERCENT * F.greatest("a_n", "b_n")
     return sizes & ((100 + PERCENT) * differing <= (100 - PERCENT) * size)
 
@@ -233,36 +227,34 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     smallest doc_id that links reach. Texts without words are linked with nothing. Repeated rows stay repeated;
     rows without a doc_id link others but never name a component; other columns are ignored.
 
-    Equal sets count as one. In each list, sets are first compared with two of its members only, others in every list,
-    which joins nearly all copies. Then all pairs are compared that are still in different components and meet in a list
-    that is not crowded: if a set shares at least k lists with every similar one, it can leave its k - 1 most crowded
-    lists, as two similar sets both stay in the least crowded list that they share.
+    Equal sets count as one. In each list, sets are first compared with one member only, another in every list, which
+    joins nearly all copies. Then all pairs are compared that are still in different components and share enough lists.
     """
     docs = docs.select("doc_id", "text")
     members = _stored(docs.mapInArrow(_members, _MEMBERS), "members")
     in_list = Window.partitionBy("key")
-    mixed = F.col("set_id").bitwiseXOR(F.col("key"))  # orders each list in its own way, so that lists have different ends
+    mixed = F.col("set_id").bitwiseXOR(F.col("key"))  # orders each list in its own way, so that lists begin with different sets
     lists = docs.select("text").mapInArrow(_keys, "key long, set_id long").withColumns({"first": F.min(mixed).over(in_list), "last": F.max(mixed).over(in_list)})
-    ends = [F.col(c).bitwiseXOR(F.col("key")).alias(c) for c in ("first", "last")]
-    lists = _stored(lists.filter("first != last").select("key", "set_id", *ends).distinct(), "lists")
+    lists = _stored(lists.filter("first != last").select("key", "set_id", F.col("first").bitwiseXOR(F.col("key")).alias("first")).distinct(), "lists")
 
     marks = members.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("fewest").alias("fewest"), *[F.first(s).alias(s) for s in _MARKS])
     marks = _stored(marks.join(lists.select("set_id").distinct(), "set_id", "left_semi"), "marks")
 
-    met = lists.select(F.col("set_id").alias("a_set_id"), F.explode(F.array("first", "last")).alias("b_set_id")).filter("a_set_id != b_set_id").distinct()
-    met = met.join(_named(marks, "a"), "a_set_id").join(_named(marks, "b"), "b_set_id").filter(_may_be_similar())
+    met = lists.filter("set_id != first").select(F.col("set_id").alias("a_set_id"), F.col("first").alias("b_set_id")).distinct()
+    half = SKETCH // 2  # folded sketches of half the size are enough here
+    folded = marks.select("set_id", "n", *[F.col(_MARKS[i]).bitwiseXOR(F.col(_MARKS[i + half])).alias(_MARKS[i]) for i in range(half)])
+    met = met.join(_named(folded, "a"), "a_set_id").join(_named(folded, "b"), "b_set_id").filter(_may_be_similar(_MARKS[:half]))
     met = met.select(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b")).distinct()
     links = _stored(_similar(docs, _stored(met, "pairs")), "links")
     groups = connected_components(links)
 
     left = lists.select("key", "set_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-    left = _open_lists(left).withColumn("crowd", F.count("*").over(in_list)).join(marks.select("set_id", "fewest"), "set_id")
-    crowded_first = Window.partitionBy("set_id").orderBy(F.desc("crowd"), "key")
-    left = left.withColumn("nth", F.row_number().over(crowded_first)).filter("nth >= fewest").drop("crowd", "nth", "fewest")
     left = _stored(_open_lists(left).join(marks, "set_id"), "open-lists")
     a, b = _named(left, "a"), _named(left, "b")
     open_pair = (F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_group") != F.col("b_group"))
-    rest = a.join(b, (a["key"] == b["key"]) & open_pair & _may_be_similar()).select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct()
+    rest = a.join(b, (a["key"] == b["key"]) & open_pair & _may_be_similar()).groupBy(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
+    rest = rest.agg(F.count("*").alias("n"), F.first("a_fewest").alias("a_fewest"), F.first("b_fewest").alias("b_fewest"))
+    rest = rest.filter(F.col("n") >= F.least("a_fewest", "b_fewest")).select("a", "b")
     groups = connected_components(links.union(_similar(docs, _stored(rest, "pairs"))))
 
     smallest = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))

@@ -44,7 +44,7 @@ def test_groups_equal_those_of_all_pairs(spark, seed):
     assert sorted(map(tuple, set_join.similar_groups(docs).collect())) == direct_groups(texts)
 
 
-def test_similar_sets_share_as_many_keys_as_both_count_on():
+def test_similar_sets_share_as_many_keys_as_they_count_on():
     rng = np.random.default_rng(5)
     for _ in range(1500):
         n = int(rng.choice([8, 15, 40, 130, 700, 3000]) * rng.uniform(1, 1.4))
@@ -55,7 +55,7 @@ def test_similar_sets_share_as_many_keys_as_both_count_on():
         shared = len(np.intersect1d(grams, other))
         if 100 * shared >= 80 * (len(grams) + len(other) - shared):
             keys = len(np.intersect1d(set_join.join_keys(grams), set_join.join_keys(other)))
-            assert keys >= max(set_join.fewest_shared(grams), set_join.fewest_shared(other))
+            assert keys >= min(set_join.fewest_shared(grams), set_join.fewest_shared(other))
 
 
 def test_no_documents(spark):
