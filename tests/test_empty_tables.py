@@ -9,8 +9,8 @@ import pytest
 
 from panelcheck.plans import queries
 
-TABLES = ["quarter_panel", "price_bars", "income_items", "balance_items", "company_info", "basket", "fault_edits", "flag_reviews"]
-SKIP = {"panel", "report", "feeds", "edits", "default_as_of"}
+TABLES = ["quarter_panel", "price_bars", "income_items", "balance_items", "company_info", "basket", "fault_edits", "flag_reviews", "flag_verdicts", "fx_rates"]
+SKIP = {"all_verdicts", "panel", "report", "feeds", "edits", "default_as_of"}
 JOBS = sorted(
     name
     for name, fn in inspect.getmembers(queries, inspect.isfunction)
