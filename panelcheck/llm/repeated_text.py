@@ -1,12 +1,13 @@
 """Removes long strings that occur more than once anywhere in a corpus.
 
 Every window of WINDOW bytes has an anchor: the smallest hash of the shorter strings in it. Equal windows have
-equal anchors, so only stretches whose anchor occurs again are compared, and all stretches of an anchor meet in
-one shard. Each shard sorts their suffixes by Larsson-Sadakane refinement, after which neighbours have the same
-rank exactly when they share a whole window.
+equal anchors, so only stretches whose anchor occurs again are compared. They are dealt into shards of about
+SHARD_BYTES. Each shard gets a suffix array by Larsson-Sadakane refinement; Kasai's common prefixes then tell which
+neighbours share a whole window.
 
-A passage that many texts hold in different surroundings gives its anchor too many stretches for one shard. Those are
-compared window by window instead: equal windows have equal hashes, which spread over all tasks and are only sorted.
+An anchor with more stretches than one shard holds is dealt over several. Each of them orders its different windows
+by hash, cuts the order by binary search at points that all shards share, and equal cuts are merged. A window goes
+into the merge once for each shard, however often it occurs there.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,14 +25,13 @@ from panelcheck.llm.bit_filter import bit_filter, maybe_in
 from panelcheck.llm.hashing import SpanHasher, join_ranges, text_bytes
 
 WINDOW, GRAM = 200, 50
-#: Bytes whose suffixes are sorted together.
-SHARD_BYTES = 4_000_000
-#: Anchors with more bytes of different stretches are compared window by window.
-ANCHOR_BYTES = 1_000_000
-#: Windows hashed at once.
-PIECE = 1_000_000
+#: Bytes whose suffixes are sorted together; longer stretches are cut into overlapping pieces.
+SHARD_BYTES = 1_000_000
+#: Neighbouring suffixes whose common prefixes one lane of the comparison finds.
+LANE = 512
 _STRETCHES = "anchor long, content long, text_id long, start int, end int, inner boolean"
-_PARTS = "anchor long, window long, text_id long, start int, bytes binary"
+_MATCHES = "text_id long, start int, end int, anchor long, cut long, windows binary"
+_WINDOWS = np.dtype([("hash", "<u8"), ("text_id", "<i8"), ("start", "<i4")])
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -83,132 +81,155 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content), pa.array(own), pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(inner)], ["anchor", "content", "text_id", "start", "end", "inner"])
 
 
-def suffix_ranks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Places of the given positions in the order of their first WINDOW bytes, by Larsson-Sadakane refinement.
+def suffix_array(data: np.ndarray) -> np.ndarray:
+    """Every position in the order of the text from there on, by Larsson-Sadakane refinement.
 
-    Ranks by 8 bytes are doubled up to 128; ranks at two places that overlap then cover the window exactly. Each
-    step only sorts the suffixes that still share their rank.
+    Ranks by 8 bytes are doubled until all differ. Each step only sorts the suffixes that still share their rank.
     """
-    padded = np.concatenate([data, np.zeros(WINDOW + 8, np.uint8)])
-    key = np.zeros(len(data), np.uint64)
+    n = len(data)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    key = np.zeros(n, np.uint64)
     for k in range(8):
-        key = key << np.uint64(8) | padded[k : k + len(data)]
+        key = key << np.uint64(8) | padded[k : k + n]
     order = np.argsort(key)
-    new = np.concatenate([[True], key[order][1:] != key[order][:-1]])
-    rank = np.empty(len(data), np.int64)
-    rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(data)), 0))
-    for shift in (8, 16, 32, 64):
-        size = np.bincount(rank, minlength=len(data))
-        rank = _refine(rank, np.flatnonzero(size[rank] > 1), shift)
-    return _refine(rank, starts, WINDOW - 128)[starts]
+    key = key[order]
+    new = np.concatenate([[True], key[1:] != key[:-1]])
+    rank = np.empty(n, np.int32)
+    rank[order] = np.maximum.accumulate(np.where(new, np.arange(n, dtype=np.int32), 0))
+    open_, shift = order[~new | ~np.append(new[1:], True)], 8
+    while len(open_):
+        open_ = _refine(rank, open_, shift)
+        shift *= 2
+    order[rank] = np.arange(n)
+    return order
 
 
 def _refine(rank: np.ndarray, open_: np.ndarray, shift: int) -> np.ndarray:
-    """Splits each group of equal ranks by the rank ``shift`` bytes further on."""
-    if not len(open_):
-        return rank
-    next_ = np.where(open_ + shift < len(rank), rank[np.minimum(open_ + shift, len(rank) - 1)] + 1, 0)
-    pair = rank[open_] * (len(rank) + 1) + next_
+    """Splits each group of equal ranks by the rank ``shift`` bytes further on; returns what still shares a rank."""
+    n = len(rank)
+    next_ = np.where(open_ + shift < n, rank[np.minimum(open_ + shift, n - 1)] + 1, 0)
+    pair = rank[open_] * np.int64(n + 1) + next_
     order = np.argsort(pair)
     pair, at = pair[order], open_[order]
-    group = rank[at]
-    place = np.arange(len(at))
+    group, place = rank[at], np.arange(len(at))
+    new_pair = np.concatenate([[True], pair[1:] != pair[:-1]])
     group_start = np.maximum.accumulate(np.where(np.concatenate([[True], group[1:] != group[:-1]]), place, 0))
-    pair_start = np.maximum.accumulate(np.where(np.concatenate([[True], pair[1:] != pair[:-1]]), place, 0))
-    out = rank.copy()
-    out[at] = group + pair_start - group_start
-    return out
+    rank[at] = group + np.maximum.accumulate(np.where(new_pair, place, 0)) - group_start
+    return at[~new_pair | ~np.append(new_pair[1:], True)]
+
 
+def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each place in a suffix array, the bytes shared with the suffix before it, counted up to WINDOW.
 
-def repeated_windows(parts: list[bytes]) -> list[tuple[int, int, int]]:
-    """(part, start, end) of every run of bytes that windows occurring more than once in the parts cover."""
+    By Kasai's rule the next position of the text shares at most one byte less. Lanes of LANE positions advance
+    together.
+    """
+    n = len(data)
+    padded = np.concatenate([data, np.zeros(WINDOW + 1, np.uint8)])
+    before = np.zeros(n, np.int64)
+    before[order[1:]] = order[:-1]
+    limit = np.minimum(n - np.maximum(np.arange(n), before), WINDOW)
+    limit[order[0]] = 0
+    shared = np.zeros(n, np.int16)
+    at = np.arange(0, n, LANE)
+    stop, same = np.minimum(at + LANE, n), np.zeros(len(at), np.int64)
+    while len(at):
+        grows = (same < limit[at]) & (padded[at + same] == padded[before[at] + same])
+        shared[at] = same
+        same = np.where(grows, same + 1, np.maximum(same - 1, 0))
+        at = at + ~grows
+        if (at == stop).any():
+            left = at < stop
+            at, stop, same = at[left], stop[left], same[left]
+    return shared[order]
+
+
+def equal_windows(parts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Part, start and label of every window in the parts; equal windows have equal labels."""
     size = np.array([len(p) for p in parts])
     data = np.frombuffer(b"".join(parts), np.uint8)
-    first, count = np.cumsum(size) - size, size - WINDOW + 1
-    owner = np.repeat(np.arange(len(parts)), count)
-    starts = np.arange(int(count.sum())) + (first - np.cumsum(count) + count)[owner]
-    rank = suffix_ranks(data, starts)
-    order = np.argsort(rank)
-    same = np.diff(rank[order]) == 0
-    twice = np.zeros(len(starts), bool)
-    twice[order[1:][same]] = True
-    twice[order[:-1][same]] = True
-    hit = np.flatnonzero(twice)
-    new = np.flatnonzero(np.concatenate([[True], (np.diff(hit) > 1) | (np.diff(owner[hit]) > 0)])) if len(hit) else hit
-    last = np.append(new[1:], len(hit)) - 1 if len(hit) else hit
-    own = owner[hit[new]]
-    return list(zip(own.tolist(), (starts[hit[new]] - first[own]).tolist(), (starts[hit[last]] - first[own] + WINDOW).tolist(), strict=True))
-
-
-def _window_rows(rows: list[tuple]) -> pa.RecordBatch:
-    """A row without bytes for each window of the given (anchor, text_id, start, bytes)."""
-    anchor, own, first, parts = zip(*rows, strict=True)
-    size = np.array([len(p) for p in parts])
     count = size - WINDOW + 1
-    at = join_ranges(np.cumsum(size) - size, count)
-    hashes = SpanHasher(np.frombuffer(b"".join(parts), np.uint8))(at, at + WINDOW).view(np.int64)
-    starts = join_ranges(np.array(first, np.int64), count).astype(np.int32)
-    columns = [np.repeat(np.array(anchor, np.int64), count), hashes, np.repeat(np.array(own, np.int64), count), starts]
-    return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.nulls(len(at), pa.binary())], ["anchor", "window", "text_id", "start", "bytes"])
-
-
-def _spread(one: DataFrame, crowded: Broadcast) -> DataFrame:
-    """Stretches as they are, with window 0; those of crowded anchors as single windows."""
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            split = maybe_in(crowded.value, batch.column("anchor").to_numpy())
-            whole = batch.filter(pa.array(~split))
-            yield whole.add_column(1, "window", pa.array(np.zeros(len(whole), np.int64)))
-            rows, size = [], 0
-            for anchor, own, start, data in zip(*(c.to_pylist() for c in batch.filter(pa.array(split)).columns), strict=True):
-                for at in range(0, len(data) - WINDOW + 1, PIECE):
-                    rows.append((anchor, own, start + at, data[at : at + PIECE + WINDOW - 1]))
-                    size += len(rows[-1][3])
-                    if size >= PIECE:
-                        yield _window_rows(rows)
-                        rows, size = [], 0
-            if rows:
-                yield _window_rows(rows)
-
-    return one.mapInArrow(spread, _PARTS)
-
-
-def _found(ids: list | np.ndarray, starts: list | np.ndarray, ends: list | np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], ["text_id", "start", "end"])
-
-
-def _equal_neighbours(rows: np.ndarray) -> pa.RecordBatch:
-    """Windows, as columns of (anchor, window, text_id, start), that have the same hashes as the one before or after."""
-    same = (rows[:2, 1:] == rows[:2, :-1]).all(axis=0)
-    twice = np.append(same, False) | np.append(False, same)
-    return _found(rows[2, twice], rows[3, twice], rows[3, twice] + WINDOW)
+    owner, start = np.repeat(np.arange(len(parts)), count), join_ranges(np.zeros(len(parts), np.int64), count)
+    order = suffix_array(data)
+    label = np.empty(len(data), np.int64)
+    label[order] = np.cumsum(common_prefixes(data, order) < WINDOW)
+    return owner, start, label[(np.cumsum(size) - size)[owner] + start]
+
+
+def _runs(owner: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Owner, start and end of the bytes that runs of neighbouring windows cover."""
+    new = np.ones(len(start), bool)
+    new[1:] = (np.diff(start) != 1) | (np.diff(owner) != 0)
+    return owner[new], start[new], start[np.append(new[1:], True)[: len(start)]] + WINDOW
+
+
+def _matches(text_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    none = [pa.nulls(len(start), kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
+    columns = [pa.array(text_id, pa.int64()), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), *none]
+    return pa.RecordBatch.from_arrays(columns, ["text_id", "start", "end", "anchor", "cut", "windows"])
+
+
+def _shard_matches(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """What repeats within a shard, and the ordered windows of each anchor that other shards hold too."""
+    anchor, shards, text_id, first = (np.array(c, np.int64) for c in list(zip(*rows, strict=True))[:4])
+    parts = [r[4] for r in rows]
+    owner, start, label = equal_windows(parts)
+    twice = np.bincount(label)[label] > 1
+    part, low, high = _runs(owner[twice], start[twice])
+    yield _matches(text_id[part], first[part] + low, first[part] + high)
+    for own in np.unique(anchor[shards > 1]):
+        mine = np.flatnonzero(anchor[owner] == own)
+        mine = mine[np.unique(label[mine], return_index=True)[1]]
+        size = np.array([len(p) for p in parts])
+        at = (np.cumsum(size) - size)[owner[mine]] + start[mine]
+        windows = np.empty(len(mine), _WINDOWS)
+        windows["hash"] = SpanHasher(np.frombuffer(b"".join(parts), np.uint8))(at, at + WINDOW)
+        windows["text_id"], windows["start"] = text_id[owner[mine]], first[owner[mine]] + start[mine]
+        windows = windows[np.argsort(windows["hash"])]
+        cuts = int(shards[anchor == own][0])
+        points = np.array([(k << 64) // cuts for k in range(1, cuts)], np.uint64)
+        blocks = np.split(windows, np.searchsorted(windows["hash"], points))
+        kept = [(k, b.tobytes()) for k, b in enumerate(blocks) if len(b)]
+        none = [pa.nulls(len(kept), kind) for kind in (pa.int64(), pa.int32(), pa.int32())]
+        columns = [*none, pa.array(np.full(len(kept), own)), pa.array([k for k, _ in kept], pa.int64()), pa.array([b for _, b in kept], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["text_id", "start", "end", "anchor", "cut", "windows"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by anchor and window; whole anchors are gathered into shards, single windows only meet the next."""
+    """Rows come sorted by anchor and shard number; small neighbouring groups are compared together."""
     rows: list[tuple] = []
-    size = 0
-    last = np.zeros((4, 0), np.int64)
+    size, last = 0, None
+    for batch in batches:
+        for anchor, shard, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if (anchor, shard) != last and size + len(row[-1]) > SHARD_BYTES // 2:
+                yield from _shard_matches(rows)
+                rows, size = [], 0
+            last = anchor, shard
+            rows.append((anchor, *row))
+            size += len(row[-1])
+    if rows:
+        yield from _shard_matches(rows)
+
 
-    def shard() -> pa.RecordBatch:
-        found = repeated_windows([r[3] for r in rows]) if rows else []
-        return _found(*zip(*[(rows[i][1], rows[i][2] + a, rows[i][2] + b) for i, a, b in found], strict=True)) if found else _found([], [], [])
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows that several shards hold; rows come sorted by anchor and cut."""
+    blocks: list[bytes] = []
+    last = None
+
+    def equal() -> pa.RecordBatch:
+        windows = np.frombuffer(b"".join(blocks), _WINDOWS)
+        windows = windows[np.argsort(windows["hash"], kind="stable")]
+        same = windows["hash"][1:] == windows["hash"][:-1]
+        windows = windows[np.append(same, False) | np.append(False, same)] if len(windows) else windows
+        return _matches(windows["text_id"], windows["start"], windows["start"] + WINDOW)
 
     for batch in batches:
-        single = batch.column("bytes").is_null()
-        windows = batch.filter(single)
-        if len(windows):
-            table = np.concatenate([last, np.array([windows.column(k).to_numpy() for k in range(4)], np.int64)], axis=1)
-            yield _equal_neighbours(table)
-            last = table[:, -1:]
-        for row in zip(*(c.to_pylist() for c in batch.filter(pc.invert(single)).drop_columns("window").columns), strict=True):
-            if size > SHARD_BYTES and row[0] != rows[-1][0]:
-                yield shard()
-                rows, size = [], 0
-            rows.append(row)
-            size += len(row[3])
-    yield shard()
+        for anchor, cut, block in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if (anchor, cut) != last:
+                yield equal()
+                blocks, last = [], (anchor, cut)
+            blocks.append(block)
+    yield equal()
 
 
 def _joined(ranges: DataFrame) -> DataFrame:
@@ -254,11 +275,18 @@ def _stretches_met_again(texts: DataFrame) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def _pieces(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cuts stretches into pieces of at most SHARD_BYTES windows: stretch, number within it, start and end."""
+    count = -(-(end - start - WINDOW + 1) // SHARD_BYTES)
+    stretch, number = np.repeat(np.arange(len(start)), count), join_ranges(np.zeros(len(start), np.int64), count)
+    first = start[stretch] + number * SHARD_BYTES
+    return stretch, number, first, np.minimum(end[stretch], first + SHARD_BYTES + WINDOW - 1)
+
+
 def _parts_to_compare(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """One of each open stretch with its bytes; rows with equal anchor and window are to be compared."""
-    context = texts.sparkSession.sparkContext
-    wanted = context.broadcast(bit_filter(found.filter("open").select("anchor"), "anchor"))
-    crowded = context.broadcast(bit_filter(found.filter(F.col("open") & (F.col("size") > ANCHOR_BYTES)).select("anchor"), "anchor"))
+    """One of each open stretch with its bytes, and which of its anchor's shards it belongs to."""
+    spark = texts.sparkSession
+    wanted = spark.sparkContext.broadcast(bit_filter(found.filter("open").select("anchor"), "anchor"))
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["anchor", "text_id", "start", "bytes", "content"]
@@ -272,14 +300,20 @@ def _parts_to_compare(texts: DataFrame, found: DataFrame) -> DataFrame:
                 anchor, content, start, end, _ = stretches(data)
                 use = np.flatnonzero(maybe_in(wanted.value, anchor))
                 if len(use):
-                    parts = [data[a:b].tobytes() for a, b in zip(start[use].tolist(), end[use].tolist(), strict=True)]
-                    yield pa.RecordBatch.from_arrays([pa.array(anchor[use]), pa.array(np.full(len(use), own)), pa.array(start[use].astype(np.int32)), pa.array(parts, pa.binary()), pa.array(content[use])], names)
+                    stretch, number, start, end = _pieces(start[use], end[use])
+                    parts = [data[a:b].tobytes() for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+                    use = use[stretch]
+                    yield pa.RecordBatch.from_arrays([pa.array(anchor[use]), pa.array(np.full(len(use), own)), pa.array(start.astype(np.int32)), pa.array(parts, pa.binary()), pa.array(content[use] + number)], names)
             if len(seen) > 1_000_000:
                 seen.clear()
 
     parts = texts.select("text_id", "text").mapInArrow(contents, "anchor long, text_id long, start int, bytes binary, content long")
     one = parts.groupBy("anchor", "content").agg(F.first(F.struct("text_id", "start", "bytes")).alias("x"))
-    return _spread(one.select("anchor", "x.*"), crowded)
+    folder = files.run_folder(spark, "shards")  # stored, so that its size decides how it is joined
+    many = found.filter(F.col("open") & (F.col("size") > SHARD_BYTES)).groupBy("anchor")
+    many.agg(F.ceil(F.max("size") / SHARD_BYTES).alias("shards")).write.parquet(folder)
+    one = one.join(spark.read.parquet(folder), "anchor", "left").withColumn("shards", F.coalesce("shards", F.lit(1)))
+    return one.select("anchor", F.pmod(F.xxhash64("content"), "shards").alias("shard"), "shards", "x.*")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -290,8 +324,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
     found = _stretches_met_again(texts)
-    sorted_ = _parts_to_compare(texts, found).repartition("anchor", "window").sortWithinPartitions("anchor", "window")
-    inner = _joined(sorted_.mapInArrow(_compare, "text_id long, start int, end int"))
-    ranges = found.filter("copies > 1").select("text_id", "start", "end").union(inner)
+    parts = _parts_to_compare(texts, found).repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
+    folder = files.run_folder(texts.sparkSession, "matches")
+    parts.mapInArrow(_compare, _MATCHES).write.parquet(folder)
+    matches = texts.sparkSession.read.parquet(folder)
+    blocks = matches.filter("windows IS NOT NULL").select("anchor", "cut", "windows")
+    merged = blocks.repartition("anchor", "cut").sortWithinPartitions("anchor", "cut").mapInArrow(_merge, _MATCHES)
+    ranges = found.filter("copies > 1").select("text_id", "start", "end")
+    ranges = ranges.union(matches.filter("windows IS NULL").select("text_id", "start", "end")).union(_joined(merged))
     lists = ranges.groupBy("text_id").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     return texts.join(lists, "text_id", "left").select("doc_id", "text", "ranges").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

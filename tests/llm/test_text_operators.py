@@ -65,9 +65,9 @@ def test_a_passage_in_many_surroundings_is_spread_and_cut(spark):
 
     texts = docs.select("text", F.xxhash64("text").alias("text_id"))
     parts = repeated_text._parts_to_compare(texts, repeated_text._stretches_met_again(texts))
-    by_anchor = parts.groupBy("anchor").agg(F.count_if(F.col("bytes").isNull()).alias("windows"), F.sum(F.length("bytes")).alias("size")).collect()
-    assert max(r.windows for r in by_anchor) > 100_000
-    assert max(r.size or 0 for r in by_anchor) <= repeated_text.ANCHOR_BYTES
+    shards = parts.groupBy("anchor", "shard").agg(F.sum(F.length("bytes")).alias("size")).collect()
+    assert max(Counter(r.anchor for r in shards).values()) > 1
+    assert max(r.size for r in shards) < 2 * repeated_text.SHARD_BYTES
 
     windows = Counter(hash(t[i : i + 200]) for _, t in rows for i in range(len(t) - 199))
     expected = {8000: ""}
@@ -77,6 +77,21 @@ def test_a_passage_in_many_surroundings_is_spread_and_cut(spark):
     assert {r.doc_id: bytes(r.kept).decode() for r in repeated_text.remove_repeats(docs).collect()} == expected
 
 
+def test_suffixes_are_in_order_with_their_common_prefixes():
+    rng = random.Random(8)
+    for text in (b"a", b"aaaa" * 300, b"\0\0x\0" * 90, b"abcab" * 250 + b"q", bytes(rng.choices(b"ab", k=1500))):
+        order = repeated_text.suffix_array(np.frombuffer(text, np.uint8))
+        assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+        direct = [0] + [min(len(os.path.commonprefix([text[i:], text[j:]])), repeated_text.WINDOW) for i, j in zip(order, order[1:])]
+        assert repeated_text.common_prefixes(np.frombuffer(text, np.uint8), order).tolist() == direct
+
+
+def test_a_stretch_longer_than_a_shard_is_cut_whole(spark):
+    files.ship_package(spark)
+    docs = spark.createDataFrame([(1, "a" * 2_500_000), (2, "b" * 150)], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in repeated_text.remove_repeats(docs).collect()} == {1: 2_500_000, 2: 0}
+
+
 def test_benchmark_passages_are_found_despite_case_and_marks(spark, documents):
     item = passage(30, 5)
     items = spark.createDataFrame([(1, item), (2, None), (3, passage(25, 6))], "item_id long, text string")
