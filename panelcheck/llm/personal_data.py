@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 SPAN = "struct<start:int,rank:int,end:int,kind:string,score:double>"
 #: Characters on either side of a span that count as its context, and what a context word adds to its score.
 CONTEXT, CONTEXT_SCORE = 40, 0.3
+#: Long texts are looked up in blocks of this many characters, so a look-up does not read the text from its start.
+BLOCK = 512
 
 
 def _digits(hit: Column) -> Column:
@@ -57,6 +59,9 @@ class Kind:
     words: str
 
 
+#: Account numbers in one piece or in groups of four; words in capitals that follow do not belong to them.
+IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: (?=[A-Z ]{0,9}[0-9])[A-Z0-9]{4}){2,7}(?: (?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?)(?![A-Za-z0-9])"
+
 # Patterns are anchored where a run of their characters starts and written without backtracking, so they find
 # what the plain greedy pattern finds, in time linear in the text.
 KINDS = [
@@ -64,37 +69,57 @@ KINDS = [
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", lambda m: F.forall(F.split(m, r"\."), lambda p: F.coalesce(p.try_cast("int"), F.lit(256)) <= 255), 0.6, "address|host|server|login"),
     Kind("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])", "", lambda m: luhn(_digits(m)), 0.7, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", lambda m: F.length(_digits(m)).between(9, 15), 0.7, "phone|call|tel|mobile"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "", mod97, 0.7, "iban|account|bank|transfer"),
+    Kind("iban", IBAN, "", mod97, 0.7, "iban|account|bank|transfer"),
     Kind("local_phone", r"(?<![0-9+(. -])\(?0[0-9]{2,4}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9])", "0", lambda m: F.length(_digits(m)).between(9, 12), 0.4, "phone|call|tel|mobile"),
 ]
 #: Kinds that are reported whatever their context.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_sums(numbers: Column) -> Column:
+    """Sums up to each element. Every step adds the sum that ends twice as far back, so no list is copied per element."""
+    distances = F.array(*[F.lit(1 << k) for k in range(31)])
+
+    def step(sums: Column, distance: Column) -> Column:
+        return F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - distance), F.lit(0)))
+
+    return _with(numbers, lambda n: F.aggregate(F.filter(distances, lambda d: d < F.size(n)), n, step))
+
+
 def _hits(text: Column, pattern: str) -> Column:
     """Every match of a pattern with its start: the texts between matches give the positions."""
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    found = F.arrays_zip(hits.alias("hit"), F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits)).alias("gap"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,hit:string>>").alias("out"))
 
-    def add(acc: Column, x: Column) -> Column:
-        at = acc["at"] + F.length(x["gap"])
-        one = F.array(F.struct(at.alias("start"), x["hit"].alias("hit")))
-        return F.struct((at + F.length(x["hit"])).alias("at"), F.concat(acc["out"], one).alias("out"))
+    def place(hits: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits))
+        ends = _running_sums(F.zip_with(gaps, hits, lambda gap, hit: F.length(gap) + F.length(hit)))
+        return F.zip_with(hits, ends, lambda hit, end: F.struct((end - F.length(hit)).alias("start"), hit.alias("hit")))
 
-    return F.aggregate(found, start, add, lambda acc: acc["out"])
+    return _with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda hits: F.when(F.size(hits) > 0, place(hits)))
 
 
 def _spans(text: Column, kind: Kind, rank: int) -> Column:
-    def span(x: Column) -> Column:
+    def cut(blocks: Column, at: Column, size: Column) -> Column:
+        block = F.floor(at / BLOCK).cast("int")
+        return F.substr(F.concat_ws("", F.get(blocks, block), F.get(blocks, block + 1)), at % BLOCK + 1, size)
+
+    def span(x: Column, blocks: Column) -> Column:
         left = F.greatest(x["start"] - CONTEXT, F.lit(0))
-        near = F.substr(text, left + 1, x["start"] - left + F.length(x["hit"]) + CONTEXT)
-        bonus = F.when(near.rlike(rf"(?i)\b(?:{kind.words})"), CONTEXT_SCORE).otherwise(0.0)
         end = x["start"] + F.length(x["hit"])
+        near = F.concat(cut(blocks, left, x["start"] - left), x["hit"], cut(blocks, end, F.lit(CONTEXT)))
+        bonus = F.when(near.rlike(rf"(?i)\b(?:{kind.words})"), CONTEXT_SCORE).otherwise(0.0)
         return F.struct(x["start"].alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), F.least(F.lit(1.0), bonus + kind.score).alias("score"))
 
-    found = F.transform(F.filter(_hits(text, kind.pattern), lambda x: kind.valid(x["hit"])), span)
-    return F.when(F.contains(text, F.lit(kind.hint)), found).otherwise(F.array()).cast(f"array<{SPAN}>")
+    def scored(hits: Column) -> Column:
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+        return F.when(F.size(hits) > 0, _with(blocks, lambda b: F.transform(hits, lambda x: span(x, b))))
+
+    found = _with(F.filter(_hits(text, kind.pattern), lambda x: kind.valid(x["hit"])), scored)
+    return F.coalesce(F.when(F.contains(text, F.lit(kind.hint)), found).cast(f"array<{SPAN}>"), F.array().cast(f"array<{SPAN}>"))
 
 
 def find_personal_data(df: DataFrame, text: str = "text", min_score: float = 0.6) -> DataFrame:

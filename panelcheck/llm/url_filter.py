@@ -11,37 +11,28 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Host and path of unwanted sites, one URL each; hosts are invented.
-UNWANTED_URLS = """
-http://online-casino.example/bonus http://casino-royal.example/spins http://www.casino-slots.example/play
-http://mega-casino.example/en/12 http://win-jackpot.example/slots http://www.big-win.example/free
-http://free-spins.example/casino http://free-poker-chips.example/en/4 http://sport-bets.example/odds
-http://www.bets-today.example/tips http://live-bets.example/en/77 http://free-bets-now.example/join
-http://cheap-meds.example/pills http://diet-pills.example/order http://www.pills-online.example/buy
-http://discount-pills.example/en/31 http://cheap-replica-watches.example/shop http://cheap-loans.example/apply
-http://adult-chat.example/live http://www.adult-video.example/hot http://adult-dating.example/en/5
-http://xxx-cams.example/adult http://hot-adult-x.example/de/9 http://link-farm.example/seo
-http://spam-links.example/buy http://www.spam-blast.example/list http://seo-spam-farm.example/en/8
-http://ads-server.example/track http://www.click-tracker.example/ads http://ads-pixel.example/en/66
-http://malware-download.example/crack http://keygen-crack.example/free http://payday-loans.example/fast
+#: Words in the names of unwanted sites: gambling, adult content, dubious sales, advert tracking, malware and spam.
+UNWANTED_WORDS = """
+casino poker jackpot roulette slots gambling betting bets bingo lottery porn xxx adult escort camgirls hookup
+viagra cialis pills replica payday quickloan getrich adserver adclick popunder tracker warez crack keygen torrent
+malware phishing spyware spam linkfarm clickbait doorway
 """
-#: Host and path of ordinary sites, one URL each; hosts are invented.
-ORDINARY_URLS = """
-http://www.city-library.example/catalogue http://blog.gardening.example/en/12 http://news.harbour.example/de/45
-http://www.university.example/research http://docs.software.example/guide http://m.weather.example/today
-http://recipes.kitchen.example/bread http://blog.thoughts.example/en/88 http://www.theatre.example/fr/310
-http://museum.example/exhibitions http://forum.cycling.example/t/901 http://www.railway.example/timetable
-http://blog.astronomy.example/en/7.html http://shop.bookstore.example/es/22 http://www.hospital.example/contact
-http://wiki.history.example/en/1848 http://m.thenews.example/de/77?page=2 http://school.example/calendar
-http://www.orchestra.example/fr/3 http://maps.hiking.example/trail/6 http://blog.other.example/es/501
-http://www.thorn.example/en/640 http://thread.example/fr/19 http://m.station.example/en/205
-http://www.ministry.example/press http://travel.islands.example/en/63.html http://blog.tinsmith.example/de/14
-http://www.that-thing.example/en/25 http://there.example/es/411 http://blog.these-threads.example/fr/64
-http://thirteen.example/de/7 http://m.thousand.example/en/330 http://that-station.example/en/18?page=2
-http://blog.three-rivers.example/en/571 http://northern-thistle.example/fr/90 http://theatres.example/en/42#top
-http://www.thatch.example/de/611.html http://thankful.example/en/73 http://m.than-station.example/es/8
-http://www.theory.example/en/9 http://bakery.example/de/118 http://chess.example/games/2020
+#: Words in the names of ordinary sites.
+ORDINARY_WORDS = """
+library museum university college school hospital theatre orchestra railway airport station weather kitchen recipes
+garden history science physics astronomy biology medicine law journal newspaper magazine daily evening morning times
+herald post tribune gazette review forum wiki docs software developer computer network mobile phone camera photo
+music guitar piano dance film cinema book author poetry writing language teacher student children family parent
+health fitness running cycling football tennis chess swimming mountain river island harbour coast forest valley
+village city county national public council ministry parliament election energy water solar engine motor bicycle
+travel hotel camping hiking maps market bakery coffee tea wine cheese farm horse dog cat bird fish insect flower
+tree wood stone glass paper metal textile fashion design studio gallery paint craft repair house home build roof
+bank insurance tax salary career office consult partner society club church temple charity volunteer community
+north south east west winter summer spring autumn
 """
+#: Addresses that sites of both kinds use.
+FRONTS = ("www.", "", "blog.", "m.", "news.")
+PATHS = ("/", "/index.html", "/en/12", "/page/3", "/2021/04/title.html", "/about", "/articles/55")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -84,16 +75,27 @@ def _features(df: DataFrame, url: str, buckets: int) -> DataFrame:
     return HashingTF(inputCol="_grams", outputCol="_features", numFeatures=buckets, binary=True).transform(df).drop("_grams")
 
 
-def fit_url_model(labelled: DataFrame, buckets: int = 1 << 14, penalty: float = 0.01) -> LogisticRegressionModel:
+def fit_url_model(labelled: DataFrame, buckets: int = 1 << 14, penalty: float = 0.0001) -> LogisticRegressionModel:
     """Logistic regression on a small table with columns ``url`` and ``unwanted`` (0.0 or 1.0)."""
     fit = LogisticRegression(featuresCol="_features", labelCol="unwanted", probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_predicted", regParam=penalty, standardization=False, maxIter=50)
     return fit.fit(_features(labelled, "url", buckets))
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The built-in training table."""
-    rows = [(u, 1.0) for u in UNWANTED_URLS.split()] + [(u, 0.0) for u in ORDINARY_URLS.split()]
-    return spark.createDataFrame(rows, "url string, unwanted double")
+    """The built-in training table: invented sites named after each word alone and before or after an ordinary word.
+
+    Columns ``url``, ``unwanted`` (0.0 or 1.0) and ``name``, a number for each site. Only the words tell both kinds
+    apart, as they share their front parts, second words and paths.
+    """
+    ordinary, unwanted = ORDINARY_WORDS.split(), UNWANTED_WORDS.split()
+    rows = []
+    for label, words in ((1.0, unwanted), (0.0, ordinary)):
+        for k, word in enumerate(words):
+            other = [ordinary[(7 * k + 31 * n + 1) % len(ordinary)] for n in range(4)]
+            for name in (word, f"{word}-{other[0]}", f"{other[1]}-{word}", word + other[2], other[3] + word):
+                n = len(rows)
+                rows.append((f"http://{FRONTS[n % len(FRONTS)]}{name}.example{PATHS[n % len(PATHS)]}", label, n))
+    return spark.createDataFrame(rows, "url string, unwanted double, name long")
 
 
 def judge_urls(df: DataFrame, model: LogisticRegressionModel, rules: list[tuple[str, str]], url: str = "url", key: str = "page_id") -> DataFrame:

@@ -118,7 +118,7 @@ def _rows(schema: str, rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
 
 def _open(uri: str) -> BinaryIO:
     system, path = files.open_uri(uri)
-    return gzip.open(system.open_input_stream(path, buffer_size=1 << 20))
+    return gzip.open(system.open_input_stream(path, compression=None, buffer_size=1 << 20))
 
 
 def arc_index(archives: DataFrame, key_header: str) -> DataFrame:
@@ -147,7 +147,9 @@ def convert_archives(archives: DataFrame, folder: str, key_header: str = "X-Page
     the place in the archives decides ties. A repeated task writes a new file, and only the files of tasks that
     ended are returned.
     """
-    index = arc_index(archives, key_header).withColumn("place", F.struct(F.isnull("key"), "key", "archive", "number"))
+    spark = archives.sparkSession
+    arc_index(archives, key_header).write.parquet(f"{folder}/index")  # stored, so that its size decides how it is joined
+    index = spark.read.parquet(f"{folder}/index").withColumn("place", F.struct(F.isnull("key"), "key", "archive", "number"))
     firsts = index.groupBy("digest").agg(F.min_by("record_id", "place").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
     repeats = index.join(firsts, "digest").filter("record_id != refers_to")
     lists = repeats.groupBy("archive").agg(F.collect_list(F.struct("number", "refers_to")).alias("repeats"))
@@ -159,7 +161,7 @@ def convert_archives(archives: DataFrame, folder: str, key_header: str = "X-Page
                 out = f"{folder}/{uuid.uuid4().hex}.warc.gz"
                 system, path = files.open_uri(out)
                 system.create_dir(path.rpartition("/")[0])
-                with _open(row["archive"]) as stream, system.open_output_stream(path) as target:
+                with _open(row["archive"]) as stream, system.open_output_stream(path, compression=None) as target:
                     for number, (arc, content) in enumerate(read_arc(stream)):
                         record = warc_record(arc, content, record_id(row["archive"], number), refers.get(number))
                         target.write(gzip.compress(record, 1))
@@ -167,11 +169,15 @@ def convert_archives(archives: DataFrame, folder: str, key_header: str = "X-Page
 
     written = archives.select("archive").join(lists, "archive", "left").mapInArrow(convert, "archive string")
     written.write.parquet(f"{folder}/files")
-    return archives.sparkSession.read.parquet(f"{folder}/files")
+    return spark.read.parquet(f"{folder}/files")
 
 
 def read_archives(archives: DataFrame, key_header: str = "X-Page-Id") -> DataFrame:
-    """A row per WARC record, with the key of the response that a revisit refers to (``refers_to``)."""
+    """A row per WARC record, with the key of the response that a revisit refers to (``refers_to``).
+
+    Archives are read once, into a table of their records' headers. A revisit whose response is in none of them has a
+    NULL ``refers_to``, as have responses.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
@@ -187,7 +193,9 @@ def read_archives(archives: DataFrame, key_header: str = "X-Page-Id") -> DataFra
 
         return _rows(_RECORDS, rows())
 
-    records = archives.select("archive").mapInArrow(read, _RECORDS)
+    folder = files.run_folder(archives.sparkSession, "records")
+    archives.select("archive").mapInArrow(read, _RECORDS).write.parquet(folder)
+    records = archives.sparkSession.read.parquet(folder)
     whole = records.filter("record_type = 'response'").select(F.col("record_id").alias("refers_to_id"), F.col("key").alias("refers_to"))
     repeats = records.filter("record_type = 'revisit'").join(whole, "refers_to_id", "left")
     return records.filter("record_type = 'response'").withColumn("refers_to", F.lit(None).cast("long")).unionByName(repeats)

@@ -4,6 +4,7 @@ import gzip
 import io
 import os
 import random
+import re
 from collections import Counter
 
 import corpus_pipeline
@@ -148,6 +149,36 @@ def test_personal_data_is_found_and_masked(spark):
     assert personal_data.mask_personal_data(df).first().text == "é mail [EMAIL] or 10.0.0.256, [IP]; card [CARD], [PHONE]"
 
 
+def test_base_spans_equal_a_direct_search(spark):
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= sum(c.isdigit() for c in m) <= 15),
+    }
+    rng = random.Random(4)
+    pieces = ["a.b@c.de", "@", ".", "10.0.0.1", "7.7.7.777", "+44 (0) 555", "-1234", " ", "é", "漢", "mail ", "\n", "x"]
+    texts = ["".join(rng.choices(pieces, k=rng.choice([0, 3, 40, 900]))) for _ in range(150)]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "n int, text string"))
+    for r in found.collect():
+        for kind, (pattern, valid) in patterns.items():
+            direct = [m.span() for m in re.finditer(pattern, r.text) if valid(m[0])]
+            assert [(s.start, s.end) for s in r.spans if s.kind == kind] == direct
+
+
+def test_account_numbers_end_before_words_in_capitals(spark):
+    texts = ["DE89370400440532013000 OK", "PAY DE89 3704 0044 0532 0130 00 NOW", "DE88370400440532013000"]  # a published sample number
+    rows = personal_data.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [[r.text[s.start : s.end] for s in r.spans if s.kind == "iban"] for r in rows] == [["DE89370400440532013000"], ["DE89 3704 0044 0532 0130 00"], []]
+
+
+def test_url_model_judges_sites_left_out_of_training(spark):
+    urls = url_filter.labelled_urls(spark)
+    model = url_filter.fit_url_model(urls.filter("name % 7 != 3"))
+    judged = url_filter.judge_urls(urls.filter("name % 7 = 3"), model, [], key="unwanted").collect()
+    for label, verdict, share in ((0.0, "allow", 0.95), (1.0, "block", 0.8)):
+        assert np.mean([r.verdict == verdict for r in judged if r.unwanted == label]) > share
+
+
 def test_url_rules_take_the_longest_and_the_model_the_rest(spark):
     urls = ["http://A.org/x", "http://b.a.org/bad/1", "http://best-casino.example/slots", None, "no scheme"]
     model = url_filter.fit_url_model(url_filter.labelled_urls(spark))
@@ -177,6 +208,24 @@ def test_arc_records_of_both_versions_are_read_and_converted():
         assert block == content and head["warc-date"] == "2024-01-02T03:04:05Z"
 
 
+def test_converted_archives_keep_each_payload_once(spark, tmp_path):
+    files.ship_package(spark)
+    payloads = [b"", b"same", b"a\r\n\r\nb", b"same", b"", "é".encode(), b"same"]
+    archives = []
+    for part in range(2):
+        names = "1 0 x\nfields\n"
+        data = f"filedesc://x 0 0 text/plain {len(names)}\n{names}\n".encode()
+        for key in range(part, len(payloads), 2):
+            body = f"HTTP/1.1 200 OK\r\nX-Page-Id: {key}\r\nContent-Length: {len(payloads[key])}\r\n\r\n".encode() + payloads[key]
+            data += f"http://a/{key} 1.1.1.1 20240102030405 text/html {len(body)}\n".encode() + body + b"\n"
+        (tmp_path / f"{part}.arc.gz").write_bytes(gzip.compress(data))
+        archives.append((f"file://{tmp_path}/{part}.arc.gz",))
+    written = web_archive.convert_archives(spark.createDataFrame(archives, "archive string"), f"file://{tmp_path}/warc")
+    got = {r.key: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in web_archive.read_archives(written).collect()}
+    firsts = [payloads.index(p) for p in payloads]
+    assert got == {k: (len(p), web_archive.digest_of(p), *(("response", None) if firsts[k] == k else ("revisit", firsts[k]))) for k, p in enumerate(payloads)}
+
+
 def test_chunks_outlast_an_insertion():
     text = passage(600, 3)
     a, b = (set(chunks.chunk_set(t)[0].tolist()) for t in (text, "new words " + text))
