@@ -22,7 +22,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements whose content is markup or code, not text.
 RAW = frozenset("script style noscript template textarea title svg".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var wbr".split())
-#: Elements and class, id or role names that never hold the article.
+#: Elements, and first words of class, id or role names ("cookie-banner"), that never hold the article.
 ASIDE = frozenset("nav header footer aside form button select iframe dialog menu head".split())
 ASIDE_NAMES = frozenset("ad ads advert advertisement banner sidebar menu navigation nav header footer cookie cookies notice comment comments social share related promo newsletter breadcrumb breadcrumbs popup".split())
 #: Elements that can be a part of a site template.
@@ -87,10 +87,10 @@ def parse(source: str) -> Page:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
             at = end.end() if end else len(source)
         elif tag not in VOID and tag not in INLINE and not m[3].endswith("/"):
-            names = {w.lower() for x in _CLASS.findall(m[3]) for w in "".join(x).split()}
+            names = {re.split("[-_]", w.lower())[0] for x in _CLASS.findall(m[3]) for w in "".join(x).split()}
             top, count = stack[-1], count + 1
             container = tag in CONTAINERS
-            skip = top.skip or tag in ASIDE or bool(names & ASIDE_NAMES)
+            skip = top.skip or tag in ASIDE or (tag not in ("html", "body") and bool(names & ASIDE_NAMES))
             e = Element(tag, skip, top.main or tag in ("article", "main"), container, len(seen), count, top.parents)
             if container:
                 e.parents = [*top.parents, count]

@@ -196,6 +196,11 @@ def test_articles_lose_menus_and_recurring_blocks(spark):
     assert got == {i: f"Story {i} & more text" for i in range(8)} | {8: ""}
 
 
+def test_names_of_parts_are_read_by_their_first_word_and_never_skip_the_body():
+    page = page_text.parse('<body class="page header"><div class="cookie-banner">Accept</div><p>Story</p><ul id=comments_list><li>First!</ul><div class="with-sidebar">more</div></body>')
+    assert [text for text, _, _ in page.blocks] == ["Story", "more"]
+
+
 def test_arc_records_of_both_versions_are_read_and_converted():
     for version, extra in (("1", ""), ("2", " 200 - - 0 f.arc")):
         names = f"{version} 0 x\nfields\n"
