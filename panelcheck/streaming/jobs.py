@@ -7,11 +7,10 @@ stops and restarts:
 * row rules are stateless and append to a file sink, which commits each
   batch exactly once;
 * latest prices are a streaming aggregation whose state lives in the state
-  store, upserted into a versioned table per batch;
+  store; each batch adds the bars that became the latest;
 * stale bar runs, the incremental report and feed ingestion recompute only
-  the companies a batch touches, over everything received so far, and
-  replace those companies' rows in versioned tables, rewriting only the
-  hash buckets those companies fall in.
+  the companies a batch touches, over everything received for them so far,
+  and add the new result, which takes the place of the earlier one.
 """
 
 from __future__ import annotations
@@ -31,9 +30,9 @@ from panelcheck.operators.rules import (
     negative_predicate,
     negative_reason,
 )
-from panelcheck.plans.ingest import Feeds, ingest_feeds_to_panel
+from panelcheck.plans.ingest import Feeds, bad_used_records, basket_filter, ingest_feeds_to_panel
 from panelcheck.schema import INGESTED_PANEL_SCHEMA, PANEL_SCHEMA, REPORT_SCHEMA, STATEMENT_SCHEMA
-from panelcheck.streaming.tables import VersionedTable, replace_groups, run_available
+from panelcheck.streaming.tables import StreamTables, run_available
 
 ROW_FLAG_SCHEMA = T.StructType(
     [
@@ -96,25 +95,24 @@ def latest_bar_order() -> Column:
 
 def stream_latest_prices(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
     """Keeps one latest complete bar per ticker; the streaming aggregation's state makes arrival order irrelevant."""
-    table = VersionedTable(spark, f"{folder}/latest_prices", LATEST_PRICE_SCHEMA)
+    tables = StreamTables(spark, f"{folder}/tables", {"latest_prices": LATEST_PRICE_SCHEMA})
     cols = [f.name for f in LATEST_PRICE_SCHEMA.fields]
     best = complete(stream).groupBy("ticker").agg(F.min_by(F.struct(*cols), latest_bar_order()).alias("_b"))
     updates = best.select("_b.*")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert_groups(batch, batch.select("ticker").distinct(), batch_id)
+    def add_latest(batch: DataFrame, batch_id: int) -> None:
+        tables.finish(tables.add("latest_prices", batch, batch_id), batch_id)
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = updates.writeStream.outputMode("update").foreachBatch(add_latest)
     run_available(writer, f"{folder}/checkpoint")
-    return table.current()
+    return tables.current("latest_prices")
 
 
-BAR_STATE_SCHEMA = T.StructType(
+DAILY_BAR_SCHEMA = T.StructType(
     [
         T.StructField("ticker", T.StringType(), True),
         T.StructField("bar_ts", T.TimestampType(), True),
-        T.StructField("lo", T.DoubleType(), True),
-        T.StructField("hi", T.DoubleType(), True),
+        T.StructField("close", T.DoubleType(), True),
     ]
 )
 RUN_SCHEMA = T.StructType(
@@ -131,48 +129,37 @@ RUN_SCHEMA = T.StructType(
 def stream_stale_bars(spark: SparkSession, stream: DataFrame, folder: str, min_bars: int = 5) -> DataFrame:
     """Maintains stale daily-bar runs as bars arrive in any order.
 
-    The per-ticker state is the de-duplicated daily bar series (lowest and
-    highest close seen per bar; they differ on conflict).  Each batch merges
-    its bars into that state and recomputes the runs of the tickers it
-    touched, so late bars that split, extend or join runs are handled.
+    Each batch stores its daily bars and recomputes the runs of the tickers
+    it touched from all their bars so far, so late bars that split, extend or
+    join runs are handled.  A bar delivered with different closes has none.
     """
-    state = VersionedTable(spark, f"{folder}/bar_state", BAR_STATE_SCHEMA)
-    runs = VersionedTable(spark, f"{folder}/runs", RUN_SCHEMA)
-    daily = stream.filter(F.col("bar_interval") == "1d").select(
-        "ticker", "bar_ts", clean("close").alias("lo"), clean("close").alias("hi")
-    )
+    tables = StreamTables(spark, f"{folder}/tables", {"bars": DAILY_BAR_SCHEMA, "runs": RUN_SCHEMA})
+    daily = stream.filter((F.col("bar_interval") == "1d") & F.col("ticker").isNotNull()).select("ticker", "bar_ts", clean("close").alias("close"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("ticker").distinct()
-        buckets = state.touched_buckets(touched)
-        prev_state = state.read(before=batch_id, buckets=buckets)
-        mine = prev_state.join(touched, "ticker", "left_semi").unionByName(batch)
-        merged = mine.groupBy("ticker", "bar_ts").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-        state.write_version(replace_groups(prev_state, merged, touched, ["ticker"]), batch_id, buckets)
-        series = state.read(before=batch_id + 1, buckets=buckets).join(touched, "ticker", "left_semi")
-        series = series.select("ticker", "bar_ts", F.when(F.col("lo") == F.col("hi"), F.col("lo")).alias("close"))
-        runs.upsert_groups(runs_of_equal_closes(series, min_bars), touched, batch_id)
+        touched = tables.add("bars", batch, batch_id).select("ticker").distinct()
+        bars = tables.received("bars", touched, batch_id).groupBy("ticker", "bar_ts")
+        series = bars.agg(F.when(F.min("close") == F.max("close"), F.min("close")).alias("close"))
+        tables.add("runs", runs_of_equal_closes(series, min_bars), batch_id)
+        tables.finish(touched, batch_id)
 
     writer = daily.writeStream.foreachBatch(merge)
     run_available(writer, f"{folder}/checkpoint")
-    return runs.current()
+    return tables.current("runs")
 
 
 def incremental_exception_report(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
     """Keeps the full exception report current: each batch recomputes every ticker it touches over all rows received."""
-    rows = VersionedTable(spark, f"{folder}/rows", PANEL_SCHEMA)
-    report = VersionedTable(spark, f"{folder}/report", REPORT_SCHEMA)
+    tables = StreamTables(spark, f"{folder}/tables", {"rows": PANEL_SCHEMA, "report": REPORT_SCHEMA})
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows.append_groups(batch, batch_id)
-        touched = batch.select("ticker").distinct()
-        received = rows.read(before=batch_id + 1, buckets=rows.touched_buckets(touched))
-        history = received.join(touched, received["ticker"].eqNullSafe(touched["ticker"]), "left_semi")
-        report.upsert_groups(exception_report(history), touched, batch_id)
+        touched = tables.add("rows", batch, batch_id).select("ticker").distinct()
+        tables.add("report", exception_report(tables.received("rows", touched, batch_id)), batch_id)
+        tables.finish(touched, batch_id)
 
     writer = stream.writeStream.foreachBatch(merge)
     run_available(writer, f"{folder}/checkpoint")
-    return report.current()
+    return tables.current("report")
 
 
 LINE_SCHEMA = T.StructType([*STATEMENT_SCHEMA.fields, T.StructField("feed", T.StringType(), True)])
@@ -183,23 +170,19 @@ def stream_feed_ingest(
 ) -> DataFrame:
     """Keeps the stored panel current as statement lines arrive.
 
-    Lines of both statements are one tagged stream.  Each batch appends its
-    lines to the received-lines table, re-ingests the tickers it touched
-    from all their lines so far (a later restatement wins, a ticker that now
-    fails loses all rows), writes quarantined records, and replaces those
-    tickers' panel rows.
+    Lines of both statements are one tagged stream.  Each batch stores its
+    lines and re-ingests the tickers it touched from all their lines so far:
+    a later restatement wins, and a ticker that now fails loses all rows.
+    The quarantine holds each of their bad lines once.
     """
-    lines = VersionedTable(spark, f"{folder}/lines", LINE_SCHEMA)
-    panel = VersionedTable(spark, f"{folder}/panel", INGESTED_PANEL_SCHEMA)
+    tables = StreamTables(spark, f"{folder}/tables", {"lines": LINE_SCHEMA, "quarantine": LINE_SCHEMA, "panel": INGESTED_PANEL_SCHEMA})
     tagged = income_stream.withColumn("feed", F.lit("income_items")).unionByName(
         balance_stream.withColumn("feed", F.lit("balance_items"))
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        lines.append_groups(batch, batch_id)
-        touched = batch.select("ticker").distinct()
-        received = lines.read(before=batch_id + 1, buckets=lines.touched_buckets(touched))
-        mine = received.join(touched, "ticker", "left_semi")
+        touched = tables.add("lines", batch, batch_id).select("ticker").distinct()
+        mine = tables.received("lines", touched, batch_id)
         feeds = Feeds(
             income=mine.filter(F.col("feed") == "income_items").drop("feed"),
             balance=mine.filter(F.col("feed") == "balance_items").drop("feed"),
@@ -207,13 +190,14 @@ def stream_feed_ingest(
             info=static.info.join(touched, "ticker", "left_semi"),
             basket=static.basket,
         )
-        result = ingest_feeds_to_panel(feeds, as_of)
-        result.quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch_id}")
-        panel.upsert_groups(result.panel, touched, batch_id)
+        bad = bad_used_records(basket_filter(feeds.income, feeds.basket), basket_filter(feeds.balance, feeds.basket))
+        quarantine = tables.add("quarantine", bad, batch_id)
+        tables.add("panel", ingest_feeds_to_panel(feeds, as_of, quarantine=quarantine).panel, batch_id)
+        tables.finish(touched, batch_id)
 
     writer = tagged.writeStream.foreachBatch(merge)
     run_available(writer, f"{folder}/checkpoint")
-    return panel.current()
+    return tables.current("panel")
 
 
 def upsert_panel_delivery(stored: DataFrame, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -231,7 +215,7 @@ def upsert_panel_delivery(stored: DataFrame, delivery: DataFrame) -> tuple[DataF
 
 
 __all__ = [
-    "BAR_STATE_SCHEMA",
+    "DAILY_BAR_SCHEMA",
     "LATEST_PRICE_SCHEMA",
     "incremental_exception_report",
     "row_rule_flags",

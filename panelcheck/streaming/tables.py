@@ -1,149 +1,79 @@
-"""Stored tables that streaming micro-batches upsert into.
-
-Plain Parquet has no MERGE, so a stored table is kept as numbered versions,
-and each version holds only the hash buckets of the key (the ticker) that
-its micro-batch touched: ``<path>/v=<n>/_bucket=<k>/``.  A manifest file in
-each version lists the buckets it rewrote, so a bucket that became empty is
-known to be empty.  The current content of a bucket is its copy in the
-latest version whose manifest names it.
-
-Micro-batch ``b`` reads the touched buckets as they stood before ``b``,
-merges its rows and writes version ``b``.  A batch replayed after a restart
-rewrites the same version from the same predecessors, so replays are
-idempotent, and the stream checkpoint records which batches are done.  Each
-batch rewrites only the buckets it touches, not the whole table.
+"""Tables that streaming micro-batches add rows to.
+
+A micro-batch never changes rows that are already stored: it adds its own as
+plain Parquet, below ``batch=<id>/run=<start of the stream>``.  A company's
+current rows are those of the newest batch that touched it, so an update or a
+company left without rows costs only the new rows.
+
+A batch first adds its result rows and last the companies it touched
+(``finish``).  Rows count only for companies listed there, from the newest run
+of their batch.  So a batch that broke off is ignored, and its repetition
+after a restart takes its place without deleting anything.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
-
-DEFAULT_BUCKETS = 64
-_MANIFEST = "_buckets.txt"
-
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+_TOUCHED = "touched"
+_PLACE = ["batch", "run"]
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """The hash bucket of a key column; NULL keys share one bucket."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+class StreamTables:
+    """The tables below ``folder`` that one stream adds rows to; each has a ``ticker`` column, which may be NULL."""
 
-
-class VersionedTable:
-    """A Parquet table stored as numbered versions of hash buckets of ``key``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = "ticker", buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, schemas: dict[str, T.StructType]):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.key = key
-        self.buckets = buckets
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v={version}"
-
-    def _read_manifest(self, fs, jvm, version_dir) -> list[int] | None:
-        f = jvm.org.apache.hadoop.fs.Path(version_dir, _MANIFEST)
-        if not fs.exists(f):
-            return None
-        stream = fs.open(f)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            text = reader.readLine() or ""
-        finally:
-            stream.close()
-        return [int(x) for x in text.split(",") if x]
-
-    def _layout(self) -> dict[int, list[int]]:
-        """Committed version -> buckets it rewrote."""
-        fs, p, jvm = _fs(self.spark, self.path)
-        if not fs.exists(p):
-            return {}
-        out = {}
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("v="):
-                listed = self._read_manifest(fs, jvm, st.getPath())
-                if listed is not None:
-                    out[int(name[2:])] = listed
-        return out
-
-    def _paths(self, before: int | None, buckets: Sequence[int] | None) -> list[str]:
-        layout = self._layout()
-        latest: dict[int, int] = {}
-        for v in sorted(layout):
-            if before is not None and v >= before:
-                continue
-            for b in layout[v]:
-                latest[b] = v
-        wanted = latest if buckets is None else {b: latest[b] for b in buckets if b in latest}
-        fs, _, jvm = _fs(self.spark, self.path)
-        out = []
-        for b, v in sorted(wanted.items()):
-            d = f"{self._version_path(v)}/_bucket={b}"
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(d)):
-                out.append(d)
-        return out
-
-    def read(self, before: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The table as it stood before version ``before`` (all versions if None), optionally only some buckets."""
-        paths = self._paths(before, buckets)
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def current(self) -> DataFrame:
-        return self.read()
-
-    def touched_buckets(self, keys: DataFrame) -> list[int]:
-        """Bucket ids of the keys a batch touches (at most ``buckets`` values reach the driver)."""
-        return [r[0] for r in keys.select(bucket_of(self.key, self.buckets).alias("b")).distinct().collect()]
-
-    def write_version(self, df: DataFrame, version: int, buckets: Sequence[int]) -> None:
-        """Writes the new content of ``buckets`` as version ``version``, then its manifest."""
-        cols = [f.name for f in self.schema.fields]
-        out = df.select(*cols).withColumn("_bucket", bucket_of(self.key, self.buckets))
-        out.write.mode("overwrite").partitionBy("_bucket").parquet(self._version_path(version))
-        fs, _, jvm = _fs(self.spark, self.path)
-        stream = fs.create(jvm.org.apache.hadoop.fs.Path(self._version_path(version), _MANIFEST), True)
-        try:
-            stream.write(bytearray(",".join(str(b) for b in sorted(buckets)).encode("utf-8")))
-        finally:
-            stream.close()
-
-    def upsert_groups(self, fresh: DataFrame, touched: DataFrame, version: int) -> None:
-        """Replaces the rows of the touched key groups with ``fresh``, rewriting only their buckets."""
-        buckets = self.touched_buckets(touched)
-        prev = self.read(before=version, buckets=buckets)
-        self.write_version(replace_groups(prev, fresh, touched, [self.key]), version, buckets)
-
-    def append_groups(self, rows: DataFrame, version: int) -> None:
-        """Adds ``rows`` to the table, rewriting only the buckets they fall in."""
-        buckets = self.touched_buckets(rows.select(self.key).distinct())
-        prev = self.read(before=version, buckets=buckets)
-        self.write_version(prev.unionByName(rows.select(*prev.columns)), version, buckets)
-
-
-def replace_groups(stored: DataFrame, fresh: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``stored`` outside the touched key groups, plus ``fresh``; NULL keys match NULL."""
-    cond = None
+        self.folder = folder.rstrip("/")
+        self.schemas = {**schemas, _TOUCHED: T.StructType([T.StructField("ticker", T.StringType())])}
+        self.run = time.time_ns()
+        for name in self.schemas:  # an empty addition, so that tables can be read before the first batch
+            empty = spark.createDataFrame([], self._stored_schema(name))
+            empty.write.mode("append").partitionBy(*_PLACE).parquet(f"{self.folder}/{name}")
+
+    def _stored_schema(self, name: str) -> T.StructType:
+        return T.StructType([*self.schemas[name].fields, *[T.StructField(c, T.LongType()) for c in _PLACE]])
+
+    def _stored(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema(name)).parquet(f"{self.folder}/{name}")
+
+    def add(self, name: str, rows: DataFrame, batch: int) -> DataFrame:
+        """Adds a batch's rows to a table and returns them as stored."""
+        columns = self.schemas[name].fieldNames()
+        rows.select(*columns).write.parquet(f"{self.folder}/{name}/batch={batch}/run={self.run}")
+        return self._stored(name).filter((F.col("batch") == batch) & (F.col("run") == self.run)).select(*columns)
+
+    def finish(self, touched: DataFrame, batch: int) -> None:
+        """Makes the batch's rows count for the companies in ``touched``, also for those without new rows."""
+        self.add(_TOUCHED, touched.select("ticker").distinct(), batch)
+
+    def received(self, name: str, touched: DataFrame, batch: int) -> DataFrame:
+        """All rows that this and earlier batches added for the companies in ``touched``."""
+        earlier = self._stored(_TOUCHED).filter(F.col("batch") < batch).groupBy("ticker", "batch").agg(F.max("run").alias("run"))
+        earlier = earlier.join(touched, earlier["ticker"].eqNullSafe(touched["ticker"]), "left_semi")
+        own = touched.select("ticker", F.lit(batch).cast("long").alias("batch"), F.lit(self.run).alias("run"))
+        return self._rows_at(name, earlier.unionByName(own))
+
+    def current(self, name: str) -> DataFrame:
+        """Each company's rows from the newest batch that touched it."""
+        newest = self._stored(_TOUCHED).groupBy("ticker").agg(F.max(F.struct(*_PLACE)).alias("newest"))
+        return self._rows_at(name, newest.select("ticker", "newest.*"))
+
+    def _rows_at(self, name: str, places: DataFrame) -> DataFrame:
+        rows = self._stored(name)
+        same = same_keys(rows, places, ["ticker", *_PLACE])
+        return rows.join(places, same, "left_semi").select(*self.schemas[name].fieldNames())
+
+
+def same_keys(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> Column:
+    """Join condition on equal keys; NULL matches NULL."""
+    out = F.lit(True)
     for k in keys:
-        c = stored[k].eqNullSafe(touched[k])
-        cond = c if cond is None else cond & c
-    kept = stored.join(touched, cond, "left_anti")
-    return kept.unionByName(fresh.select(*stored.columns))
-
-
-def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first in ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+        out = out & a[k].eqNullSafe(b[k])
+    return out
 
 
 def run_available(query_builder, checkpoint: str):

@@ -144,22 +144,44 @@ def test_stream_reader_reads_landed_table(spark, data_dir, name):
     assert spark.read.parquet(out + "/data").count() == table(spark, data_dir, name).count()
 
 
-def test_versioned_table_rewrites_only_touched_buckets_and_empties_groups(spark):
+def test_stream_tables_keep_the_newest_rows_of_each_company(spark):
+    """Updates, emptied companies and a NULL ticker; a batch that broke off counts only once it is repeated."""
     from pyspark.sql import types as T
 
-    from panelcheck.streaming.tables import VersionedTable
+    from panelcheck.streaming.tables import StreamTables
 
     schema = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("v", T.LongType())])
-    t = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-"), schema, buckets=8)
-    rows = spark.createDataFrame([(f"T{i}", i) for i in range(40)] + [(None, -1)], schema)
-    t.append_groups(rows, 0)
-    assert rows_of(t.current()) == rows_of(rows)
-    touched = spark.createDataFrame([("T3",), (None,)], "ticker string")
-    t.upsert_groups(spark.createDataFrame([("T3", 300)], schema), touched, 1)
-    gone = spark.createDataFrame([("T3",)], "ticker string")
-    t.upsert_groups(spark.createDataFrame([], schema), gone, 2)
-    want = [(f"T{i}", i) for i in range(40) if i != 3]
-    assert rows_of(t.current()) == sorted(want, key=repr)
-    assert rows_of(t.read(before=2)) == sorted(want + [("T3", 300)], key=repr)
-    layout = t._layout()
-    assert set(layout) == {0, 1, 2} and len(layout[2]) == 1 and len(layout[0]) == 8
+    folder = tempfile.mkdtemp(prefix="stream-tables-")
+    tables = StreamTables(spark, folder, {"t": schema})
+    assert tables.current("t").count() == 0
+    tables.finish(tables.add("t", spark.createDataFrame([("A", 1), ("A", 1), ("B", 2), (None, 3)], schema), 0), 0)
+    tables.add("t", spark.createDataFrame([("A", 10)], schema), 1)
+    assert rows_of(tables.current("t")) == sorted([("A", 1), ("A", 1), ("B", 2), (None, 3)], key=repr)
+
+    again = StreamTables(spark, folder, {"t": schema})
+    touched = spark.createDataFrame([("A",), ("B",)], "ticker string")
+    again.add("t", spark.createDataFrame([("A", 10)], schema), 1)
+    received = again.received("t", touched, 1)
+    assert rows_of(received) == sorted([("A", 1), ("A", 1), ("A", 10), ("B", 2)], key=repr)
+    again.finish(touched, 1)
+    assert rows_of(again.current("t")) == sorted([("A", 10), (None, 3)], key=repr)
+
+
+def test_quarantine_holds_each_bad_line_once(spark, data_dir):
+    """A company that later batches touch again does not repeat its bad lines."""
+    from panelcheck.plans.queries import default_as_of, feeds
+
+    static = feeds(spark, str(data_dir / SCALE))
+    src_i, src_b = Path(tempfile.mkdtemp(prefix="src-income-")), Path(tempfile.mkdtemp(prefix="src-balance-"))
+    out = tempfile.mkdtemp(prefix="out-quarantine-")
+    drop_files(src_i, split_table(data_dir / SCALE, "income_items", 3, seed=5, shuffle=True), 0)
+    drop_files(src_b, split_table(data_dir / SCALE, "balance_items", 1, seed=5, shuffle=True), 0)
+    streams.stream_feed_ingest(
+        spark, stream_of(spark, src_i, "income_items"), stream_of(spark, src_b, "balance_items"), static, default_as_of(), out
+    )
+    from panelcheck.streaming.tables import StreamTables
+
+    got = StreamTables(spark, f"{out}/tables", {"quarantine": streams.LINE_SCHEMA}).current("quarantine")
+    want = ingest.ingest_feeds_to_panel(static, default_as_of()).quarantine
+    assert want.count() > 0
+    assert rows_of(got) == rows_of(want.select(got.columns))
