@@ -76,14 +76,21 @@ def small_limit() -> int:
 
 
 @lru_cache(maxsize=100_000)
-def _size_groups(n: int) -> list[tuple[int, int, int]]:
-    """For a set of ``n`` shingles, (upper size, slices in all, difference) of each size group with larger partners."""
+def _size_groups(n: int) -> list[tuple[int, int, int, int]]:
+    """For a set of ``n`` shingles, (upper size, slices in all, difference, spare) of each size group with larger partners.
+
+    A set compares as many slices as its difference to the largest partner asks for. Larger sets compare more, so two
+    sets compare at least those of the smaller one. ``spare`` is that of the smallest partner.
+    """
+
+    def difference(size: int) -> int:
+        return most_difference(size, max(size, min(high, largest_partner(size))))
+
     out, low = [], small_limit()
     while low < largest_partner(n):
         high = low + max(2, low // 2)
         if n <= high:
-            partner = min(high, largest_partner(n))
-            out.append((high, _slices(most_difference(high, high)), most_difference(n, max(n, partner))))
+            out.append((high, _slices(most_difference(high, high)), difference(n), _spare(difference(ceil(PERCENT * n / 100)))))
         low = high
     return out
 
@@ -103,13 +110,13 @@ def join_keys(grams: np.ndarray) -> np.ndarray:
             subsets = np.array(list(combinations(range(n), overlap)))
             salt = _salt(min(n, b) << 20 | max(n, b) << 1 | 1)
             keys.append(mix(hashed[subsets].sum(axis=1, dtype=np.uint64) + salt))
-    for high, slices, difference in _size_groups(n):
+    for high, slices, difference, spare in _size_groups(n):
         place = ((grams >> np.uint64(32)) % np.uint64(slices)).astype(np.int64)
         sums = np.zeros(slices, np.uint64)
         np.add.at(sums, place, hashed)
         used = np.arange(_slices(difference))
         full = np.bincount(place, minlength=slices)[used] > 0
-        if len(used) - np.count_nonzero(full) <= _spare(difference):
+        if len(used) - np.count_nonzero(full) <= spare:
             used = used[full]  # else empty slices count too, as the partner's may be all that agrees
         keys.append(mix(sums[used] + _salt(high << 1) + used.astype(np.uint64) * _PART))
     return np.concatenate(keys)
@@ -123,7 +130,7 @@ def fewest_shared(grams: np.ndarray) -> int:
     n, least = len(grams), 1 << 30
     if n <= small_limit():
         return 1
-    for _, slices, difference in _size_groups(n):
+    for _, slices, difference, _ in _size_groups(n):
         place = ((grams >> np.uint64(32)) % np.uint64(slices)).astype(np.int64)
         full = np.count_nonzero(np.bincount(place, minlength=slices)[: _slices(difference)])
         least = min(least, full - difference)
@@ -188,9 +195,7 @@ def _needed_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Of pairs (a, b) of set ids, those whose sets are similar."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    folder = files.run_folder(docs.sparkSession, "sets")
-    _needed_sets(docs, ids).write.parquet(folder)
-    sets = docs.sparkSession.read.parquet(folder)
+    sets = _needed_sets(docs, ids)
     joined = pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     return joined.filter(100 * shared >= PERCENT * (F.size("grams_a") + F.size("grams_b") - shared)).select("a", "b")
@@ -234,14 +239,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     members = _stored(docs.mapInArrow(_members, _MEMBERS), "members")
     in_list = Window.partitionBy("key")
     mixed = F.col("set_id").bitwiseXOR(F.col("key"))  # orders each list in its own way, so that lists begin with different sets
-    lists = docs.select("text").mapInArrow(_keys, "key long, set_id long").withColumns({"first": F.min(mixed).over(in_list), "last": F.max(mixed).over(in_list)})
+    lists = docs.select("text").mapInArrow(_keys, "key long, set_id long").repartition("key")  # before the window adds a column
+    lists = lists.withColumns({"first": F.min(mixed).over(in_list), "last": F.max(mixed).over(in_list)})
     lists = _stored(lists.filter("first != last").select("key", "set_id", F.col("first").bitwiseXOR(F.col("key")).alias("first")).distinct(), "lists")
 
     marks = members.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("fewest").alias("fewest"), *[F.first(s).alias(s) for s in _MARKS])
     marks = _stored(marks.join(lists.select("set_id").distinct(), "set_id", "left_semi"), "marks")
 
     met = lists.filter("set_id != first").select(F.col("set_id").alias("a_set_id"), F.col("first").alias("b_set_id")).distinct()
-    half = SKETCH // 2  # folded sketches of half the size are enough here
+    half = SKETCH // 2  # folded sketches of half the size rule most pairs out
     folded = marks.select("set_id", "n", *[F.col(_MARKS[i]).bitwiseXOR(F.col(_MARKS[i + half])).alias(_MARKS[i]) for i in range(half)])
     met = met.join(_named(folded, "a"), "a_set_id").join(_named(folded, "b"), "b_set_id").filter(_may_be_similar(_MARKS[:half]))
     met = met.select(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b")).distinct()
@@ -249,12 +255,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
 
     left = lists.select("key", "set_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-    left = _stored(_open_lists(left).join(marks, "set_id"), "open-lists")
+    left = _open_lists(left).join(folded, "set_id")
     a, b = _named(left, "a"), _named(left, "b")
     open_pair = (F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_group") != F.col("b_group"))
-    rest = a.join(b, (a["key"] == b["key"]) & open_pair & _may_be_similar()).groupBy(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
-    rest = rest.agg(F.count("*").alias("n"), F.first("a_fewest").alias("a_fewest"), F.first("b_fewest").alias("b_fewest"))
-    rest = rest.filter(F.col("n") >= F.least("a_fewest", "b_fewest")).select("a", "b")
+    rest = a.join(b, (a["key"] == b["key"]) & open_pair & _may_be_similar(_MARKS[:half])).groupBy("a_set_id", "b_set_id").agg(F.count("*").alias("shared"))
+    rest = rest.join(_named(marks, "a"), "a_set_id").join(_named(marks, "b"), "b_set_id").filter(_may_be_similar())
+    rest = rest.filter(F.col("shared") >= F.least("a_fewest", "b_fewest")).select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
     groups = connected_components(links.union(_similar(docs, _stored(rest, "pairs"))))
 
     smallest = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
