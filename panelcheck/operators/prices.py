@@ -1,9 +1,11 @@
 """Price bars: local time, de-duplication, feed quality, stale runs and as-of price lookups.
 
 Bars are the largest feed and one issuer may carry a large share of them as
-tick prints.  Per-company windows therefore never run over raw bars: bars are
-first reduced by an aggregation with map-side combine (one row per bar key,
-or per company and local day), and only those bounded series meet a window.
+tick prints.  Per-company windows therefore never run over tick prints: bars
+are first reduced by an aggregation with map-side combine to one row per
+company and local day, or only daily bars are taken.  Bar keys barely repeat,
+so grouping by them would keep every bar of a task in a hash table; those
+steps sort small partitions instead (``spread``).
 An as-of lookup merges the lookup keys into the reduced day series and takes
 the last bar value seen with a running ``last(..., ignorenulls)``, instead
 of an inequality join that would pair every key with every earlier bar.
@@ -29,6 +31,15 @@ def complete(bars: DataFrame) -> DataFrame:
     return bars.filter(~is_missing("close") & F.col("volume").isNotNull() & F.col("exchange_tz").isNotNull())
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt by ``keys`` over all of the session's shuffle partitions.
+
+    With the number given, adaptive execution does not merge partitions, so a
+    task's memory stays at its share of the rows.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def local_wall_time(bars: DataFrame) -> DataFrame:
     """Every bar with its exchange-local wall time and local date."""
     lt = local_time(bars)
@@ -100,24 +111,32 @@ def stale_bar_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     Bars are de-duplicated first (a conflicting or absent close is missing
     and breaks runs); calendar gaps do not break runs.
     """
-    daily = dedupe_price_bars(bars.filter(F.col("bar_interval") == "1d")).select("ticker", "bar_ts", "close")
-    return runs_of_equal_closes(daily, min_bars)
+    return runs_of_equal_closes(bars.filter(F.col("bar_interval") == "1d"), min_bars)
 
 
 def runs_of_equal_closes(daily: DataFrame, min_bars: int) -> DataFrame:
-    """Runs of equal consecutive closes in (ticker, bar_ts, close) rows, one row per (ticker, bar_ts)."""
+    """Runs of equal consecutive closes in daily bars; a bar delivered with different closes has none.
+
+    One sort by company and time serves every step.  A run is read off at its
+    last bar, which knows the place and time of the run's first.
+    """
+    bar = Window.partitionBy("ticker", "bar_ts").orderBy("close")
+    whole = bar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bars = spread(daily.select("ticker", "bar_ts", clean("close").alias("close")), "ticker")
+    bars = bars.withColumns({"_copy": F.row_number().over(bar), "_lo": F.min("close").over(whole), "_hi": F.max("close").over(whole)})
+    bars = bars.filter(F.col("_copy") == 1).select("ticker", "bar_ts", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("close"))
+
     w = Window.partitionBy("ticker").orderBy("bar_ts")
-    cont = F.coalesce(F.col("close") == F.lag("close").over(w), F.lit(False))
-    run = F.sum(F.when(cont, 0).otherwise(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    tagged = daily.withColumn("_run", run)
-    runs = tagged.groupBy("ticker", "_run").agg(
-        F.min("bar_ts").alias("run_start"),
-        F.max("bar_ts").alias("run_end"),
-        F.count(F.lit(1)).cast("bigint").alias("run_length"),
-        F.first("close").alias("close"),
-    )
-    runs = runs.filter((F.col("run_length") >= F.lit(int(min_bars))) & F.col("close").isNotNull())
-    return runs.select("ticker", "run_start", "run_end", "run_length", "close")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place, close = F.row_number().over(w), F.col("close")
+    starts = ~F.coalesce(close == F.lag("close").over(w), F.lit(False))
+    ends = ~F.coalesce(close == F.lead("close").over(w), F.lit(False))
+    bars = bars.withColumns({"_place": place, "_starts": starts, "_ends": ends})
+    first = F.last(F.when(F.col("_starts"), F.struct("bar_ts", "_place")), ignorenulls=True).over(so_far)
+    runs = bars.withColumn("_first", first).filter(F.col("_ends") & close.isNotNull())
+    length = (F.col("_place") - F.col("_first._place") + 1).cast("bigint")
+    runs = runs.select("ticker", F.col("_first.bar_ts").alias("run_start"), F.col("bar_ts").alias("run_end"), length.alias("run_length"), "close")
+    return runs.filter(F.col("run_length") >= F.lit(int(min_bars)))
 
 
 def _asof_last(keys: DataFrame, key_date: str, days: DataFrame, day_date: str, value: str) -> DataFrame:

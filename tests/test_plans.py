@@ -13,6 +13,11 @@ def formatted(spark, df) -> str:
     return df._jdf.queryExecution().explainString(mode)
 
 
+def executed(spark, df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize(
     "name",
     ["asof_price", "price_cross_check", "inject_override", "inject_freeze", "apply_fault_edits", "planted_fault_recall",
@@ -44,3 +49,9 @@ def test_bar_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     for b in bar_scans:
         assert "bar_interval" not in b.split("ReadSchema:")[1]
         assert "GreaterThanOrEqual(bar_ts" in b
+
+
+@pytest.mark.parametrize("name", ["stale_bar_runs"])
+def test_no_hash_table_holds_single_bars(spark, data_dir, name):
+    plan = executed(spark, getattr(queries, name)(spark, str(data_dir / "sf0.01")))
+    assert not re.search(r"Aggregate\(keys?=\[[^\]]*(bar_ts|_run)#", plan), plan
