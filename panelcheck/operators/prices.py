@@ -74,32 +74,29 @@ def dedupe_price_bars(bars: DataFrame) -> DataFrame:
 def bar_quality_profile(bars: DataFrame) -> DataFrame:
     """Per company: rows, missing closes and zones, zero volumes, re-delivered rows, conflicting bar keys, first and last bar.
 
-    Bars are hash-partitioned once on the bar key (ticker, bar_ts,
-    bar_interval), which spreads even a tick-heavy company across tasks and
-    serves both the distinct-row count and the per-key step without another
-    shuffle; only the per-company totals shuffle again, with map-side combine.
+    Bars are dealt once on the bar key (ticker, bar_ts, bar_interval), which
+    spreads even a tick-heavy company across tasks.  One sort then brings
+    equal rows and the rows of one key together; only the per-company totals
+    shuffle again, with map-side combine.
     """
-    cols = ["ticker", "bar_ts", "exchange_tz", "bar_interval", "close", "volume"]
-    keyed = bars.repartition("ticker", "bar_ts", "bar_interval")
-    rows = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
+    key = Window.partitionBy("ticker", "bar_ts", "bar_interval").orderBy("exchange_tz", "close", "volume")
+    whole = key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     c = clean("close")
-    keys = rows.groupBy("ticker", "bar_ts", "bar_interval").agg(
-        F.sum(n).alias("_rows"),
-        F.count(F.lit(1)).alias("_distinct"),
-        F.sum(F.when(is_missing("close"), n).otherwise(0)).alias("_missing_close"),
-        F.sum(F.when(F.col("exchange_tz").isNull(), n).otherwise(0)).alias("_missing_tz"),
-        F.sum(F.when(F.col("volume") == 0, n).otherwise(0)).alias("_zero_volume"),
-        F.min(c).alias("_lo"),
-        F.max(c).alias("_hi"),
+    rows = spread(bars, "ticker", "bar_ts", "bar_interval").withColumns(
+        {
+            "_place": F.row_number().over(key),
+            "_first_equal": F.rank().over(key),
+            "_lo": F.min(c).over(whole),
+            "_hi": F.max(c).over(whole),
+        }
     )
-    return keys.groupBy("ticker").agg(
-        F.sum("_rows").cast("bigint").alias("rows"),
-        F.sum("_missing_close").cast("bigint").alias("missing_close"),
-        F.sum("_missing_tz").cast("bigint").alias("missing_tz"),
-        F.sum("_zero_volume").cast("bigint").alias("zero_volume"),
-        (F.sum("_rows") - F.sum("_distinct")).cast("bigint").alias("repeated_rows"),
-        F.count_if(F.col("_lo") != F.col("_hi")).cast("bigint").alias("conflicting_keys"),
+    return rows.groupBy("ticker").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(is_missing("close")).cast("bigint").alias("missing_close"),
+        F.count_if(F.col("exchange_tz").isNull()).cast("bigint").alias("missing_tz"),
+        F.count_if(F.col("volume") == 0).cast("bigint").alias("zero_volume"),
+        F.count_if(F.col("_place") != F.col("_first_equal")).cast("bigint").alias("repeated_rows"),
+        F.count_if((F.col("_place") == 1) & (F.col("_lo") != F.col("_hi"))).cast("bigint").alias("conflicting_keys"),
         F.min("bar_ts").alias("first_bar_ts"),
         F.max("bar_ts").alias("last_bar_ts"),
     )

@@ -51,7 +51,7 @@ def test_bar_scan_prunes_columns_and_pushes_filters(spark, data_dir):
         assert "GreaterThanOrEqual(bar_ts" in b
 
 
-@pytest.mark.parametrize("name", ["stale_bar_runs"])
+@pytest.mark.parametrize("name", ["stale_bar_runs", "bar_quality_profile"])
 def test_no_hash_table_holds_single_bars(spark, data_dir, name):
     plan = executed(spark, getattr(queries, name)(spark, str(data_dir / "sf0.01")))
     assert not re.search(r"Aggregate\(keys?=\[[^\]]*(bar_ts|_run)#", plan), plan
