@@ -224,13 +224,19 @@ def price_cross_check(panel: DataFrame, bars: DataFrame, tolerance: float = 0.05
 
 
 def stale_flag_cross_check(stale_flags: DataFrame, bars: DataFrame) -> DataFrame:
-    """Stale-price flags against the company's daily bars inside the flagged calendar quarter."""
+    """Stale-price flags against the company's daily bars inside the flagged calendar quarter.
+
+    Bars of companies without a flag leave first, before their local time is
+    worked out and before a distinct count has to hold them.
+    """
     flags = stale_flags.filter(well_formed_quarter("quarter")).select("line_no", "ticker", "quarter")
     daily = bars.filter(
         (F.col("bar_interval") == "1d") & ~is_missing("close") & F.col("exchange_tz").isNotNull()
-    )
-    per_q = daily.select("ticker", "bar_ts", "close", quarter_label(F.to_date(local_time(daily))).alias("quarter"))
-    per_q = per_q.groupBy("ticker", "quarter").agg(
+    ).join(flags.select("ticker"), "ticker", "left_semi")
+    start = F.trunc(F.to_date(local_time(daily)), "quarter")
+    per_q = spread(daily.select("ticker", "bar_ts", "close", start.alias("_start")), "ticker", "_start").groupBy("ticker", "_start").agg(
+        # labelled after the grouping, or Spark tests the label of every bar before the first join
+        quarter_label(F.max("_start")).alias("quarter"),
         F.count_distinct("bar_ts").cast("bigint").alias("bar_count"),
         F.count_distinct("close").cast("bigint").alias("distinct_closes"),
     )
