@@ -214,8 +214,9 @@ def statement_identities(
     held = held.withColumn("total", F.col("_t.key"))
     held = held.groupBy("part_1", "part_2", "total").agg(F.count(F.lit(1)).alias("held")).filter(F.col("held") >= min_share * min_periods)
 
-    # every candidate names three items, and there are few: each period looks at those whose first part it has
-    with_part = periods.select("v", F.explode(F.map_keys("v")).alias("part_1")).join(held, "part_1")
+    # there are at most as many candidates as ways to choose three item names, however many periods: they are sent to the
+    # periods, as all periods with one first part would otherwise meet in one task
+    with_part = periods.select("v", F.explode(F.map_keys("v")).alias("part_1")).join(F.broadcast(held), "part_1")
     p1, p2, total = F.col("v")[F.col("part_1")], F.try_element_at("v", "part_2"), F.try_element_at("v", "total")
     found = with_part.filter(counted(p1, p2, total)).groupBy("part_1", "part_2", "total", "held").agg(F.count(F.lit(1)).alias("periods"))
     found = found.withColumn("share", F.col("held") / F.col("periods"))

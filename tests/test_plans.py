@@ -61,3 +61,12 @@ def test_no_hash_table_holds_single_bars(spark, data_dir, name):
 def test_bars_of_unflagged_companies_leave_before_the_distinct_counts(spark, data_dir, name):
     plan = executed(spark, getattr(queries, name)(spark, str(data_dir / "sf0.01")))
     assert re.search(r"\[ticker#\d+\], \[ticker#\d+\], LeftSemi", plan), plan
+
+
+def test_periods_are_not_gathered_by_their_first_item(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large for Spark to choose a broadcast itself
+    try:
+        plan = executed(spark, queries.statement_identities(spark, str(data_dir / "sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not re.search(r"hashpartitioning\(part_1#\d+, \d+\)", plan), plan
