@@ -57,7 +57,7 @@ def test_no_hash_table_holds_single_bars(spark, data_dir, name):
     assert not re.search(r"Aggregate\(keys?=\[[^\]]*(bar_ts|_run)#", plan), plan
 
 
-@pytest.mark.parametrize("name", ["stale_flag_cross_check"])
+@pytest.mark.parametrize("name", ["stale_flag_cross_check", "flag_explanations"])
 def test_bars_of_unflagged_companies_leave_before_the_distinct_counts(spark, data_dir, name):
     plan = executed(spark, getattr(queries, name)(spark, str(data_dir / "sf0.01")))
     assert re.search(r"\[ticker#\d+\], \[ticker#\d+\], LeftSemi", plan), plan
