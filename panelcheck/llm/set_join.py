@@ -29,6 +29,8 @@ PERCENT = 80
 SKETCH = 32
 #: Reading a list entry and checking a pair cost about this many times as much as writing a subset.
 LIST_COST = 8
+#: Pairs that each set picks for the first check; three join nearly all sets that more pairs would join.
+PICKS = 3
 _MARKS = [f"s{i}" for i in range(SKETCH)]
 _MEMBERS = "doc_id long, n_shingles long, set_id long, fewest long, " + ", ".join(f"{s} long" for s in _MARKS)
 _PART = np.uint64(0xA0761D6478BD642F)
@@ -207,12 +209,40 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def _differing(words: list[str] = _MARKS) -> Column:
+    """Bits in which the sketches of a pair differ."""
+    return sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in words), F.lit(0))
+
+
 def _may_be_similar(words: list[str] = _MARKS) -> Column:
     """Rules pairs out by their sizes and by their sketches, which differ in no more bits than the sets."""
     size = F.col("a_n") + F.col("b_n")
-    differing = sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in words), F.lit(0))
     sizes = 100 * F.least("a_n", "b_n") >= PERCENT * F.greatest("a_n", "b_n")
-    return sizes & ((100 + PERCENT) * differing <= (100 - PERCENT) * size)
+    return sizes & ((100 + PERCENT) * _differing(words) <= (100 - PERCENT) * size)
+
+
+def _seem_similar() -> Column:
+    """The sketches differ in no more bits than those of two just similar sets do on average.
+
+    Near half of all bits, sketches of very large sets no longer tell similar sets from others.
+    """
+    bits = 64 * SKETCH
+    most = (100 - PERCENT) * (F.col("a_n") + F.col("b_n")) / (100 + PERCENT)
+    return _differing() <= F.least(bits / 2 * (1 - F.exp(-2 * most / bits)), F.lit(0.45 * bits))
+
+
+def _first_pairs(lists: DataFrame, marks: DataFrame, folded: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets that met at the head of a list and seem similar; each set picks at most ``PICKS`` of its own.
+
+    A few random links for each set hold a group of copies together, so the pairs to check grow with the sets, not with
+    the size of the groups. Pairs left out here are compared later, unless their sets are in one group by then.
+    """
+    met = lists.filter("set_id != first").select(F.least("set_id", "first").alias("a_set_id"), F.greatest("set_id", "first").alias("b_set_id")).distinct()
+    met = met.join(_named(folded, "a"), "a_set_id").join(_named(folded, "b"), "b_set_id").filter(_may_be_similar(_MARKS[: SKETCH // 2])).select("a_set_id", "b_set_id")
+    met = met.join(_named(marks, "a"), "a_set_id").join(_named(marks, "b"), "b_set_id").filter(_may_be_similar() & _seem_similar())
+    ends = met.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).select("a", "b", F.explode(F.array("a", "b")).alias("end"))
+    place = F.row_number().over(Window.partitionBy("end").orderBy(F.xxhash64("a", "b"), "a", "b"))
+    return ends.withColumn("place", place).filter(F.col("place") <= PICKS).select("a", "b").distinct()
 
 
 def _open_lists(lists: DataFrame) -> DataFrame:
@@ -232,8 +262,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     smallest doc_id that links reach. Texts without words are linked with nothing. Repeated rows stay repeated;
     rows without a doc_id link others but never name a component; other columns are ignored.
 
-    Equal sets count as one. In each list, sets are first compared with one member only, another in every list, which
-    joins nearly all copies. Then all pairs are compared that are still in different components and share enough lists.
+    Equal sets count as one. In each list, sets first meet one member only, another in every list. Checking a few of
+    these pairs for each set joins nearly all copies. Then all pairs are compared that are still in different components and share enough lists.
     """
     docs = docs.select("doc_id", "text")
     members = _stored(docs.mapInArrow(_members, _MEMBERS), "members")
@@ -246,12 +276,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     marks = members.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("fewest").alias("fewest"), *[F.first(s).alias(s) for s in _MARKS])
     marks = _stored(marks.join(lists.select("set_id").distinct(), "set_id", "left_semi"), "marks")
 
-    met = lists.filter("set_id != first").select(F.col("set_id").alias("a_set_id"), F.col("first").alias("b_set_id")).distinct()
     half = SKETCH // 2  # folded sketches of half the size rule most pairs out
     folded = marks.select("set_id", "n", *[F.col(_MARKS[i]).bitwiseXOR(F.col(_MARKS[i + half])).alias(_MARKS[i]) for i in range(half)])
-    met = met.join(_named(folded, "a"), "a_set_id").join(_named(folded, "b"), "b_set_id").filter(_may_be_similar(_MARKS[:half]))
-    met = met.select(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b")).distinct()
-    links = _stored(_similar(docs, _stored(met, "pairs")), "links")
+    links = _stored(_similar(docs, _stored(_first_pairs(lists, marks, folded), "pairs")), "links")
     groups = connected_components(links)
 
     left = lists.select("key", "set_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))

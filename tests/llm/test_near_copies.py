@@ -58,5 +58,26 @@ def test_similar_sets_share_as_many_keys_as_they_count_on():
             assert keys >= min(set_join.fewest_shared(grams), set_join.fewest_shared(other))
 
 
+def test_checked_pairs_grow_with_the_sets_not_with_the_size_of_a_group(spark, monkeypatch):
+    files.ship_package(spark)
+    rng = random.Random(7)
+    base = [f"w{rng.randrange(5000)}" for _ in range(300)]
+    texts = []
+    for i in range(60):  # all similar to each other
+        copy = list(base)
+        copy[rng.randrange(300)] = f"x{i}"
+        texts.append(" ".join(copy))
+    checked, similar = [], set_join._similar
+
+    def counted(docs, pairs):
+        checked.append(pairs.count())
+        return similar(docs, pairs)
+
+    monkeypatch.setattr(set_join, "_similar", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in set_join.similar_groups(docs).collect()} == {0}
+    assert 59 <= sum(checked) <= 3 * 60
+
+
 def test_no_documents(spark):
     assert set_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
