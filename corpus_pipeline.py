@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcheck.llm import benchmark_leaks, bpe, files, personal_data, quality, queries, set_join
+from panelcheck.llm.bit_filter import split_by_filter
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -25,22 +26,27 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
     Documents that are in no group stay, also those without words. A row is known by its doc_id and text together, as
     ids may be missing or repeated; a group keeps a row without a doc_id only if no other has one.
+
+    A bit filter knows the rows that go or are repeated. Only those it may hold are joined, so most texts are not shuffled.
     """
     files.ship_package(spark)
     row = F.xxhash64("doc_id", "text")
-    groups = set_join.similar_groups(docs.select(row.alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id").distinct()
-    members = groups.join(docs.select(row.alias("row"), "doc_id").distinct(), "row")
-    first = members.groupBy("component_id").agg(F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("row"))
-    return docs.join(first, row == first["row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    groups = set_join.similar_groups(docs.select(row.alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("row"), "component_id").agg(F.count("*").alias("copies"))
+    members = files.stored(groups.join(docs.select(row.alias("row"), "doc_id").distinct(), "row"), "members")
+    first = files.stored(members.groupBy("component_id").agg(F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("row")).select("row"), "first")
+    others = members.join(first, "row", "left_anti").select("row").union(members.filter("copies > 1").select("row"))
+    clear, unsure = split_by_filter(docs, row, others, "row")
+    return clear.union(unsure.join(first, row == first["row"], "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of a benchmark item."""
+    """Drops documents that hold a passage of a benchmark item; only texts that a bit filter cannot clear are shuffled."""
     files.ship_package(spark)
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    digest = F.sha2("text", 256)
-    leaks = benchmark_leaks.benchmark_matches(docs.select("text", digest.alias("digest")), items).select("digest").distinct()
-    return docs.join(leaks, digest == leaks["digest"], "left_anti")
+    digest, short = F.sha2("text", 256), F.xxhash64("text")
+    leaks = benchmark_leaks.benchmark_matches(docs.select("text", digest.alias("digest"), short.alias("short")), items).select("digest", "short").distinct()
+    clear, unsure = split_by_filter(docs, short, leaks, "short")
+    return clear.union(unsure.join(leaks, digest == leaks["digest"], "left_anti"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import zipfile
 from pathlib import Path
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 import panelcheck
 from panelcheck.session import shared_dir
@@ -21,6 +21,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/{job}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written to the shared folder and read from there, so that later plans begin with them."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def open_uri(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri("file://" + uri.removeprefix("file:") if uri.startswith("file:/") and not uri.startswith("file://") else uri)
 

@@ -203,12 +203,6 @@ def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return joined.filter(100 * shared >= PERCENT * (F.size("grams_a") + F.size("grams_b") - shared)).select("a", "b")
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    folder = files.run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def _differing(words: list[str] = _MARKS) -> Column:
     """Bits in which the sketches of a pair differ."""
     return sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in words), F.lit(0))
@@ -238,7 +232,8 @@ def _first_pairs(lists: DataFrame, marks: DataFrame, folded: DataFrame) -> DataF
     the size of the groups. Pairs left out here are compared later, unless their sets are in one group by then.
     """
     met = lists.filter("set_id != first").select(F.least("set_id", "first").alias("a_set_id"), F.greatest("set_id", "first").alias("b_set_id")).distinct()
-    met = met.join(_named(folded, "a"), "a_set_id").join(_named(folded, "b"), "b_set_id").filter(_may_be_similar(_MARKS[: SKETCH // 2])).select("a_set_id", "b_set_id")
+    met = met.join(_named(folded, "a"), "a_set_id").join(_named(folded, "b"), "b_set_id").filter(_may_be_similar(_MARKS[: SKETCH // 2]))
+    met = files.stored(met.select("a_set_id", "b_set_id"), "met")
     met = met.join(_named(marks, "a"), "a_set_id").join(_named(marks, "b"), "b_set_id").filter(_may_be_similar() & _seem_similar())
     ends = met.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).select("a", "b", F.explode(F.array("a", "b")).alias("end"))
     place = F.row_number().over(Window.partitionBy("end").orderBy(F.xxhash64("a", "b"), "a", "b"))
@@ -264,33 +259,36 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     Equal sets count as one. In each list, sets first meet one member only, another in every list. Checking a few of
     these pairs for each set joins nearly all copies. Then all pairs are compared that are still in different components and share enough lists.
+    Intermediate results are stored, so that no plan the driver has to hold grows long.
     """
     docs = docs.select("doc_id", "text")
-    members = _stored(docs.mapInArrow(_members, _MEMBERS), "members")
+    members = files.stored(docs.mapInArrow(_members, _MEMBERS), "members")
     in_list = Window.partitionBy("key")
     mixed = F.col("set_id").bitwiseXOR(F.col("key"))  # orders each list in its own way, so that lists begin with different sets
     lists = docs.select("text").mapInArrow(_keys, "key long, set_id long").repartition("key")  # before the window adds a column
     lists = lists.withColumns({"first": F.min(mixed).over(in_list), "last": F.max(mixed).over(in_list)})
-    lists = _stored(lists.filter("first != last").select("key", "set_id", F.col("first").bitwiseXOR(F.col("key")).alias("first")).distinct(), "lists")
+    lists = files.stored(lists.filter("first != last").select("key", "set_id", F.col("first").bitwiseXOR(F.col("key")).alias("first")).distinct(), "lists")
 
     marks = members.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("fewest").alias("fewest"), *[F.first(s).alias(s) for s in _MARKS])
-    marks = _stored(marks.join(lists.select("set_id").distinct(), "set_id", "left_semi"), "marks")
+    marks = files.stored(marks.join(lists.select("set_id").distinct(), "set_id", "left_semi"), "marks")
 
     half = SKETCH // 2  # folded sketches of half the size rule most pairs out
     folded = marks.select("set_id", "n", *[F.col(_MARKS[i]).bitwiseXOR(F.col(_MARKS[i + half])).alias(_MARKS[i]) for i in range(half)])
-    links = _stored(_similar(docs, _stored(_first_pairs(lists, marks, folded), "pairs")), "links")
-    groups = connected_components(links)
+    links = files.stored(_similar(docs, files.stored(_first_pairs(lists, marks, folded), "pairs")), "links")
+    groups = files.stored(connected_components(links), "groups")
 
     left = lists.select("key", "set_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-    left = _open_lists(left).join(folded, "set_id")
+    left = files.stored(_open_lists(left), "open").join(folded, "set_id")
     a, b = _named(left, "a"), _named(left, "b")
     open_pair = (F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_group") != F.col("b_group"))
     rest = a.join(b, (a["key"] == b["key"]) & open_pair & _may_be_similar(_MARKS[:half])).groupBy("a_set_id", "b_set_id").agg(F.count("*").alias("shared"))
-    rest = rest.join(_named(marks, "a"), "a_set_id").join(_named(marks, "b"), "b_set_id").filter(_may_be_similar())
+    rest = files.stored(rest, "met").join(_named(marks, "a"), "a_set_id").join(_named(marks, "b"), "b_set_id").filter(_may_be_similar())
     rest = rest.filter(F.col("shared") >= F.least("a_fewest", "b_fewest")).select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
-    groups = connected_components(links.union(_similar(docs, _stored(rest, "pairs"))))
+    more = files.stored(_similar(docs, files.stored(rest, "pairs")), "links")
+    groups = files.stored(connected_components(groups.toDF("a", "b").union(more)), "groups")
 
     smallest = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    smallest = files.stored(smallest, "smallest")
     named = smallest.join(smallest.groupBy("group").agg(F.min("doc_id").alias("component_id")), "group").select("set_id", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return members.join(named, "set_id").select("doc_id", "n_shingles", component.alias("component_id"))

@@ -5,8 +5,12 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelcheck.llm import files, set_join
+from panelcheck.llm.bit_filter import split_by_filter
 
 
 def shingles(text):
@@ -81,3 +85,55 @@ def test_checked_pairs_grow_with_the_sets_not_with_the_size_of_a_group(spark, mo
 
 def test_no_documents(spark):
     assert set_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def shuffled_bytes(node):
+    """Size of all rows that the exchanges of a finished plan have dealt out."""
+    inner = {"AdaptiveSparkPlan": "executedPlan", "ShuffleQueryStage": "plan", "ResultQueryStage": "plan"}.get(node.nodeName())
+    if inner:
+        return shuffled_bytes(getattr(node, inner)())
+    own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(node.children().apply(i)) for i in range(node.children().size()))
+
+
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [(corpus_pipeline.drop_near_copies, [*range(300)]), (corpus_pipeline.drop_benchmark_leaks, [0, 1, 1, 2, 3, 4, *range(6, 301)])],
+)
+def test_texts_that_surely_stay_are_not_shuffled(spark, tmp_path, stage, expected):
+    rng = random.Random(11)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(200)) for _ in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts), (300, texts[0]), (1, texts[1])], "doc_id long, text string")
+    spark.createDataFrame([(1, " ".join(texts[5].split()[:40]))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large for Spark to choose a broadcast itself
+    try:
+        kept = stage(spark, docs, str(tmp_path))
+        ids = [r.doc_id for r in kept.collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(ids) == expected
+    assert shuffled_bytes(kept._jdf.queryExecution().executedPlan()) < sum(map(len, texts)) / 4
+
+
+def test_no_plan_grows_long(spark, monkeypatch):
+    files.ship_package(spark)
+    exchanges, write = [], DataFrameWriter.parquet
+
+    def counted(self, *args, **options):
+        exchanges.append(self._df._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    docs = spark.createDataFrame([(i, f"a b c d e f g h {i % 3}") for i in range(9)], "doc_id long, text string")
+    groups = set_join.similar_groups(docs)
+    exchanges.append(groups._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+    assert max(exchanges) <= 12, exchanges
+
+
+def test_the_filter_splits_rows_without_losing_any(spark):
+    ids = spark.range(0, 1 << 40, 1 << 33).selectExpr("xxhash64(id) AS known")
+    rows = spark.range(0, 1 << 40, 1 << 31).selectExpr("id", "xxhash64(id) AS own")
+    clear, unsure = split_by_filter(rows, F.col("own"), ids, "known")
+    known = {r.known for r in ids.collect()}
+    assert known <= {r.own for r in unsure.collect()}
+    assert clear.count() + unsure.count() == 512 and unsure.count() < 140
